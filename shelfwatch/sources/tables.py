@@ -63,6 +63,18 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Stored tables as jobs write them: the promoted columns ride along.
+WRITTEN_SCHEMAS: dict[str, T.StructType] = {
+    "listings": T.StructType(SCHEMAS["listings"].fields + [T.StructField("product_url", _S, True)]),
+    "product_snapshots": T.StructType(
+        SCHEMAS["product_snapshots"].fields
+        + [T.StructField("price", T.DecimalType(18, 2), True), T.StructField("bought", _I, True)]
+    ),
+    "review_pages": SCHEMAS["review_pages"],
+    "home_payloads": SCHEMAS["home_payloads"],
+    "session_events": SCHEMAS["session_events"],
+}
+
 # The two shops, by their profile names in shop_sources.
 FIRST_SHOP = "mocha_beauty"
 SECOND_SHOP = "sencha_skin"
