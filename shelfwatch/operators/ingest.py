@@ -62,6 +62,17 @@ def listing_candidates(landed: DataFrame, targets: DataFrame | None = None) -> D
         pages_b = pages_b.join(names, "brand", "left_semi")
     a = cut_listing_cards(X.cards_a(pages_a)).where(F.col("reason").isNull())
     b = X.cards_b(pages_b).where(F.col("reason").isNull())
+    return listing_candidates_from(a, b)
+
+
+def listing_candidates_from(a: DataFrame, b: DataFrame, cut: bool = False) -> DataFrame:
+    """Accepted first- and second-shop cards as listing candidates with payloads.
+
+    First-shop payloads name the search term as brand; second-shop payloads
+    carry the card's brand name and brand link.
+    """
+    if cut:
+        a = cut_listing_cards(a)
     listing_a = F.to_json(F.struct(
         F.col("id"), F.lit(None).cast("string").alias("sku"), F.col("name"), F.col("url"),
         F.struct(F.col("brand").alias("name")).alias("brand"),
@@ -73,14 +84,15 @@ def listing_candidates(landed: DataFrame, targets: DataFrame | None = None) -> D
     cols = ["fetch_id", "position", "session_id", "source_name", "fetched_at", "product_id", "url",
             "brand", "brand_name"]
     return (
-        a.withColumn("brand_name", F.col("brand")).select(*cols, listing_a.alias("data"))
-        .unionByName(b.select(*cols, listing_b.alias("data")))
+        a.withColumn("brand_name", F.col("brand")).select(*cols, listing_a.alias("data"), "page")
+        .unionByName(b.select(*cols, listing_b.alias("data"), "page"))
     )
 
 
-def new_listings(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def new_listings(candidates: DataFrame, stored: DataFrame,
+                 order: tuple = ("fetched_at", "fetch_id", "position")) -> DataFrame:
     """The first sighting of each product never listed before, as listing rows."""
-    first = F.min_by(F.struct(*candidates.columns), F.struct("fetched_at", "fetch_id", "position"))
+    first = F.min_by(F.struct(*candidates.columns), F.struct(*order))
     winners = candidates.groupBy("product_id").agg(first.alias("c")).select("c.*")
     fresh = winners.join(stored.select("product_id"), "product_id", "left_anti")
     return fresh.select(
