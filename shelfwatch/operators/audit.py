@@ -300,3 +300,50 @@ def review_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     top = rp.groupBy("product_id").agg(F.max("pages").alias("m")).where(F.col("m") >= 1)
     every = top.select("product_id", F.explode(F.sequence(F.lit(1), F.col("m"))).alias("page"))
     return every.join(present.withColumnRenamed("pages", "page"), ["product_id", "page"], "left_anti")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what queries above return, over the stored
+# tables registered as views under their names. Tests compare them.
+
+DUPLICATE_REVIEW_PAGES_SQL = """
+SELECT product_id, pages, count(*) AS duplicate_count, list(id ORDER BY created_at, id) AS review_ids
+FROM review_pages GROUP BY product_id, pages HAVING count(*) > 1
+"""
+
+FIND_ORPHAN_REVIEWS_SQL = """
+SELECT id AS review_id, product_id, product_snapshot_id, created_at FROM review_pages r
+WHERE NOT EXISTS (SELECT 1 FROM product_snapshots s WHERE s.id = r.product_snapshot_id)
+"""
+
+LISTING_SNAPSHOT_GAPS_SQL = """
+SELECT listing_id, product_id, source_name, created_at FROM listings l
+WHERE NOT EXISTS (SELECT 1 FROM product_snapshots s WHERE s.product_id = l.product_id)
+"""
+
+REVIEW_PAGE_GAPS_SQL = """
+WITH m AS (SELECT product_id, max(pages) AS m FROM review_pages GROUP BY product_id HAVING max(pages) >= 1),
+g AS (SELECT product_id, CAST(unnest(range(1, m + 1)) AS INTEGER) AS page FROM m)
+SELECT product_id, page FROM g
+WHERE NOT EXISTS (SELECT 1 FROM review_pages r WHERE r.product_id = g.product_id AND r.pages = g.page)
+"""
+
+CASCADE_DELETE_SQL = """
+WITH s AS (SELECT DISTINCT session_id FROM deletion_requests WHERE target = 'session'),
+sr AS (SELECT DISTINCT snapshot_id AS id FROM deletion_requests WHERE target = 'snapshot'),
+snap_s AS (SELECT id FROM product_snapshots WHERE session_id IN (SELECT session_id FROM s)),
+snap_r AS (SELECT id FROM product_snapshots WHERE id IN (SELECT id FROM sr) AND id NOT IN (SELECT id FROM snap_s)),
+rev_s AS (SELECT id FROM review_pages WHERE session_id IN (SELECT session_id FROM s)),
+rev_x AS (SELECT id FROM review_pages
+          WHERE product_snapshot_id IN (SELECT id FROM snap_s UNION SELECT id FROM snap_r)
+            AND id NOT IN (SELECT id FROM rev_s))
+SELECT DISTINCT * FROM (
+  SELECT 'listings' AS table_name, listing_id AS row_id, 'session' AS cause FROM listings
+    WHERE session_id IN (SELECT session_id FROM s)
+  UNION ALL SELECT 'product_snapshots', id, 'session' FROM snap_s
+  UNION ALL SELECT 'product_snapshots', id, 'snapshot' FROM snap_r
+  UNION ALL SELECT 'review_pages', id, 'session' FROM rev_s
+  UNION ALL SELECT 'review_pages', id, 'snapshot' FROM rev_x
+  UNION ALL SELECT 'home_payloads', home_id, 'session' FROM home_payloads
+    WHERE session_id IN (SELECT session_id FROM s))
+"""

@@ -190,3 +190,42 @@ def sold_out_share(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("cards"),
         F.count_if("sold_out").alias("sold_out"),
     ).withColumn("share", F.col("sold_out") / F.col("cards"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what queries above return. White space at the
+# ends is any Unicode white space, as in the Spark version.
+
+_EDGE_WS = r"^[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]+|[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]+$"
+
+READ_BRAND_TARGETS_SQL = f"""
+WITH s AS (SELECT list_name, line_no, regexp_replace(line, '{_EDGE_WS}', '', 'g') AS brand
+           FROM brand_target_lines),
+k AS (SELECT list_name, brand, min(line_no) AS first_line FROM s
+      WHERE brand <> '' AND NOT starts_with(brand, '#') GROUP BY list_name, brand)
+SELECT list_name, brand, CAST(row_number() OVER (PARTITION BY list_name ORDER BY first_line) AS INTEGER)
+  AS position
+FROM k
+"""
+
+CATALOG_GROWTH_WEEKLY_SQL = """
+WITH w AS (
+  SELECT source_name,
+    coalesce(CASE WHEN json_valid(data) THEN json_extract_string(data, '$.brand.name') END, '') AS brand_name,
+    CAST(date_trunc('week', CAST(timezone('UTC', created_at) AS DATE)) AS DATE) AS week
+  FROM listings),
+c AS (SELECT source_name, brand_name, week, count(*) AS new_listings FROM w GROUP BY ALL)
+SELECT *, CAST(sum(new_listings) OVER (PARTITION BY source_name, brand_name ORDER BY week) AS BIGINT)
+  AS cumulative
+FROM c
+"""
+
+PRODUCT_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT product_id,
+             CASE WHEN json_valid(data) THEN json_extract_string(data, '$.url') END AS url FROM listings)
+SELECT product_id, url,
+  CASE WHEN regexp_full_match(split_part(product_id, '-', -1), '[0-9]+')
+       THEN TRY_CAST(split_part(product_id, '-', -1) AS BIGINT) END AS numeric_id,
+  CASE WHEN starts_with(url, '/products/') THEN substr(url, 11) ELSE url END AS handle
+FROM d
+"""

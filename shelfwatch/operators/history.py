@@ -429,3 +429,103 @@ def label_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.where(
         F.col("final_price").isNull() | (F.col("final_price") != F.col("expected"))
     ).withColumn("ratio", ratio)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what some of the queries above return, over the
+# stored tables registered as views under their names. Tests compare them.
+
+NUMBER_TYPES = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+
+PROMOTE_PRICE_BOUGHT_SQL = f"""
+WITH t AS (
+  SELECT id, product_id,
+    CASE WHEN json_valid(data) THEN json_type(data, '$.price') END AS pt,
+    CASE WHEN json_valid(data) THEN json_type(data, '$.bought') END AS bt,
+    CASE WHEN json_valid(data) THEN json_extract_string(data, '$.price') END AS ps,
+    CASE WHEN json_valid(data) THEN json_extract_string(data, '$.bought') END AS bs
+  FROM product_snapshots
+), v AS (
+  SELECT id, product_id, pt, bt,
+    CASE WHEN pt IN {NUMBER_TYPES} THEN TRY_CAST(ps AS DECIMAL(18,2)) END AS price,
+    CASE WHEN bt IN {NUMBER_TYPES} THEN TRY_CAST(bs AS DOUBLE) END AS b
+  FROM t
+)
+SELECT id, product_id, price,
+  CASE WHEN b = floor(b) AND b BETWEEN -2147483648 AND 2147483647 THEN CAST(b AS INTEGER) END AS bought
+FROM v
+WHERE NOT (pt IS NOT NULL AND pt <> 'NULL' AND price IS NULL)
+  AND NOT (bt IS NOT NULL AND bt <> 'NULL'
+           AND (b IS NULL OR b <> floor(b) OR b NOT BETWEEN -2147483648 AND 2147483647))
+"""
+
+LATEST_SNAPSHOT_SQL = """
+SELECT product_id, id AS snapshot_id, created_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY created_at DESC, id DESC) AS rn
+  FROM product_snapshots)
+WHERE rn = 1
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH p AS ({PROMOTE_PRICE_BOUGHT_SQL}),
+s AS (SELECT s.id, s.product_id, s.created_at, p.price, p.bought
+      FROM product_snapshots s LEFT JOIN p ON p.id = s.id)
+SELECT id AS snapshot_id, product_id, price, bought, created_at,
+  CAST(price - lag(price) OVER w AS DECIMAL(18,2)) AS price_change,
+  bought - lag(bought) OVER w AS bought_change
+FROM s WINDOW w AS (PARTITION BY product_id ORDER BY created_at, id)
+"""
+
+CURRENT_CATALOG_SQL = f"""
+WITH p AS ({PROMOTE_PRICE_BOUGHT_SQL}),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY created_at DESC, id DESC) AS rn
+                       FROM product_snapshots) WHERE rn = 1),
+fl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY listing_id) AS rn
+                      FROM listings) WHERE rn = 1)
+SELECT cur.product_id, cur.id AS snapshot_id, cur.created_at, cur.source_name,
+  json_extract_string(cur.data, '$.name') AS name,
+  json_extract_string(cur.data, '$.brand.name') AS brand_name,
+  p.price, p.bought,
+  json_extract_string(cur.data, '$.final_price') AS final_price,
+  TRY_CAST(json_extract_string(cur.data, '$.discount_market_percent') AS INTEGER) AS discount_market_percent,
+  fl.listing_id,
+  CASE WHEN json_valid(fl.data) THEN json_extract_string(fl.data, '$.url') END AS product_url
+FROM cur LEFT JOIN p ON p.id = cur.id LEFT JOIN fl ON fl.product_id = cur.product_id
+"""
+
+SALES_VELOCITY_SQL = f"""
+WITH p AS ({PROMOTE_PRICE_BOUGHT_SQL}),
+s AS (SELECT s.id, s.product_id, s.created_at, p.bought FROM product_snapshots s JOIN p ON p.id = s.id
+      WHERE p.bought IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY created_at, id) AS a,
+              row_number() OVER (PARTITION BY product_id ORDER BY created_at DESC, id DESC) AS z,
+              count(*) OVER (PARTITION BY product_id) AS n FROM s),
+f AS (SELECT product_id, bought AS first_bought, created_at AS first_at FROM r WHERE a = 1),
+l AS (SELECT product_id, bought AS last_bought, created_at AS last_at, n FROM r WHERE z = 1)
+SELECT f.product_id, first_bought, last_bought,
+  CAST(epoch_us(last_at) - epoch_us(first_at) AS DOUBLE) / 86400000000 AS days,
+  CASE WHEN n > 1 AND last_at <> first_at
+       THEN CAST(last_bought - first_bought AS DOUBLE)
+            / (CAST(epoch_us(last_at) - epoch_us(first_at) AS DOUBLE) / 86400000000) END AS per_day
+FROM f JOIN l ON l.product_id = f.product_id
+"""
+
+STALE_PRODUCTS_SQL = """
+WITH t AS (SELECT max(created_at) AS t FROM product_snapshots),
+last AS (SELECT product_id, max(created_at) AS last_snapshot_at FROM product_snapshots GROUP BY product_id)
+SELECT DISTINCT l.product_id, l.source_name, last.last_snapshot_at,
+  CAST(epoch_us(t.t) - epoch_us(last.last_snapshot_at) AS DOUBLE) / 86400000000 AS age_days
+FROM listings l JOIN last ON last.product_id = l.product_id CROSS JOIN t
+WHERE last.last_snapshot_at < t.t - INTERVAL 14 DAY
+"""
+
+BRAND_DAILY_SUMMARY_SQL = f"""
+WITH p AS ({PROMOTE_PRICE_BOUGHT_SQL})
+SELECT s.source_name,
+  coalesce(CASE WHEN json_valid(s.data) THEN json_extract_string(s.data, '$.brand.name') END, '') AS brand_name,
+  CAST(timezone('UTC', s.created_at) AS DATE) AS day,
+  count(*) AS snapshots, count(DISTINCT s.product_id) AS products,
+  avg(CAST(p.price AS DOUBLE)) AS avg_price, min(p.price) AS min_price, max(p.price) AS max_price
+FROM product_snapshots s LEFT JOIN p ON p.id = s.id
+GROUP BY ALL
+"""

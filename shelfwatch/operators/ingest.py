@@ -366,3 +366,15 @@ def validate_review_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept review pages whose snapshot exists and belongs to the same product."""
     t = Tables(spark, data_dir)
     return review_snapshot_checks(t.review_pages, t.product_snapshots)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statement stating what validate_review_snapshots returns.
+
+VALIDATE_REVIEW_SNAPSHOTS_SQL = """
+SELECT id, product_id, product_snapshot_id, reason IS NULL AS accepted, reason FROM (
+  SELECT r.id, r.product_id, r.product_snapshot_id,
+    CASE WHEN s.id IS NULL THEN 'missing_snapshot'
+         WHEN s.product_id <> r.product_id THEN 'other_product' END AS reason
+  FROM review_pages r LEFT JOIN product_snapshots s ON s.id = r.product_snapshot_id)
+"""

@@ -98,3 +98,25 @@ def home_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.where(changed).select(
         "home_id", "source_name", "created_at", F.col("previous.home_id").alias("previous_home_id")
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what queries above return.
+
+LATEST_REVIEW_PAGE_SQL = """
+SELECT p.product_id, CAST(coalesce(max(r.pages), 0) AS INTEGER) AS latest_page
+FROM (SELECT DISTINCT product_id FROM product_snapshots WHERE source_name = 'sencha_skin') p
+LEFT JOIN review_pages r ON r.product_id = p.product_id
+GROUP BY p.product_id
+"""
+
+REVIEW_VOLUME_TREND_SQL = """
+WITH d AS (SELECT product_id, created_at, id, CAST(json_extract_string(data, '$.total') AS BIGINT) AS total
+           FROM review_pages
+           WHERE json_valid(data) AND json_type(data, '$.total') IN ('UBIGINT', 'BIGINT')),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY created_at, id) AS a,
+              row_number() OVER (PARTITION BY product_id ORDER BY created_at DESC, id DESC) AS z FROM d)
+SELECT f.product_id, f.total AS first_total, l.total AS latest_total, f.created_at AS first_at,
+  l.created_at AS latest_at, l.total - f.total AS growth
+FROM (SELECT * FROM r WHERE a = 1) f JOIN (SELECT * FROM r WHERE z = 1) l ON l.product_id = f.product_id
+"""

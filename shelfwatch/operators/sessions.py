@@ -78,3 +78,35 @@ def session_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     totals = session_product_totals(t.session_events, t.listings, t.product_snapshots)
     return sessions_table(t.session_events, totals)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what the queries above return.
+
+SESSION_TOTALS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM session_events),
+ins AS (SELECT session_id, count(*) AS n FROM (
+          SELECT session_id FROM listings UNION ALL SELECT session_id FROM product_snapshots)
+        GROUP BY session_id),
+lg AS (SELECT session_id, CAST(sum(inserted) AS BIGINT) AS logged FROM ev WHERE event = 'ingest'
+       GROUP BY session_id)
+SELECT ids.session_id, CAST(coalesce(ins.n, 0) AS BIGINT) AS total_products, lg.logged AS logged_inserted
+FROM (SELECT DISTINCT session_id FROM ev) ids
+LEFT JOIN ins ON ins.session_id = ids.session_id LEFT JOIN lg ON lg.session_id = ids.session_id
+"""
+
+SESSION_LIFECYCLE_SQL = f"""
+WITH ev AS (SELECT DISTINCT * FROM session_events),
+totals AS ({SESSION_TOTALS_SQL}),
+g AS (SELECT session_id, min(source_name) AS source_name,
+        min("at") FILTER (WHERE event = 'start') AS started_at,
+        min("at") FILTER (WHERE event = 'finish') AS first_finish,
+        max("at") FILTER (WHERE event = 'finish') AS last_finish,
+        arg_max(status, "at") FILTER (WHERE event = 'finish') AS last_status
+      FROM ev GROUP BY session_id)
+SELECT g.session_id, g.source_name, g.started_at, g.last_finish AS finished_at,
+  g.first_finish - g.started_at AS time, coalesce(t.total_products, 0) AS total_products,
+  CASE WHEN g.last_finish IS NULL THEN 'running' ELSE coalesce(g.last_status, 'completed') END AS status,
+  g.started_at AS created_at
+FROM g LEFT JOIN totals t ON t.session_id = g.session_id
+"""

@@ -196,3 +196,60 @@ def fetch_outcomes(attempts: DataFrame) -> DataFrame:
 def fetch_status_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch outcomes per shop, page kind and hour of fetch time (batch form)."""
     return fetch_outcomes(_attempts(Tables(spark, data_dir).landed_pages))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements stating what the queries above return, over the tables
+# registered as views under their names. Tests compare them.
+
+SCAN_LANDED_PAGES_SQL = """
+WITH att AS (SELECT session_id, url, count(DISTINCT fetch_id) AS attempts FROM landed_pages GROUP BY ALL),
+u AS (SELECT *, row_number() OVER (PARTITION BY session_id, url ORDER BY fetch_id) AS rn
+      FROM (SELECT DISTINCT * FROM landed_pages)
+      WHERE status BETWEEN 200 AND 399 AND body IS NOT NULL AND body <> '')
+SELECT u.fetch_id, u.session_id, u.source_name, u.kind, u.url, u.brand, u.product_id, u.page, u.body,
+  u.fetched_at, CAST(att.attempts AS INTEGER) AS attempts
+FROM u JOIN att ON att.session_id = u.session_id AND att.url = u.url
+WHERE rn = 1
+"""
+
+FETCH_HEALTH_SQL = """
+WITH a AS (SELECT DISTINCT fetch_id, session_id, source_name, kind, url, status,
+             (body IS NOT NULL AND body <> '') AS has_body, fetched_at, landed_at FROM landed_pages),
+rows AS (SELECT session_id, source_name, kind, count(*) AS row_count FROM landed_pages GROUP BY ALL),
+per_url AS (SELECT session_id, source_name, kind, url, count(*) AS n,
+              bool_or(coalesce(status BETWEEN 200 AND 399, false) AND has_body) AS usable FROM a GROUP BY ALL),
+urls AS (SELECT session_id, source_name, kind, count(*) AS urls, count(*) FILTER (WHERE usable) AS usable_urls,
+           count(*) FILTER (WHERE n > 1) AS retried_urls FROM per_url GROUP BY ALL),
+att AS (SELECT session_id, source_name, kind, count(*) AS attempts,
+          count(*) FILTER (WHERE NOT coalesce(status BETWEEN 200 AND 399, false)) AS failed,
+          count(*) FILTER (WHERE coalesce(status BETWEEN 200 AND 399, false) AND NOT has_body) AS empty,
+          count(*) FILTER (WHERE landed_at > fetched_at + INTERVAL 1 HOUR) AS late
+        FROM a GROUP BY ALL)
+SELECT r.session_id, r.source_name, r.kind, r.row_count, t.attempts, r.row_count - t.attempts AS redelivered,
+  u.urls, u.usable_urls, u.retried_urls, t.failed, t.empty, t.late
+FROM rows r JOIN att t USING (session_id, source_name, kind) JOIN urls u USING (session_id, source_name, kind)
+"""
+
+RETRY_CHAINS_SQL = """
+WITH a AS (SELECT DISTINCT session_id, url, fetch_id, status,
+             coalesce(status BETWEEN 200 AND 399 AND body IS NOT NULL AND body <> '', false) AS ok
+           FROM landed_pages),
+g AS (SELECT session_id, url, count(*) AS attempts, list(status ORDER BY fetch_id) AS statuses,
+        min(fetch_id) FILTER (WHERE ok) AS first_usable_fetch_id FROM a GROUP BY ALL HAVING count(*) > 1)
+SELECT g.session_id, g.url, CAST(g.attempts AS INTEGER) AS attempts, g.statuses, g.first_usable_fetch_id,
+  CAST(CASE WHEN g.first_usable_fetch_id IS NOT NULL THEN
+    (SELECT count(*) FROM a WHERE a.session_id = g.session_id AND a.url = g.url
+       AND a.fetch_id < g.first_usable_fetch_id) END AS INTEGER) AS attempts_before_success
+FROM g
+"""
+
+FETCH_STATUS_WINDOWS_SQL = """
+WITH a AS (SELECT DISTINCT fetch_id, source_name, kind, fetched_at, status,
+             (body IS NOT NULL AND body <> '') AS has_body FROM landed_pages)
+SELECT source_name, kind, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, count(*) AS attempts,
+  count(*) FILTER (WHERE coalesce(status BETWEEN 200 AND 399, false) AND has_body) AS ok,
+  count(*) FILTER (WHERE coalesce(status BETWEEN 200 AND 399, false) AND NOT has_body) AS empty,
+  count(*) FILTER (WHERE NOT coalesce(status BETWEEN 200 AND 399, false)) AS failed
+FROM a GROUP BY ALL
+"""
