@@ -96,15 +96,10 @@ def _reject_constant(name: str):
     raise ValueError(name)
 
 
-_DECODERS: dict = {}
-
-
 def _decoder() -> json.JSONDecoder:
-    # Built on first use in the worker: decoder objects do not pickle.
-    dec = _DECODERS.get("strict")
-    if dec is None:
-        dec = _DECODERS["strict"] = json.JSONDecoder(parse_constant=_reject_constant)
-    return dec
+    # Built per call, never held at module level: decoder objects do not
+    # pickle, and this module travels to workers by value.
+    return json.JSONDecoder(parse_constant=_reject_constant)
 
 
 def embedded_product_json(script: str) -> str | None:

@@ -1,11 +1,13 @@
 """Extraction: usable landed pages to brand, listing, product, variant and
 review rows.
 
-Each extractor is: usable pages of one shop and kind (``pages_of``, filters
-pushed to the scan) → one Arrow pass that picks raw element texts and
-attributes (``select_pages``) → Catalyst expressions for every rule. Each
-returns all rows with a ``reason`` column; NULL means accepted, anything else
-is the reject reason reported by ``reject_report``.
+Each extractor is: usable attempts of one shop and kind (filters pushed to
+the scan) → one Arrow pass that picks raw element texts and attributes
+where the rows are read (``select_pages``) → one small shuffle keeping the
+first usable attempt per (session, URL) → Catalyst expressions for every
+rule. Page bodies are never shuffled. Each extractor returns all rows with a
+``reason`` column; NULL means accepted, anything else is the reject reason
+reported by ``reject_report``.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import jsonv, text
 from shelfwatch.functions.pages import select_pages
-from shelfwatch.sources.landed import pages_of
+from shelfwatch.sources.landed import pages_of, usable
 from shelfwatch.sources.tables import FIRST_SHOP, SECOND_SHOP, Tables
 
 # Title of the single option list on the second shop's product pages.
@@ -26,6 +28,37 @@ SECOND_SHOP_BRAND_URL_PREFIX = "/collections/all?vendors="
 _DIGITS = "^[0-9]+$"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy per-row pass at least one task per core.
+
+    Large inputs already arrive in many scan splits and are left as they are;
+    only an input with fewer partitions than the session's parallelism (a few
+    small files) is spread round-robin before parsing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def parsed_pages(landed: DataFrame, source: str | None, kind: str, picker: str, keep: list[str]) -> DataFrame:
+    """Parse the usable pages of one shop and kind, then keep one per (session_id, url).
+
+    Pages are parsed where the scan reads them; only the picked fields (never
+    the body) are shuffled, to choose per (session_id, url) the usable attempt
+    with the smallest fetch_id. Redelivered copies collapse in the same step.
+    """
+    d = landed.where(F.col("kind") == kind)
+    if source is not None:
+        d = d.where(F.col("source_name") == source)
+    cols = list(dict.fromkeys(["fetch_id", "session_id", "url", *keep]))
+    d = spread(d.where(usable()).select(*cols, "body"))
+    parsed = select_pages(d, picker)
+    fields = [c for c in parsed.columns if c not in ("session_id", "url")]
+    best = F.min_by(F.struct(*fields), F.col("fetch_id"))
+    return parsed.groupBy("session_id", "url").agg(best.alias("w")).select("session_id", "url", "w.*")
+
+
 def shop_profiles(tables: Tables) -> DataFrame:
     """Shop profiles (price divisor, label suffix ...), broadcast: the table
     is fixed, one row per shop, and never grows with the data."""
@@ -37,8 +70,7 @@ def shop_profiles(tables: Tables) -> DataFrame:
 
 def brand_filter_rows(landed: DataFrame) -> DataFrame:
     """(fetch_id, brand) from the first shop's brand-page filter inputs."""
-    pages = select_pages(pages_of(landed, FIRST_SHOP, "brands").select("fetch_id", "body"),
-                         "filter_values")
+    pages = parsed_pages(landed, FIRST_SHOP, "brands", "filter_values", ["fetch_id"])
     v = F.col("value")
     brand = F.regexp_replace(text.strip_ws(F.substring_index(v, "=", -1)), r"^\)+|\)+$", "")
     return (
@@ -51,8 +83,7 @@ def brand_filter_rows(landed: DataFrame) -> DataFrame:
 
 def brand_directory_rows(landed: DataFrame) -> DataFrame:
     """(fetch_id, brand) from the second shop's brand directory."""
-    pages = select_pages(pages_of(landed, SECOND_SHOP, "brands").select("fetch_id", "body"),
-                         "brand_titles")
+    pages = parsed_pages(landed, SECOND_SHOP, "brands", "brand_titles", ["fetch_id"])
     return (
         pages.select("fetch_id", F.explode("values").alias("brand"))
         .where(F.col("brand") != "")
@@ -95,12 +126,14 @@ def _card_reason(url, name, pid) -> F.Column:
 
 
 def listing_pages(landed: DataFrame, source: str) -> DataFrame:
-    return pages_of(landed, source, "listing").select(*_PAGE_KEYS, "body")
+    """Landed listing attempts of one shop (filters reach the scan)."""
+    return landed.where((F.col("kind") == "listing") & (F.col("source_name") == source))
 
 
-def cards_a(pages: DataFrame) -> DataFrame:
-    """First-shop cards of the given listing pages, one row per card."""
-    picked = select_pages(pages.withColumnRenamed("url", "page_url"), "cards_a")
+def cards_a(landed: DataFrame) -> DataFrame:
+    """First-shop cards of the usable listing pages among ``landed``, one row per card."""
+    picked = parsed_pages(landed, FIRST_SHOP, "listing", "cards_a", _PAGE_KEYS).withColumnRenamed(
+        "url", "page_url")
     d = picked.select("*", F.posexplode("cards").alias("position", "card")).drop("cards")
     url = text.strip_ws(F.col("card.href"))
     name = F.col("card.link_text")
@@ -124,9 +157,10 @@ def extract_listings_a(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.select("fetch_id", "position", "product_id", "id", "name", "url", "brand", "reason")
 
 
-def cards_b(pages: DataFrame) -> DataFrame:
+def cards_b(landed: DataFrame) -> DataFrame:
     """Second-shop cards with their raw offer fields, one row per card."""
-    picked = select_pages(pages.withColumnRenamed("url", "page_url"), "cards_b")
+    picked = parsed_pages(landed, SECOND_SHOP, "listing", "cards_b", _PAGE_KEYS).withColumnRenamed(
+        "url", "page_url")
     d = picked.select("*", F.posexplode("cards").alias("position", "card")).drop("cards")
     c = F.col
     url = text.strip_ws(c("card.href"))
@@ -184,8 +218,7 @@ _PRODUCT_KEYS = ["fetch_id", "session_id", "source_name", "product_id", "url", "
 
 def embedded_products(landed: DataFrame) -> DataFrame:
     """First-shop product pages: the embedded product object text and sold text."""
-    pages = pages_of(landed, FIRST_SHOP, "product").select(*_PRODUCT_KEYS, "body")
-    picked = select_pages(pages, "embedded_product")
+    picked = parsed_pages(landed, FIRST_SHOP, "product", "embedded_product", _PRODUCT_KEYS)
     return picked.withColumn("reason", F.when(F.col("payload").isNull(), F.lit("no_json")))
 
 
@@ -296,8 +329,7 @@ def normalize_variants_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def markup_products(landed: DataFrame, shops: DataFrame) -> DataFrame:
     """Second-shop product pages read into normalized fields, with reason
     'no_price_digits' when a price text has no digits."""
-    pages = pages_of(landed, SECOND_SHOP, "product").select(*_PRODUCT_KEYS, "body")
-    d = select_pages(pages, "product_markup").join(
+    d = parsed_pages(landed, SECOND_SHOP, "product", "product_markup", _PRODUCT_KEYS).join(
         shops.select("source_name", "label_suffix"), "source_name", "left"
     )
     c = F.col
@@ -400,27 +432,31 @@ def extract_variants_html(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ reviews
 
 
-def decoded_review_pages(landed: DataFrame) -> DataFrame:
-    """Usable review pages parsed; reason 'bad_json' or 'empty' for dropped ones."""
-    pages = pages_of(landed, None, "review").select(
-        "fetch_id", "session_id", "source_name", "product_id", "page", "fetched_at", "body"
-    )
-    v = jsonv.parse("body")
-    d = pages.withColumn("v", v)
-    ratings = jsonv.get(F.col("v"), "$.list_ratings", "array<variant>")
-    is_obj = jsonv.is_object(F.col("v"))
-    is_array = F.coalesce(jsonv.kind(F.col("v"), "$.list_ratings").startswith("ARRAY"), F.lit(False))
-    reason = F.when(~is_obj, F.lit("bad_json")).when(
+def decoded_review_pages(landed: DataFrame, with_payload: bool = True) -> DataFrame:
+    """Usable review pages parsed; reason 'bad_json' or 'empty' for dropped ones.
+
+    The JSON is decoded where the rows are read, so the shuffle that keeps
+    the first usable attempt per (session, URL) carries only the decoded
+    facts, plus the untouched payload when ``with_payload``.
+    """
+    d = landed.where((F.col("kind") == "review") & usable()).withColumn("v", jsonv.parse("body"))
+    v = F.col("v")
+    ratings = jsonv.get(v, "$.list_ratings", "array<variant>")
+    is_array = F.coalesce(jsonv.kind(v, "$.list_ratings").startswith("ARRAY"), F.lit(False))
+    reason = F.when(~jsonv.is_object(v), F.lit("bad_json")).when(
         ~is_array | (F.size(ratings) == 0), F.lit("empty")
     )
-    total = F.coalesce(jsonv.get(F.col("v"), "$.total", "int"), F.lit(0))
-    return d.select(
-        "fetch_id", "session_id", "source_name", "product_id", "page", "fetched_at",
+    total = F.coalesce(jsonv.get(v, "$.total", "int"), F.lit(0))
+    facts = [
+        F.col("fetch_id"), F.col("source_name"), F.col("product_id"), F.col("page"), F.col("fetched_at"),
         F.when(reason.isNull(), total).alias("total"),
         F.when(reason.isNull(), F.size(ratings)).alias("review_count"),
-        F.col("body").alias("payload"),
         reason.alias("reason"),
-    )
+    ]
+    if with_payload:
+        facts.append(F.col("body").alias("payload"))
+    best = F.min_by(F.struct(*facts), F.col("fetch_id"))
+    return d.groupBy("session_id", "url").agg(best.alias("w")).select("session_id", "w.*")
 
 
 def decode_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,8 +493,8 @@ def clean_sold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct sold-count text on product pages, read in three modes."""
     t = Tables(spark, data_dir)
     a = embedded_products(t.landed_pages).select(F.col("sold_text").alias("text"))
-    pages = pages_of(t.landed_pages, SECOND_SHOP, "product").select(*_PRODUCT_KEYS, "body")
-    b = select_pages(pages, "product_markup").select(F.col("sold_text").alias("text"))
+    b = parsed_pages(t.landed_pages, SECOND_SHOP, "product", "product_markup", _PRODUCT_KEYS).select(
+        F.col("sold_text").alias("text"))
     texts = a.unionByName(b).where(F.col("text").isNotNull()).distinct()
     return texts.select(
         "text",

@@ -125,7 +125,7 @@ def _review_inputs(t: Tables):
     snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots)
     attached = attach_snapshots(parsed_markup_ids(t.landed_pages, shops), snaps)
     latest = latest_pages(t.product_snapshots, t.review_pages)
-    decoded = X.decoded_review_pages(t.landed_pages)
+    decoded = X.decoded_review_pages(t.landed_pages, with_payload=False)
     return attached, latest, decoded, shops
 
 
@@ -143,7 +143,7 @@ def review_walk(landed: DataFrame, latest: DataFrame, max_page: int = MAX_REVIEW
     number times the page size reaches the total, and never passes the cap.
     Windows per product are bounded by the page cap.
     """
-    decoded = X.decoded_review_pages(landed.where(F.col("source_name") == SECOND_SHOP))
+    decoded = X.decoded_review_pages(landed.where(F.col("source_name") == SECOND_SHOP), with_payload=False)
     per_page = decoded.groupBy("product_id", "page").agg(
         F.min_by(F.struct("fetch_id", "total", "reason"), F.col("fetch_id")).alias("d")
     ).select("product_id", "page", "d.*")

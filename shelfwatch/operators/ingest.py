@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import jsonv
 from shelfwatch.operators import extract as X
 from shelfwatch.operators.history import accepted_prices, latest_snapshots
-from shelfwatch.sources.landed import pages_of
+from shelfwatch.sources.landed import usable
 from shelfwatch.sources.tables import FIRST_SHOP, SECOND_SHOP, Tables
 
 MAX_LISTING_PAGES = 100
@@ -57,7 +57,9 @@ def listing_candidates(landed: DataFrame, targets: DataFrame | None = None) -> D
     pages_a = X.listing_pages(landed, FIRST_SHOP)
     pages_b = X.listing_pages(landed, SECOND_SHOP)
     if targets is not None:
-        names = targets.select(F.col("brand")).distinct()
+        # The target list is a small fixed table: broadcast it, so the pages
+        # are filtered where they are read and their bodies never shuffle.
+        names = F.broadcast(targets.select(F.col("brand")).distinct())
         pages_a = pages_a.join(names, "brand", "left_semi")
         pages_b = pages_b.join(names, "brand", "left_semi")
     a = cut_listing_cards(X.cards_a(pages_a)).where(F.col("reason").isNull())
@@ -241,14 +243,18 @@ def insert_product_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def home_pages(landed: DataFrame) -> DataFrame:
-    """Usable home pages with their canonical content hash; NULL when invalid JSON."""
-    pages = pages_of(landed, None, "home").select(
-        "fetch_id", "session_id", "source_name", "fetched_at", "body"
-    )
+    """Usable home pages with their canonical content hash; reason 'bad_json'
+    when the body is not valid JSON (or repeats a key). The hash is computed
+    where the rows are read."""
     canon = jsonv.canonical("body")
-    return pages.withColumn("content", F.sha2(canon, 256)).withColumn(
-        "reason", F.when(canon.isNull(), F.lit("bad_json"))
+    d = landed.where((F.col("kind") == "home") & usable()).select(
+        "session_id", "url", "fetch_id", "source_name", "fetched_at", "body",
+        F.sha2(canon, 256).alias("content"),
+        F.when(canon.isNull(), F.lit("bad_json")).alias("reason"),
     )
+    best = F.min_by(F.struct("fetch_id", "source_name", "fetched_at", "body", "content", "reason"),
+                    F.col("fetch_id"))
+    return d.groupBy("session_id", "url").agg(best.alias("w")).select("session_id", "w.*")
 
 
 def new_home_payloads(pages: DataFrame, stored: DataFrame) -> DataFrame:

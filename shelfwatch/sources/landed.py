@@ -34,7 +34,8 @@ def usable(status: str = "status", body: str = "body") -> Column:
     return F.coalesce(status_ok(status) & has_body(body), F.lit(False))
 
 
-def usable_pages(landed: DataFrame, with_attempts: bool = True) -> DataFrame:
+def usable_pages(landed: DataFrame, with_attempts: bool = True,
+                 columns: list[str] | None = None) -> DataFrame:
     """One row per (session_id, url) that has a usable response: the usable
     attempt with the smallest fetch_id, plus ``attempts`` (distinct fetch_ids).
 
@@ -43,13 +44,14 @@ def usable_pages(landed: DataFrame, with_attempts: bool = True) -> DataFrame:
     win, and redelivered copies of a fetch_id collapse. The result depends only
     on the set of rows.
     """
-    rest = [c for c in PAGE_COLUMNS if c not in ("session_id", "url")]
+    columns = columns or PAGE_COLUMNS
+    rest = [c for c in columns if c not in ("session_id", "url")]
     pick = F.min_by(F.struct(*rest), F.when(usable(), F.col("fetch_id")))
     aggs = [pick.alias("w")]
     if with_attempts:
         aggs.append(F.count_distinct("fetch_id").cast("int").alias("attempts"))
     out = landed.groupBy("session_id", "url").agg(*aggs).where(F.col("w").isNotNull())
-    cols = [F.col(f"w.{c}").alias(c) if c in rest else F.col(c) for c in PAGE_COLUMNS]
+    cols = [F.col(f"w.{c}").alias(c) if c in rest else F.col(c) for c in columns]
     if with_attempts:
         cols.append(F.col("attempts"))
     return out.select(*cols)
@@ -60,12 +62,16 @@ def scan_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_pages(Tables(spark, data_dir).landed_pages)
 
 
-def pages_of(landed: DataFrame, source: str | None, kind: str) -> DataFrame:
-    """Usable pages of one shop and page kind (filters reach the Parquet scan)."""
+def pages_of(landed: DataFrame, source: str | None, kind: str, columns: list[str] | None = None) -> DataFrame:
+    """Usable pages of one shop and page kind (filters reach the Parquet scan).
+
+    ``columns`` narrows what the shuffle carries; leave the body out unless
+    the caller needs it.
+    """
     d = landed.where(F.col("kind") == kind)
     if source is not None:
         d = d.where(F.col("source_name") == source)
-    return usable_pages(d, with_attempts=False)
+    return usable_pages(d, with_attempts=False, columns=columns)
 
 
 def _attempts(landed: DataFrame) -> DataFrame:
@@ -163,7 +169,8 @@ def distinct_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     HyperLogLog++ sketches merge across tasks; small counts stay exact.
     """
-    pages = pages_of(Tables(spark, data_dir).landed_pages, None, "product")
+    pages = pages_of(Tables(spark, data_dir).landed_pages, None, "product",
+                     ["fetch_id", "session_id", "url", "source_name", "product_id", "fetched_at"])
     return (
         pages.select("source_name", timecols.utc_day("fetched_at").alias("day"), "product_id")
         .groupBy("source_name", "day")
