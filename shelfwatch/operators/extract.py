@@ -326,10 +326,30 @@ def normalize_variants_json(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------- second-shop products
 
 
-def markup_products(landed: DataFrame, shops: DataFrame) -> DataFrame:
+def markup_pages(landed: DataFrame) -> DataFrame:
+    """Second-shop product pages with their raw picked fields."""
+    return parsed_pages(landed, SECOND_SHOP, "product", "product_markup", _PRODUCT_KEYS)
+
+
+def parse_product_pages(landed: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Both shops' product pages parsed: (embedded objects, markup fields).
+
+    With ``materialize`` the two results are computed once and checkpointed,
+    for plans that read them in several branches.
+    """
+    a, b = embedded_products(landed), markup_pages(landed)
+    if materialize:
+        from shelfwatch.sources.store import materialize as keep
+
+        a, b = keep(a), keep(b)
+    return a, b
+
+
+def markup_products(landed: DataFrame, shops: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Second-shop product pages read into normalized fields, with reason
     'no_price_digits' when a price text has no digits."""
-    d = parsed_pages(landed, SECOND_SHOP, "product", "product_markup", _PRODUCT_KEYS).join(
+    raw = markup_pages(landed) if raw is None else raw
+    d = raw.join(
         shops.select("source_name", "label_suffix"), "source_name", "left"
     )
     c = F.col
@@ -504,10 +524,12 @@ def clean_sold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def observed_products(landed: DataFrame, shops: DataFrame) -> DataFrame:
+def observed_products(landed: DataFrame, shops: DataFrame,
+                      parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Accepted product observations of both shops in one shape."""
-    a = normalized_products_a(embedded_products(landed), shops).withColumn("reason", F.lit(None).cast("string"))
-    b = markup_products(landed, shops).where(F.col("reason").isNull())
+    raw_a, raw_b = parsed if parsed is not None else parse_product_pages(landed)
+    a = normalized_products_a(raw_a, shops).withColumn("reason", F.lit(None).cast("string"))
+    b = markup_products(landed, shops, raw_b).where(F.col("reason").isNull())
     cols = [
         "fetch_id", "session_id", "source_name", "product_id", "url", "fetched_at", "id", "name",
         "handle", "brand_name", "price", "market", "final_price", "market_price",

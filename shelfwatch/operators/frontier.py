@@ -122,8 +122,9 @@ def review_urls(attached: DataFrame, latest: DataFrame, decoded: DataFrame, shop
 
 def _review_inputs(t: Tables):
     shops = X.shop_profiles(t)
-    snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots)
-    attached = attach_snapshots(parsed_markup_ids(t.landed_pages, shops), snaps)
+    parsed = X.parse_product_pages(t.landed_pages, materialize=True)
+    snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots, parsed)
+    attached = attach_snapshots(parsed_markup_ids(t.landed_pages, shops, parsed[1]), snaps)
     latest = latest_pages(t.product_snapshots, t.review_pages)
     decoded = X.decoded_review_pages(t.landed_pages, with_payload=False)
     return attached, latest, decoded, shops

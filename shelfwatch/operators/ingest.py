@@ -193,9 +193,10 @@ def batch_insert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ snapshots
 
 
-def observations(landed: DataFrame, shops: DataFrame) -> DataFrame:
+def observations(landed: DataFrame, shops: DataFrame,
+                 parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Accepted product observations with the stored key types."""
-    return X.observed_products(landed, shops).withColumn(
+    return X.observed_products(landed, shops, parsed).withColumn(
         "price", F.col("price").cast("decimal(18,2)")
     ).withColumn("bought", F.col("bought").cast("int"))
 
@@ -207,22 +208,21 @@ def stored_keys(snapshots: DataFrame) -> DataFrame:
 def new_snapshots(obs: DataFrame, snapshots: DataFrame, order: tuple = ("fetched_at", "fetch_id")) -> DataFrame:
     """Observations whose (product, price, bought) was never stored nor seen earlier.
 
-    A NULL price or count never matches, so such observations are always kept.
-    Keys use plain equality, never null-safe equality.
+    One pass: the first observation per key is kept (an observation with a
+    NULL price or count is a group of its own), then one anti join with plain
+    equality drops keys already stored; a NULL never equals anything, so such
+    observations are always kept. Finally ids already stored are dropped, so
+    replaying the same pages adds nothing.
     """
     null_key = F.col("price").isNull() | F.col("bought").isNull()
     first = F.min_by(F.struct(*obs.columns), F.struct(*order))
     keyed = (
-        obs.where(~null_key)
-        .groupBy("product_id", "price", "bought")
+        obs.groupBy("product_id", "price", "bought", F.when(null_key, F.col("fetch_id")).alias("__solo"))
         .agg(first.alias("o"))
         .select("o.*")
         .join(stored_keys(snapshots), ["product_id", "price", "bought"], "left_anti")
     )
-    fresh = keyed.unionByName(obs.where(null_key))
-    return fresh.join(
-        snapshots.select(F.col("id").alias("fetch_id")), "fetch_id", "left_anti"
-    )
+    return keyed.join(snapshots.select(F.col("id").alias("fetch_id")), "fetch_id", "left_anti")
 
 
 def snapshot_rows(fresh: DataFrame) -> DataFrame:
@@ -282,10 +282,10 @@ def insert_home_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ review pages
 
 
-def parsed_markup_ids(landed: DataFrame, shops: DataFrame) -> DataFrame:
+def parsed_markup_ids(landed: DataFrame, shops: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Second-shop products parsed in this run with a usable numeric id."""
     return (
-        X.markup_products(landed, shops)
+        X.markup_products(landed, shops, raw)
         .where(F.col("reason").isNull() & F.col("id").isNotNull() & (F.col("id") != 0))
         .select("product_id", F.col("id").alias("numeric_id"))
         .distinct()
@@ -300,9 +300,10 @@ def attach_snapshots(products: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
-def snapshots_after_insert(landed: DataFrame, shops: DataFrame, snapshots: DataFrame) -> DataFrame:
+def snapshots_after_insert(landed: DataFrame, shops: DataFrame, snapshots: DataFrame,
+                           parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Stored snapshots plus those this run's observations add (key columns only)."""
-    added = snapshot_rows(new_snapshots(observations(landed, shops), snapshots))
+    added = snapshot_rows(new_snapshots(observations(landed, shops, parsed), snapshots))
     return snapshots.select("id", "product_id", "created_at").unionByName(
         added.select("id", "product_id", "created_at")
     )
@@ -312,8 +313,9 @@ def attach_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-shop products parsed in this run with their latest snapshot id."""
     t = Tables(spark, data_dir)
     shops = X.shop_profiles(t)
-    snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots)
-    return attach_snapshots(parsed_markup_ids(t.landed_pages, shops), snaps)
+    parsed = X.parse_product_pages(t.landed_pages, materialize=True)
+    snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots, parsed)
+    return attach_snapshots(parsed_markup_ids(t.landed_pages, shops, parsed[1]), snaps)
 
 
 def review_candidates(decoded: DataFrame, attached: DataFrame) -> DataFrame:
@@ -348,8 +350,9 @@ def insert_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed review pages whose (product, page) is new, tied to the latest snapshot."""
     t = Tables(spark, data_dir)
     shops = X.shop_profiles(t)
-    snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots)
-    attached = attach_snapshots(parsed_markup_ids(t.landed_pages, shops), snaps)
+    parsed = X.parse_product_pages(t.landed_pages, materialize=True)
+    snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots, parsed)
+    attached = attach_snapshots(parsed_markup_ids(t.landed_pages, shops, parsed[1]), snaps)
     cands = review_candidates(X.decoded_review_pages(t.landed_pages), attached)
     return new_review_pages(cands, t.review_pages)
 

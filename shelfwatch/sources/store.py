@@ -44,6 +44,18 @@ def work_root(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and cut its lineage with a reliable checkpoint
+    in the shared checkpoint folder, for results that several branches of a
+    plan read (Spark would otherwise compute them once per branch)."""
+    spark = df.sparkSession
+    root = work_root(spark)
+    jsc = spark.sparkContext._jsc
+    if not jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return os.path.join(work_root(spark), "shelfwatch", purpose, uuid.uuid4().hex)
