@@ -55,4 +55,10 @@ def number(v: Column, path: str, type_: str) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when the value is a JSON object (a cast, cheaper than describing it)."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+
+
+def is_array(v: Column, path: str = "$") -> Column:
+    """True when the value at ``path`` is a JSON array."""
+    return F.try_variant_get(v, path, "array<variant>").isNotNull()

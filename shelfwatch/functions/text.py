@@ -124,7 +124,7 @@ def price_label(price: "Column | str", suffix: "Column | str") -> Column:
 
     223000 with ' ₫' gives '223.000 ₫'; 0 with '₫' gives '0.000₫'.
     """
-    thousands = (_c(price).cast("decimal(20,0)") / F.lit(1000).cast("decimal(4,0)")).cast("bigint")
+    thousands = (_c(price).cast("decimal(38,6)") / F.lit(1000).cast("decimal(4,0)")).cast("bigint")
     grouped = F.replace(F.format_number(thousands, 0), F.lit(","), F.lit("."))
     return F.concat(grouped, F.lit(".000"), _c(suffix))
 

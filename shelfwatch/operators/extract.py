@@ -459,10 +459,10 @@ def decoded_review_pages(landed: DataFrame, with_payload: bool = True) -> DataFr
     the first usable attempt per (session, URL) carries only the decoded
     facts, plus the untouched payload when ``with_payload``.
     """
-    d = landed.where((F.col("kind") == "review") & usable()).withColumn("v", jsonv.parse("body"))
+    d = spread(landed.where((F.col("kind") == "review") & usable())).withColumn("v", jsonv.parse("body"))
     v = F.col("v")
     ratings = jsonv.get(v, "$.list_ratings", "array<variant>")
-    is_array = F.coalesce(jsonv.kind(v, "$.list_ratings").startswith("ARRAY"), F.lit(False))
+    is_array = jsonv.is_array(v, "$.list_ratings")
     reason = F.when(~jsonv.is_object(v), F.lit("bad_json")).when(
         ~is_array | (F.size(ratings) == 0), F.lit("empty")
     )

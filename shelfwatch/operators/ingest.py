@@ -122,7 +122,7 @@ def batch_elements(batches: DataFrame) -> DataFrame:
     """One row per element of each valid batch array, with its reject reason."""
     v = jsonv.parse("products")
     d = batches.withColumn("v", v).withColumn(
-        "is_array", F.coalesce(F.schema_of_variant("v").startswith("ARRAY"), F.lit(False))
+        "is_array", jsonv.is_array(F.col("v"))
     )
     arr = jsonv.get(F.col("v"), "$", "array<variant>")
     e = d.where("is_array").select(
@@ -168,7 +168,7 @@ def batch_report(batches: DataFrame, listings: DataFrame) -> DataFrame:
     rejected = elements.where(F.col("reason").isNotNull()).groupBy("batch_id").agg(
         F.count("*").alias("n_rejected"))
     v = jsonv.parse("products")
-    is_array = F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
+    is_array = jsonv.is_array(v)
     size = F.size(jsonv.get(v, "$", "array<variant>"))
     base = batches.select("batch_id", is_array.alias("ok"), size.alias("size"))
     return (

@@ -45,15 +45,15 @@ def work_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and cut its lineage with a reliable checkpoint
-    in the shared checkpoint folder, for results that several branches of a
-    plan read (Spark would otherwise compute them once per branch)."""
+    """Compute a DataFrame once, as a Parquet table in the shared work folder,
+    and read it back: for results that several branches of a plan read
+    (Spark would otherwise compute them once per branch). One job writes it;
+    the lineage of what is read back starts at those files, so a lost
+    executor never recomputes the upstream work."""
     spark = df.sparkSession
-    root = work_root(spark)
-    jsc = spark.sparkContext._jsc
-    if not jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    folder = new_run_folder(spark, "materialized")
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
