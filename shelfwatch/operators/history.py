@@ -529,3 +529,25 @@ SELECT s.source_name,
 FROM product_snapshots s LEFT JOIN p ON p.id = s.id
 GROUP BY ALL
 """
+
+
+def price_change_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and ISO week: stored snapshots and how many changed the price.
+
+    A change is a snapshot whose price differs from the product's previous
+    snapshot (both non-NULL), as price_history defines it.
+    """
+    hist = price_history(spark, data_dir)
+    week = timecols.iso_week_monday(timecols.utc_day("created_at"))
+    changed = F.col("price_change").isNotNull() & (F.col("price_change") != 0)
+    return hist.groupBy("product_id", week.alias("week")).agg(
+        F.count("*").alias("snapshots"), F.count_if(changed).alias("price_changes")
+    )
+
+
+PRICE_CHANGE_FREQUENCY_SQL = f"""
+WITH h AS ({PRICE_HISTORY_SQL})
+SELECT product_id, CAST(date_trunc('week', CAST(timezone('UTC', created_at) AS DATE)) AS DATE) AS week,
+  count(*) AS snapshots, count(*) FILTER (WHERE price_change IS NOT NULL AND price_change <> 0) AS price_changes
+FROM h GROUP BY ALL
+"""

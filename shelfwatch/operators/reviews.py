@@ -120,3 +120,37 @@ SELECT f.product_id, f.total AS first_total, l.total AS latest_total, f.created_
   l.created_at AS latest_at, l.total - f.total AS growth
 FROM (SELECT * FROM r WHERE a = 1) f JOIN (SELECT * FROM r WHERE z = 1) l ON l.product_id = f.product_id
 """
+
+
+def review_author_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers with more than one distinct review of the same product.
+
+    Reviews are identified by (product_id, review id) as in the rating
+    histogram, so a review stored on several pages counts once.
+    """
+    rp = Tables(spark, data_dir).review_pages.withColumn("v", jsonv.parse("data"))
+    ratings = jsonv.get(F.col("v"), "$.list_ratings", "array<variant>")
+    r = F.col("r")
+    d = rp.where(jsonv.is_object(F.col("v"))).select("product_id", F.explode(ratings).alias("r")).select(
+        "product_id",
+        jsonv.number(r, "$.id", "decimal(38,0)").alias("review_id"),
+        jsonv.text(r, "$.customer_name").alias("customer_name"),
+    ).where(F.col("review_id").isNotNull() & F.col("customer_name").isNotNull())
+    return (
+        d.groupBy("product_id", "customer_name")
+        .agg(F.count_distinct("review_id").alias("reviews"))
+        .where(F.col("reviews") > 1)
+    )
+
+
+REVIEW_AUTHOR_REPEATS_SQL = """
+WITH r AS (
+  SELECT product_id, unnest(CAST(json_extract(data, '$.list_ratings[*]') AS JSON[])) AS x
+  FROM review_pages WHERE json_valid(data) AND json_type(data) = 'OBJECT'
+    AND json_type(data, '$.list_ratings') = 'ARRAY'),
+v AS (SELECT product_id, json_extract_string(x, '$.id') AS review_id,
+        json_extract_string(x, '$.customer_name') AS customer_name
+      FROM r WHERE json_type(x, '$.id') IN ('UBIGINT', 'BIGINT') AND json_type(x, '$.customer_name') = 'VARCHAR')
+SELECT product_id, customer_name, count(DISTINCT review_id) AS reviews
+FROM v GROUP BY ALL HAVING count(DISTINCT review_id) > 1
+"""

@@ -260,3 +260,24 @@ SELECT source_name, kind, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_sta
   count(*) FILTER (WHERE NOT coalesce(status BETWEEN 200 AND 399, false)) AS failed
 FROM a GROUP BY ALL
 """
+
+
+def fetch_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop, page kind and UTC day of fetch: how late attempts land.
+
+    Each distinct fetch_id counts once. ``attempts`` is exact; the median and
+    99th percentile of landed_at minus fetched_at (seconds) come from
+    mergeable quantile sketches, so no group is gathered in one task.
+    """
+    a = _attempts(Tables(spark, data_dir).landed_pages).select(
+        "source_name", "kind", timecols.utc_day("fetched_at").alias("day"),
+        timecols.seconds_between("landed_at", "fetched_at").alias("delay"),
+    )
+    q = F.percentile_approx("delay", [0.5, 0.99], 10000)
+    return a.groupBy("source_name", "kind", "day").agg(
+        F.count("*").alias("attempts"), q.alias("q"), F.max("delay").alias("max_delay_seconds")
+    ).select(
+        "source_name", "kind", "day", "attempts",
+        F.col("q")[0].alias("p50_delay_seconds"), F.col("q")[1].alias("p99_delay_seconds"),
+        "max_delay_seconds",
+    )

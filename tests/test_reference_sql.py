@@ -6,7 +6,7 @@ import pytest
 
 from shelfwatch.operators import audit, catalog, history, ingest, reviews, sessions
 from shelfwatch.sources import landed
-from tests.compare import assert_same
+from tests.compare import assert_same, duckdb_rows
 
 CASES = {
     "promote_price_bought": (history.promote_price_bought, history.PROMOTE_PRICE_BOUGHT_SQL),
@@ -46,3 +46,29 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, odd), odd, sql)
+
+
+def test_added_queries_match_reference_sql(spark, sf001):
+    assert_same(history.price_change_frequency(spark, sf001), sf001, history.PRICE_CHANGE_FREQUENCY_SQL)
+    assert_same(reviews.review_author_repeats(spark, sf001), sf001, reviews.REVIEW_AUTHOR_REPEATS_SQL)
+
+
+def test_fetch_latency_quantiles_are_within_bounds(spark, sf001):
+    """The approximate quantiles are delays that occur, ranked within 1% of the
+    exact rank, checked against the exact delays of each group."""
+    got = {(r.source_name, r.kind, r.day): r for r in landed.fetch_latency_quantiles(spark, sf001).collect()}
+    exact = duckdb_rows(sf001, """
+        SELECT source_name, kind, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+          list(CAST(epoch_us(landed_at) - epoch_us(fetched_at) AS DOUBLE) / 1e6 ORDER BY 1) AS delays
+        FROM (SELECT DISTINCT fetch_id, source_name, kind, fetched_at, landed_at FROM landed_pages)
+        GROUP BY ALL""")
+    assert len(got) == len(exact)
+    for source, kind, day, delays in exact:
+        r = got[(source, kind, day)]
+        delays = sorted(delays)
+        n = len(delays)
+        assert r.attempts == n and r.max_delay_seconds == pytest.approx(delays[-1])
+        for q, v in ((0.5, r.p50_delay_seconds), (0.99, r.p99_delay_seconds)):
+            ranks = [i + 1 for i, x in enumerate(delays) if x == pytest.approx(v)]
+            target = -(-q * n // 1)
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
