@@ -122,7 +122,7 @@ def review_urls(attached: DataFrame, latest: DataFrame, decoded: DataFrame, shop
 
 def _review_inputs(t: Tables):
     shops = X.shop_profiles(t)
-    parsed = X.parse_product_pages(t.landed_pages, materialize=True)
+    parsed = X.parse_product_pages(t.landed_pages, materialize="markup")
     snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots, parsed)
     attached = attach_snapshots(parsed_markup_ids(t.landed_pages, shops, parsed[1]), snaps)
     latest = latest_pages(t.product_snapshots, t.review_pages)

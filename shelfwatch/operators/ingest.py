@@ -313,7 +313,7 @@ def attach_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-shop products parsed in this run with their latest snapshot id."""
     t = Tables(spark, data_dir)
     shops = X.shop_profiles(t)
-    parsed = X.parse_product_pages(t.landed_pages, materialize=True)
+    parsed = X.parse_product_pages(t.landed_pages, materialize="markup")
     snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots, parsed)
     return attach_snapshots(parsed_markup_ids(t.landed_pages, shops, parsed[1]), snaps)
 
@@ -350,7 +350,7 @@ def insert_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed review pages whose (product, page) is new, tied to the latest snapshot."""
     t = Tables(spark, data_dir)
     shops = X.shop_profiles(t)
-    parsed = X.parse_product_pages(t.landed_pages, materialize=True)
+    parsed = X.parse_product_pages(t.landed_pages, materialize="markup")
     snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots, parsed)
     attached = attach_snapshots(parsed_markup_ids(t.landed_pages, shops, parsed[1]), snaps)
     cands = review_candidates(X.decoded_review_pages(t.landed_pages), attached)
