@@ -1,5 +1,7 @@
 """The HTML tree and selectors, without Spark."""
 
+# All pages, payloads and rows here are made up for the tests.
+
 from __future__ import annotations
 
 from shelfwatch.functions.markup import parse_html

@@ -1,5 +1,7 @@
 """Rules worked out from the shops' page shapes and the stored-table semantics."""
 
+# All pages, payloads and rows here are made up for the tests.
+
 from __future__ import annotations
 
 import json
