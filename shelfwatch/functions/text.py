@@ -86,7 +86,7 @@ def sold_abbreviated(col: "Column | str") -> Column:
         .when((first == "m") & (second == ""), F.lit(1000000))
         .otherwise(F.lit(1))
     )
-    value = F.floor(run.try_cast("decimal(38,10)") * scale).cast("bigint")
+    value = F.floor(F.try_multiply(run.try_cast("decimal(38,10)"), scale)).try_cast("bigint")
     return (
         F.when(t.isNull() | (run == ""), F.lit(0).cast("bigint"))
         .when(~run.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"), F.lit(None).cast("bigint"))
@@ -101,7 +101,7 @@ def discount_signed(price: "Column | str", market: "Column | str") -> Column:
     """
     p, m = _c(price).cast("double"), _c(market).cast("double")
     pct = (p - m) / m * F.lit(100.0)
-    return F.when((m == 0) | (p >= m), F.lit(0)).otherwise(pct.cast("int"))
+    return F.when((m == 0) | (p >= m), F.lit(0)).otherwise(pct.try_cast("int"))
 
 
 def discount_rounded(original: "Column | str", sale: "Column | str") -> Column:
@@ -124,7 +124,7 @@ def price_label(price: "Column | str", suffix: "Column | str") -> Column:
 
     223000 with ' ₫' gives '223.000 ₫'; 0 with '₫' gives '0.000₫'.
     """
-    thousands = (_c(price).cast("decimal(38,6)") / F.lit(1000).cast("decimal(4,0)")).cast("bigint")
+    thousands = (_c(price).try_cast("decimal(38,6)") / F.lit(1000).cast("decimal(4,0)")).try_cast("bigint")
     grouped = F.replace(F.format_number(thousands, 0), F.lit(","), F.lit("."))
     return F.concat(grouped, F.lit(".000"), _c(suffix))
 

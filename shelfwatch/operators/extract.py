@@ -232,7 +232,7 @@ def extract_embedded_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scaled(v, path: str, divisor) -> F.Column:
     """trunc(number at path / divisor); 0 when absent or null."""
     x = jsonv.get(v, path, "double")
-    return F.coalesce((x / divisor).cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce((x / divisor).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def normalized_products_a(embedded: DataFrame, shops: DataFrame) -> DataFrame:
@@ -261,7 +261,7 @@ def normalized_products_a(embedded: DataFrame, shops: DataFrame) -> DataFrame:
         text.price_label(price, sfx).alias("final_price"),
         text.price_label(market, sfx).alias("market_price"),
         text.discount_signed(price, market).alias("discount_market_percent"),
-        F.coalesce(text.sold_first_run("sold_text"), F.lit(0)).cast("int").alias("bought"),
+        F.coalesce(text.sold_first_run("sold_text"), F.lit(0)).try_cast("int").alias("bought"),
         available.alias("can_buy"),
         available.alias("is_saleable"),
         "v",
@@ -296,7 +296,7 @@ def variants_a(normalized: DataFrame) -> DataFrame:
         val = jsonv.get(x, path, "double")
         if divisor is not None:
             val = val / divisor
-        return F.coalesce(val.cast("bigint"), F.lit(0).cast("bigint"))
+        return F.coalesce(val.try_cast("bigint"), F.lit(0).cast("bigint"))
 
     price = num("$.price", div)
     return d.select(
@@ -311,8 +311,8 @@ def variants_a(normalized: DataFrame) -> DataFrame:
         price.alias("price"),
         num("$.compare_at_price", div).alias("market"),
         text.price_label(price, F.col("label_suffix")).alias("final_price"),
-        num("$.inventory_quantity").cast("int").alias("qty"),
-        num("$.old_inventory_quantity").cast("int").alias("old_qty"),
+        num("$.inventory_quantity").try_cast("int").alias("qty"),
+        num("$.old_inventory_quantity").try_cast("int").alias("old_qty"),
         jsonv.get(F.col("v"), "$.options", "array<string>").alias("options"),
     )
 
@@ -378,7 +378,7 @@ def markup_products(landed: DataFrame, shops: DataFrame, raw: DataFrame | None =
         keep(F.when(price_text == "", text.price_label(price, sfx)).otherwise(price_text)).alias("final_price"),
         keep(F.when(market_text == "", text.price_label(market, sfx)).otherwise(market_text)).alias("market_price"),
         keep(text.discount_signed(price, market)).alias("discount_market_percent"),
-        keep(text.sold_strict(F.coalesce(c("sold_text"), F.lit(""))).cast("int")).alias("bought"),
+        keep(text.sold_strict(F.coalesce(c("sold_text"), F.lit(""))).try_cast("int")).alias("bought"),
         keep(F.lit(True)).alias("can_buy"),
         keep(F.lit(True)).alias("is_saleable"),
         reason.alias("reason"),
@@ -439,8 +439,8 @@ def variants_b(products: DataFrame) -> DataFrame:
         multi(sku).alias("barcode"),
         multi(price).alias("price"),
         multi(text.price_label(price, c("label_suffix"))).alias("final_price"),
-        F.when(lifted, qty_one).otherwise(qty_multi).cast("int").alias("qty"),
-        max_order.cast("int").alias("max_order"),
+        F.when(lifted, qty_one).otherwise(qty_multi).try_cast("int").alias("qty"),
+        max_order.try_cast("int").alias("max_order"),
         multi(available).alias("available"),
         multi(F.array(*[F.lit(n) for n in SECOND_SHOP_OPTION_NAMES])).alias("options"),
     )

@@ -163,7 +163,7 @@ def snapshot_changes(typed: DataFrame) -> DataFrame:
         "price",
         "bought",
         "created_at",
-        (F.col("price") - F.col("previous.price")).cast("decimal(18,2)").alias("price_change"),
+        (F.col("price") - F.col("previous.price")).try_cast("decimal(18,2)").alias("price_change"),
         F.try_subtract(F.col("bought"), F.col("previous.bought")).alias("bought_change"),
     )
 
@@ -182,7 +182,7 @@ def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by(F.struct("snapshot_id", "created_at", "price", "price_change"),
                  F.struct("created_at", "snapshot_id")).alias("h")
     ).select("product_id", "h.*")
-    prev = (F.col("price") - F.col("price_change")).cast("decimal(18,2)")
+    prev = (F.col("price") - F.col("price_change")).try_cast("decimal(18,2)")
     return (
         last.where(F.col("price_change") < 0)
         .withColumn("previous_price", prev)

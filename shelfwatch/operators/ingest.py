@@ -197,7 +197,7 @@ def observations(landed: DataFrame, shops: DataFrame,
                  parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Accepted product observations with the stored key types."""
     return X.observed_products(landed, shops, parsed).withColumn(
-        "price", F.col("price").cast("decimal(18,2)")
+        "price", F.col("price").try_cast("decimal(18,2)")
     ).withColumn("bought", F.col("bought").cast("int"))
 
 

@@ -196,3 +196,16 @@ def test_review_on_another_products_snapshot(spark):
     checks = ingest.review_snapshot_checks(reviews, snaps).collect()
     assert checks[0].reason == "other_product" and not checks[0].accepted
     assert audit.orphan_reviews(reviews, snaps).count() == 0
+
+
+def test_absurd_numbers_do_not_fail_the_query(spark, shops):
+    body = SOAP.replace("15000000", "1e30").replace("Đã bán 42", "Đã bán " + "9" * 30)
+    landed = table(spark, "landed_pages", [page(7, "product", FIRST_SHOP, body, product_id="101")])
+    obs = ingest.observations(landed, shops).collect()
+    assert len(obs) == 1
+    assert (obs[0].price, obs[0].bought) == (0, 0)
+    from shelfwatch.functions import text
+
+    got = [r[0] for r in spark.createDataFrame([("9" * 30 + "k",)], "t string").select(
+        text.sold_abbreviated("t")).collect()]
+    assert got == [None]
