@@ -65,11 +65,18 @@ def resolve_url(ref: Column, base: Column) -> Column:
         .when(ref.startswith("#"), F.concat(origin, base_path, base_query, ref))
         .otherwise(F.concat(origin, base_dir, ref))
     )
-    # remove dot segments in the path part
-    cleaned = F.regexp_replace(merged, r"/\./", "/")
-    for _ in range(4):
-        cleaned = F.regexp_replace(cleaned, r"(://[^/?#]*)?/(?!\.\./)[^/?#]+/\.\./", "$1/")
-    return cleaned
+    # Remove '.' and '..' segments from the path only (origin, query and
+    # fragment are left alone); a '..' above the root is dropped.
+    hier = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
+    origin_m = F.regexp_extract(merged, hier, 1)
+    path = F.regexp_extract(merged, hier + r"([^?#]*)", 2)
+    tail = F.regexp_extract(merged, hier + r"[^?#]*(.*)$", 2)
+    for _ in range(2):
+        path = F.regexp_replace(path, r"/\.(/|$)", "/")
+    for _ in range(6):
+        path = F.regexp_replace(path, r"/(?!\.\.(?:/|$))[^/]+/\.\.(/|$)", "/")
+    path = F.regexp_replace(path, r"^(/\.\.(?=/|$))+", "")
+    return F.when(origin_m == "", merged).otherwise(F.concat(origin_m, path, tail))
 
 
 def product_urls(matches: DataFrame, shops: DataFrame) -> DataFrame:
