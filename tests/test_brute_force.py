@@ -110,3 +110,50 @@ def test_listing_page_cutoff_walks_pages_in_order(spark, folder):
             p += 1
     got = {tuple(r) for r in ingest.listing_page_cutoff(spark, d).collect()}
     assert got == expected and expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_review_page_cutoff_walks_pages_in_order(spark, folder):
+    import json
+    import os
+
+    from shelfwatch.operators import frontier
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    start = {p: n for p, n in duckdb_rows(d, """
+        SELECT s.product_id, coalesce(max(r.pages), 0)
+        FROM (SELECT DISTINCT product_id FROM product_snapshots WHERE source_name = 'sencha_skin') s
+        LEFT JOIN review_pages r ON r.product_id = s.product_id GROUP BY ALL""")}
+    rows = duckdb_rows(d, """
+        SELECT product_id, page, fetch_id, any_value(body) FROM landed_pages
+        WHERE source_name = 'sencha_skin' AND kind = 'review' AND status BETWEEN 200 AND 399
+          AND body IS NOT NULL AND body <> '' GROUP BY ALL""")
+    first: dict[tuple, tuple] = {}
+    for pid, page, fetch_id, body in rows:
+        if (pid, page) not in first or fetch_id < first[(pid, page)][0]:
+            first[(pid, page)] = (fetch_id, body)
+
+    def decoded(body):
+        try:
+            v = json.loads(body)
+        except ValueError:
+            return None
+        if not isinstance(v, dict) or not isinstance(v.get("list_ratings"), list) or not v["list_ratings"]:
+            return None
+        t = v.get("total")
+        return int(t) if isinstance(t, (int, float)) and not isinstance(t, bool) else 0
+
+    expected = set()
+    for pid in {p for p, _ in first}:
+        page = start.get(pid, 0) + 1
+        while page <= 100 and (pid, page) in first:
+            fetch_id, body = first[(pid, page)]
+            total = decoded(body)
+            if total is None:
+                break
+            expected.add((pid, page, fetch_id))
+            if page * 10 >= total:
+                break
+            page += 1
+    got = {tuple(r) for r in frontier.review_page_cutoff(spark, d).collect()}
+    assert got == expected and expected
