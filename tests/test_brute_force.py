@@ -157,3 +157,32 @@ def test_review_page_cutoff_walks_pages_in_order(spark, folder):
             page += 1
     got = {tuple(r) for r in frontier.review_page_cutoff(spark, d).collect()}
     assert got == expected and expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_snapshot_capture_replays_sequentially(spark, folder):
+    import os
+    from decimal import Decimal
+
+    from shelfwatch.operators import history, ingest
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    when = dict(duckdb_rows(d, "SELECT fetch_id, min(fetched_at) FROM landed_pages GROUP BY fetch_id"))
+    obs = [(r.fetch_id, r.product_id, Decimal(r.price), r.bought)
+           for r in extract.normalize_product_json(spark, d).collect()]
+    obs += [(r.fetch_id, r.product_id, Decimal(r.price), r.bought)
+            for r in extract.extract_product_html(spark, d).collect() if r.reason is None]
+    stored = duckdb_rows(d, history.PROMOTE_PRICE_BOUGHT_SQL)
+    seen = {(pid, price, bought) for _, pid, price, bought in stored}
+    ids = {r[0] for r in duckdb_rows(d, "SELECT id FROM product_snapshots")}
+    expected = set()
+    for fetch_id, pid, price, bought in sorted(obs, key=lambda o: (when[o[0]], o[0])):
+        if fetch_id in ids:
+            continue
+        if price is None or bought is None:
+            expected.add(fetch_id)
+        elif (pid, price, bought) not in seen:
+            seen.add((pid, price, bought))
+            expected.add(fetch_id)
+    got = {r.id for r in ingest.insert_product_snapshots(spark, d).collect()}
+    assert got == expected and expected
