@@ -186,3 +186,48 @@ def test_snapshot_capture_replays_sequentially(spark, folder):
             expected.add(fetch_id)
     got = {r.id for r in ingest.insert_product_snapshots(spark, d).collect()}
     assert got == expected and expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_new_listings_replay_sequentially(spark, folder):
+    import os
+
+    from shelfwatch.operators import ingest
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    when = dict(duckdb_rows(d, "SELECT fetch_id, min(fetched_at) FROM landed_pages GROUP BY fetch_id"))
+    kept = {r.fetch_id for r in ingest.listing_page_cutoff(spark, d).collect()}
+    cands = [(r.fetch_id, r.position, r.product_id)
+             for r in extract.extract_listings_a(spark, d).collect() if r.reason is None and r.fetch_id in kept]
+    cands += [(r.fetch_id, r.position, r.product_id)
+              for r in extract.extract_listings_b(spark, d).collect() if r.reason is None]
+    seen = {r[0] for r in duckdb_rows(d, "SELECT DISTINCT product_id FROM listings")}
+    expected = set()
+    for fetch_id, position, pid in sorted(cands, key=lambda c: (when[c[0]], c[0], c[1])):
+        if pid not in seen:
+            seen.add(pid)
+            expected.add((pid, fetch_id * 65536 + position))
+    got = {(r.product_id, r.listing_id) for r in ingest.insert_new_listings(spark, d).collect()}
+    assert got == expected and expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_new_review_pages_replay_sequentially(spark, folder):
+    import os
+
+    from shelfwatch.operators import ingest
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    when = dict(duckdb_rows(d, "SELECT fetch_id, min(fetched_at) FROM landed_pages GROUP BY fetch_id"))
+    snap = {r.product_id: r.snapshot_id for r in ingest.attach_latest_snapshot(spark, d).collect()}
+    pages = extract.decode_review_pages(spark, d).collect()
+    seen = {(p, n) for p, n in duckdb_rows(d, "SELECT DISTINCT product_id, pages FROM review_pages")}
+    expected = set()
+    for r in sorted(pages, key=lambda r: (when[r.fetch_id], r.fetch_id)):
+        if r.product_id not in snap or (r.product_id, r.page) in seen:
+            continue
+        seen.add((r.product_id, r.page))
+        expected.add((r.fetch_id, r.product_id, r.page, snap[r.product_id]))
+    got = {(r.id, r.product_id, r.pages, r.product_snapshot_id)
+           for r in ingest.insert_review_pages(spark, d).collect()}
+    assert got == expected
