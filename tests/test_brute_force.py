@@ -231,3 +231,73 @@ def test_new_review_pages_replay_sequentially(spark, folder):
     got = {(r.id, r.product_id, r.pages, r.product_snapshot_id)
            for r in ingest.insert_review_pages(spark, d).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_brand_pages(spark, folder):
+    import html
+    import os
+    from collections import defaultdict
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+
+    def first_usable(source):
+        rows = duckdb_rows(d, f"""
+            SELECT session_id, url, fetch_id, any_value(body) FROM landed_pages
+            WHERE source_name = '{source}' AND kind = 'brands' AND status BETWEEN 200 AND 399
+              AND body IS NOT NULL AND body <> '' GROUP BY ALL""")
+        best = {}
+        for s, u, f, b in rows:
+            if (s, u) not in best or f < best[(s, u)][0]:
+                best[(s, u)] = (f, b)
+        return best.values()
+
+    want_a = defaultdict(set)
+    for fetch_id, body in first_usable("mocha_beauty"):
+        for v in re.findall(r'<input[^>]*data-filter="([^"]*)"[^>]*>', body):
+            v = html.unescape(v)
+            if "vendor" in v:
+                b = v.split("=")[-1].strip().strip(")")
+                if b:
+                    want_a[b].add(fetch_id)
+    got_a = {r.brand: r.pages for r in extract.extract_brands_filters(spark, d).collect()}
+    assert got_a == {b: len(f) for b, f in want_a.items()}
+
+    want_b = defaultdict(set)
+    for fetch_id, body in first_usable("sencha_skin"):
+        for v in re.findall(r'<span class="brand-title">([^<]*)</span>', body):
+            b = html.unescape(v).strip()
+            if b:
+                want_b[b].add(fetch_id)
+    got_b = {r.brand: r.pages for r in extract.extract_brands_directory(spark, d).collect()}
+    assert got_b == {b: len(f) for b, f in want_b.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_review_pages_decode(spark, folder):
+    import json
+    import os
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = duckdb_rows(d, """
+        SELECT session_id, url, fetch_id, any_value(product_id), any_value(page), any_value(body) FROM landed_pages
+        WHERE kind = 'review' AND status BETWEEN 200 AND 399 AND body IS NOT NULL AND body <> ''
+        GROUP BY ALL""")
+    best = {}
+    for s, u, f, pid, page, body in rows:
+        if (s, u) not in best or f < best[(s, u)][0]:
+            best[(s, u)] = (f, pid, page, body)
+    want = set()
+    for f, pid, page, body in best.values():
+        try:
+            v = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(v, dict) or not isinstance(v.get("list_ratings"), list) or not v["list_ratings"]:
+            continue
+        t = v.get("total")
+        total = int(t) if isinstance(t, (int, float)) and not isinstance(t, bool) else 0
+        want.add((f, pid, page, total, len(v["list_ratings"])))
+    got = {(r.fetch_id, r.product_id, r.page, r.total, r.review_count)
+           for r in extract.decode_review_pages(spark, d).collect()}
+    assert got == want and want
