@@ -48,7 +48,10 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     """Small tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(data_root(), "odd")
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows tables beside the scale folders")
+    return folder
 
 
 @pytest.fixture()

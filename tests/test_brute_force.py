@@ -16,6 +16,15 @@ from shelfwatch.operators import extract
 from tests.compare import duckdb_rows
 
 
+def _folder(name: str) -> str:
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} tables")
+    return folder
+
+
 def _bodies(data_dir: str, source: str, kind: str) -> dict[int, str]:
     rows = duckdb_rows(data_dir, f"""
         SELECT fetch_id, any_value(body) FROM landed_pages
@@ -29,7 +38,7 @@ def _bodies(data_dir: str, source: str, kind: str) -> dict[int, str]:
 def test_first_shop_cards(spark, folder):
     import os
 
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    d = _folder(folder)
     bodies = _bodies(d, "mocha_beauty", "listing")
     cards = extract.extract_listings_a(spark, d).collect()
     by_page: dict[int, list] = {}
@@ -47,7 +56,7 @@ def test_first_shop_cards(spark, folder):
 def test_second_shop_cards(spark, folder):
     import os
 
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    d = _folder(folder)
     bodies = _bodies(d, "sencha_skin", "listing")
     cards = extract.extract_listings_b(spark, d).collect()
     counts: dict[int, int] = {}
@@ -62,7 +71,7 @@ def test_second_shop_cards(spark, folder):
 def test_second_shop_prices(spark, folder):
     import os
 
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    d = _folder(folder)
     bodies = _bodies(d, "sencha_skin", "product")
     rows = extract.extract_product_html(spark, d).collect()
     checked = 0
@@ -86,7 +95,7 @@ def test_listing_page_cutoff_walks_pages_in_order(spark, folder):
 
     from shelfwatch.operators import ingest
 
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    d = _folder(folder)
     pages = duckdb_rows(d, """
         WITH u AS (SELECT * FROM landed_pages
                    WHERE source_name = 'mocha_beauty' AND kind = 'listing' AND status BETWEEN 200 AND 399
@@ -119,7 +128,7 @@ def test_review_page_cutoff_walks_pages_in_order(spark, folder):
 
     from shelfwatch.operators import frontier
 
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    d = _folder(folder)
     start = {p: n for p, n in duckdb_rows(d, """
         SELECT s.product_id, coalesce(max(r.pages), 0)
         FROM (SELECT DISTINCT product_id FROM product_snapshots WHERE source_name = 'sencha_skin') s
@@ -166,7 +175,7 @@ def test_snapshot_capture_replays_sequentially(spark, folder):
 
     from shelfwatch.operators import history, ingest
 
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    d = _folder(folder)
     when = dict(duckdb_rows(d, "SELECT fetch_id, min(fetched_at) FROM landed_pages GROUP BY fetch_id"))
     obs = [(r.fetch_id, r.product_id, Decimal(r.price), r.bought)
            for r in extract.normalize_product_json(spark, d).collect()]
@@ -194,7 +203,7 @@ def test_new_listings_replay_sequentially(spark, folder):
 
     from shelfwatch.operators import ingest
 
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    d = _folder(folder)
     when = dict(duckdb_rows(d, "SELECT fetch_id, min(fetched_at) FROM landed_pages GROUP BY fetch_id"))
     kept = {r.fetch_id for r in ingest.listing_page_cutoff(spark, d).collect()}
     cands = [(r.fetch_id, r.position, r.product_id)
@@ -217,7 +226,7 @@ def test_new_review_pages_replay_sequentially(spark, folder):
 
     from shelfwatch.operators import ingest
 
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    d = _folder(folder)
     when = dict(duckdb_rows(d, "SELECT fetch_id, min(fetched_at) FROM landed_pages GROUP BY fetch_id"))
     snap = {r.product_id: r.snapshot_id for r in ingest.attach_latest_snapshot(spark, d).collect()}
     pages = extract.decode_review_pages(spark, d).collect()
@@ -239,7 +248,7 @@ def test_brand_pages(spark, folder):
     import os
     from collections import defaultdict
 
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    d = _folder(folder)
 
     def first_usable(source):
         rows = duckdb_rows(d, f"""
@@ -278,7 +287,7 @@ def test_review_pages_decode(spark, folder):
     import json
     import os
 
-    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    d = _folder(folder)
     rows = duckdb_rows(d, """
         SELECT session_id, url, fetch_id, any_value(product_id), any_value(page), any_value(body) FROM landed_pages
         WHERE kind = 'review' AND status BETWEEN 200 AND 399 AND body IS NOT NULL AND body <> ''
