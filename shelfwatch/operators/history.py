@@ -551,3 +551,50 @@ SELECT product_id, CAST(date_trunc('week', CAST(timezone('UTC', created_at) AS D
   count(*) AS snapshots, count(*) FILTER (WHERE price_change IS NOT NULL AND price_change <> 0) AS price_changes
 FROM h GROUP BY ALL
 """
+
+
+def variant_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant listed in a stored snapshot, with its price and stock change
+    since the same variant's previous appearance.
+
+    Variants are the elements of a snapshot payload's variant.variants list
+    that carry a numeric id; a variant is identified by (product_id, id).
+    Per variant, appearances are ordered by (created_at, snapshot id); the
+    changes are NULL for the first appearance and when either side is NULL.
+    Product-level prices hide such moves when only one variant changes.
+    """
+    snaps = Tables(spark, data_dir).product_snapshots.withColumn("v", jsonv.parse("data"))
+    arr = jsonv.get(F.col("v"), "$.variant.variants", "array<variant>")
+    x = F.col("x")
+    rows = snaps.select("id", "product_id", "created_at", F.explode(arr).alias("x")).select(
+        F.col("id").alias("snapshot_id"), "product_id", "created_at",
+        jsonv.number(x, "$.id", "bigint").alias("variant_id"),
+        jsonv.number(x, "$.price", "bigint").alias("price"),
+        jsonv.number(x, "$.qty", "bigint").alias("qty"),
+    ).where(F.col("variant_id").isNotNull())
+    keyed = rows.withColumn("variant_key", F.struct("product_id", "variant_id"))
+    d = with_previous(keyed, "variant_key", "created_at", "snapshot_id", ["price", "qty"])
+    return d.select(
+        "snapshot_id", "product_id", "variant_id", "created_at", "price", "qty",
+        F.try_subtract(F.col("price"), F.col("previous.price")).alias("price_change"),
+        F.try_subtract(F.col("qty"), F.col("previous.qty")).alias("qty_change"),
+    )
+
+
+VARIANT_PRICE_HISTORY_SQL = """
+WITH s AS (
+  SELECT id, product_id, created_at, unnest(CAST(json_extract(data, '$.variant.variants[*]') AS JSON[])) AS x
+  FROM product_snapshots
+  WHERE json_valid(data) AND json_type(data, '$.variant.variants') = 'ARRAY'),
+v AS (
+  SELECT id AS snapshot_id, product_id, created_at,
+    CAST(json_extract_string(x, '$.id') AS BIGINT) AS variant_id,
+    CASE WHEN json_type(x, '$.price') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN TRY_CAST(TRY_CAST(json_extract_string(x, '$.price') AS DOUBLE) AS BIGINT) END AS price,
+    CASE WHEN json_type(x, '$.qty') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN TRY_CAST(TRY_CAST(json_extract_string(x, '$.qty') AS DOUBLE) AS BIGINT) END AS qty
+  FROM s WHERE json_type(x, '$.id') IN ('UBIGINT', 'BIGINT'))
+SELECT snapshot_id, product_id, variant_id, created_at, price, qty,
+  price - lag(price) OVER w AS price_change, qty - lag(qty) OVER w AS qty_change
+FROM v WINDOW w AS (PARTITION BY product_id, variant_id ORDER BY created_at, snapshot_id)
+"""

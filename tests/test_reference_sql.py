@@ -16,6 +16,9 @@ CASES = {
     "sales_velocity": (history.sales_velocity, history.SALES_VELOCITY_SQL),
     "stale_products": (history.stale_products, history.STALE_PRODUCTS_SQL),
     "brand_daily_summary": (history.brand_daily_summary, history.BRAND_DAILY_SUMMARY_SQL),
+    "variant_price_history": (history.variant_price_history, history.VARIANT_PRICE_HISTORY_SQL),
+    "price_change_frequency": (history.price_change_frequency, history.PRICE_CHANGE_FREQUENCY_SQL),
+    "review_author_repeats": (reviews.review_author_repeats, reviews.REVIEW_AUTHOR_REPEATS_SQL),
     "scan_landed_pages": (landed.scan_landed_pages, landed.SCAN_LANDED_PAGES_SQL),
     "fetch_health": (landed.fetch_health, landed.FETCH_HEALTH_SQL),
     "retry_chains": (landed.retry_chains, landed.RETRY_CHAINS_SQL),
@@ -48,11 +51,6 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same(fn(spark, odd), odd, sql)
 
 
-def test_added_queries_match_reference_sql(spark, sf001):
-    assert_same(history.price_change_frequency(spark, sf001), sf001, history.PRICE_CHANGE_FREQUENCY_SQL)
-    assert_same(reviews.review_author_repeats(spark, sf001), sf001, reviews.REVIEW_AUTHOR_REPEATS_SQL)
-
-
 def test_fetch_latency_quantiles_are_within_bounds(spark, sf001):
     """The approximate quantiles are delays that occur, ranked within 1% of the
     exact rank, checked against the exact delays of each group."""
