@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import jsonv
+from shelfwatch.functions import jsonv, timecols
 from shelfwatch.operators.audit import home_content_key
 from shelfwatch.operators.ordering import with_previous
 from shelfwatch.sources.tables import SECOND_SHOP, Tables
@@ -154,3 +154,60 @@ v AS (SELECT product_id, json_extract_string(x, '$.id') AS review_id,
 SELECT product_id, customer_name, count(DISTINCT review_id) AS reviews
 FROM v GROUP BY ALL HAVING count(DISTINCT review_id) > 1
 """
+
+
+def review_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and ISO week of the review's own date: distinct reviews and
+    their mean star rating, to track sentiment over time.
+
+    Reviews are identified by (product_id, review id); a review stored on
+    several pages counts once, read from its latest stored copy. Reviews
+    without a numeric id, an integer rating from 1 to 5 or a
+    'YYYY-MM-DD...' date are left out.
+    """
+    rp = Tables(spark, data_dir).review_pages.withColumn("v", jsonv.parse("data"))
+    ratings = jsonv.get(F.col("v"), "$.list_ratings", "array<variant>")
+    r = F.col("r")
+    made = jsonv.text(r, "$.created_at")
+    day = F.try_to_timestamp(F.substring(made, 1, 10), F.lit("yyyy-MM-dd")).cast("date")
+    d = rp.where(jsonv.is_object(F.col("v"))).select(
+        "product_id", "created_at", "id", F.explode(ratings).alias("r")
+    ).select(
+        "product_id", "created_at", "id",
+        jsonv.number(r, "$.id", "decimal(38,0)").alias("review_id"),
+        jsonv.number(r, "$.rating", "decimal(38,6)").alias("rating"),
+        F.when(made.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"), day).alias("day"),
+    ).where(
+        F.col("review_id").isNotNull() & F.col("day").isNotNull()
+        & (F.col("rating") == F.floor("rating")) & F.col("rating").between(1, 5)
+    )
+    latest = d.groupBy("product_id", "review_id").agg(
+        F.max_by(F.struct("rating", "day"), F.struct("created_at", "id")).alias("x")
+    )
+    return latest.select(
+        "product_id", timecols.iso_week_monday(F.col("x.day")).alias("week"),
+        F.col("x.rating").cast("double").alias("rating"),
+    ).groupBy("product_id", "week").agg(
+        F.count("*").alias("reviews"), F.avg("rating").alias("mean_rating")
+    )
+
+
+REVIEW_RATING_TREND_SQL = """
+WITH r AS (
+  SELECT product_id, created_at AS row_at, id AS row_id,
+    unnest(CAST(json_extract(data, '$.list_ratings[*]') AS JSON[])) AS x
+  FROM review_pages WHERE json_valid(data) AND json_type(data) = 'OBJECT'
+    AND json_type(data, '$.list_ratings') = 'ARRAY'),
+v AS (
+  SELECT product_id, row_at, row_id, json_extract_string(x, '$.id') AS review_id,
+    CAST(json_extract_string(x, '$.rating') AS DOUBLE) AS rating,
+    TRY_CAST(substr(json_extract_string(x, '$.created_at'), 1, 10) AS DATE) AS day
+  FROM r
+  WHERE json_type(x, '$.id') IN ('UBIGINT', 'BIGINT') AND json_type(x, '$.rating') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+    AND json_type(x, '$.created_at') = 'VARCHAR'
+    AND regexp_matches(json_extract_string(x, '$.created_at'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+k AS (SELECT * FROM v WHERE day IS NOT NULL AND rating = floor(rating) AND rating BETWEEN 1 AND 5),
+l AS (SELECT *, row_number() OVER (PARTITION BY product_id, review_id ORDER BY row_at DESC, row_id DESC) AS rn FROM k)
+SELECT product_id, CAST(date_trunc('week', day) AS DATE) AS week, count(*) AS reviews, avg(rating) AS mean_rating
+FROM l WHERE rn = 1 GROUP BY ALL
+"""

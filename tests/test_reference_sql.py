@@ -19,6 +19,7 @@ CASES = {
     "variant_price_history": (history.variant_price_history, history.VARIANT_PRICE_HISTORY_SQL),
     "price_change_frequency": (history.price_change_frequency, history.PRICE_CHANGE_FREQUENCY_SQL),
     "review_author_repeats": (reviews.review_author_repeats, reviews.REVIEW_AUTHOR_REPEATS_SQL),
+    "review_rating_trend": (reviews.review_rating_trend, reviews.REVIEW_RATING_TREND_SQL),
     "scan_landed_pages": (landed.scan_landed_pages, landed.SCAN_LANDED_PAGES_SQL),
     "fetch_health": (landed.fetch_health, landed.FETCH_HEALTH_SQL),
     "retry_chains": (landed.retry_chains, landed.RETRY_CHAINS_SQL),
