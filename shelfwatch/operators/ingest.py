@@ -387,3 +387,33 @@ SELECT id, product_id, product_snapshot_id, reason IS NULL AS accepted, reason F
          WHEN s.product_id <> r.product_id THEN 'other_product' END AS reason
   FROM review_pages r LEFT JOIN product_snapshots s ON s.id = r.product_snapshot_id)
 """
+
+
+def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on a brand's collection pages in one run and absent from the
+    same brand's next run in that shop: candidates for delisting.
+
+    Cards are the accepted listing candidates (first-shop cards on the kept
+    pages). A brand's runs are ordered by their first fetch; the window over
+    them is bounded by the number of runs per brand, not by cards.
+    """
+    t = Tables(spark, data_dir)
+    return churn_between_runs(listing_candidates(t.landed_pages))
+
+
+def churn_between_runs(candidates: DataFrame) -> DataFrame:
+    """(source, brand, run, next run, product) for products a run saw and the
+    brand's next run in that shop did not."""
+    seen = candidates.select("source_name", "brand", "session_id", "product_id", "fetched_at")
+    runs = seen.groupBy("source_name", "brand", "session_id").agg(F.min("fetched_at").alias("started"))
+    w = Window.partitionBy("source_name", "brand").orderBy("started", "session_id")
+    nxt = runs.select("source_name", "brand", "session_id",
+                      F.lead("session_id").over(w).alias("next_session_id")).where(
+        F.col("next_session_id").isNotNull())
+    items = seen.select("source_name", "brand", "session_id", "product_id").distinct()
+    later = items.select("source_name", "brand", F.col("session_id").alias("next_session_id"), "product_id")
+    return (
+        items.join(nxt, ["source_name", "brand", "session_id"])
+        .join(later, ["source_name", "brand", "next_session_id", "product_id"], "left_anti")
+        .select("source_name", "brand", "session_id", "next_session_id", "product_id")
+    )

@@ -310,3 +310,35 @@ def test_review_pages_decode(spark, folder):
     got = {(r.fetch_id, r.product_id, r.page, r.total, r.review_count)
            for r in extract.decode_review_pages(spark, d).collect()}
     assert got == want and want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_listing_churn_against_run_sets(spark, folder):
+    from shelfwatch.operators import ingest
+
+    d = _folder(folder)
+    when = dict(duckdb_rows(d, "SELECT fetch_id, min(fetched_at) FROM landed_pages GROUP BY fetch_id"))
+    kept = {r.fetch_id for r in ingest.listing_page_cutoff(spark, d).collect()}
+    seen = {}
+    first = {}
+    meta = {f: (s, src, b) for f, s, src, b in duckdb_rows(
+        d, "SELECT DISTINCT fetch_id, session_id, source_name, brand FROM landed_pages")}
+    rows = [(r.fetch_id, r.product_id) for r in extract.extract_listings_a(spark, d).collect()
+            if r.reason is None and r.fetch_id in kept]
+    rows += [(r.fetch_id, r.product_id) for r in extract.extract_listings_b(spark, d).collect() if r.reason is None]
+    for fetch_id, pid in rows:
+        session, source, brand = meta[fetch_id]
+        seen.setdefault((source, brand, session), set()).add(pid)
+        key = (source, brand, session)
+        first[key] = min(first.get(key, when[fetch_id]), when[fetch_id])
+    expected = set()
+    by_brand = {}
+    for (source, brand, session) in seen:
+        by_brand.setdefault((source, brand), []).append((first[(source, brand, session)], session))
+    for (source, brand), runs in by_brand.items():
+        runs.sort()
+        for (_, a), (_, b) in zip(runs, runs[1:]):
+            for pid in seen[(source, brand, a)] - seen[(source, brand, b)]:
+                expected.add((source, brand, a, b, pid))
+    got = {tuple(r) for r in ingest.listing_churn(spark, d).collect()}
+    assert got == expected

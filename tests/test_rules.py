@@ -209,3 +209,13 @@ def test_absurd_numbers_do_not_fail_the_query(spark, shops):
     got = [r[0] for r in spark.createDataFrame([("9" * 30 + "k",)], "t string").select(
         text.sold_abbreviated("t")).collect()]
     assert got == [None]
+
+
+def test_listing_churn_between_consecutive_runs(spark):
+    cands = spark.createDataFrame(
+        [(FIRST_SHOP, "Acme", "r1", "p1", at(1)), (FIRST_SHOP, "Acme", "r1", "p2", at(2)),
+         (FIRST_SHOP, "Acme", "r2", "p2", at(100)), (FIRST_SHOP, "Acme", "r2", "p3", at(101)),
+         (FIRST_SHOP, "Acme", "r3", "p3", at(200)), (SECOND_SHOP, "Acme", "r9", "p1", at(5))],
+        "source_name string, brand string, session_id string, product_id string, fetched_at timestamp")
+    got = sorted(tuple(r) for r in ingest.churn_between_runs(cands).collect())
+    assert got == [(FIRST_SHOP, "Acme", "r1", "r2", "p1"), (FIRST_SHOP, "Acme", "r2", "r3", "p2")]
