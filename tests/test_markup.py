@@ -107,3 +107,23 @@ def test_first_valid_script_wins():
 def test_truncated_script_keeps_arrived_text():
     html = '<script>window.F1GENZ_vars = {product: {data: {"id": 9}}};'
     assert pick_embedded_product(parse_html(html))["payload"] == '{"id": 9}'
+
+
+def test_untidy_pages_parse_without_errors():
+    """Every page of the shared untidy-HTML table parses, and selections work."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "pages.parquet")
+    html_col = pq.read_table(path, columns=["html"]).column("html").to_pylist()
+    assert html_col
+    found = 0
+    for text in html_col:
+        root = parse_html(text)
+        links = root.select("nav a")
+        heads = root.select("article h1")
+        found += len(links) + len(heads)
+        for el in links + heads:
+            assert isinstance(el.text(), str)
+    assert found > 0
