@@ -54,3 +54,23 @@ def test_runs_in_two_batches_store_the_same_listings(spark, sf001, scratch):
     jobs.run_listing_refresh(spark, sf001, RunStore(spark, sf001, whole_root), "w")
     whole = RunStore(spark, sf001, whole_root).table("listings")
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_product_refresh_adds_no_duplicates(spark, sf001, scratch):
+    from shelfwatch.operators.history import accepted_prices
+
+    store = RunStore(spark, sf001, os.path.join(scratch, "store"))
+    out = jobs.run_product_refresh(spark, sf001, store, "r1")
+    new_ids = out["product_snapshots"].select("id")
+    snaps = accepted_prices(store.table("product_snapshots")).where(
+        F.col("price").isNotNull() & F.col("bought").isNotNull())
+    groups = snaps.groupBy("product_id", "price", "bought").agg(
+        F.count("*").alias("n"), F.collect_list("id").alias("ids"))
+    touched = groups.select("n", F.explode("ids").alias("id")).join(new_ids, "id", "left_semi")
+    assert touched.where(F.col("n") > 1).count() == 0
+    assert new_ids.count() > 0
+    pages = store.table("review_pages")
+    new_pages = out["review_pages"].select("id")
+    pg = pages.groupBy("product_id", "pages").agg(F.count("*").alias("n"), F.collect_list("id").alias("ids"))
+    touched = pg.select("n", F.explode("ids").alias("id")).join(new_pages, "id", "left_semi")
+    assert touched.where(F.col("n") > 1).count() == 0
