@@ -251,6 +251,12 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraint_breaks(_stored(t), t.session_events)
 
 
+def repeated(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key groups holding more than one row (NULLs group together); counts only,
+    so the audit never gathers the groups' id lists."""
+    return df.groupBy(*keys).count().where(F.col("count") > 1)
+
+
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report of every integrity check over the stored tables, zeros included."""
     t = Tables(spark, data_dir)
@@ -265,10 +271,12 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), "findings")
 
     found = (
-        counted(duplicate_home_payloads(spark, data_dir), "duplicate_groups", "home_payloads")
-        .unionByName(counted(duplicate_product_snapshots(spark, data_dir), "duplicate_groups",
-                             "product_snapshots"))
-        .unionByName(counted(duplicate_review_pages(spark, data_dir), "duplicate_groups", "review_pages"))
+        counted(repeated(home_content_key(t.home_payloads).where(F.col("content").isNotNull()), ["content"]),
+                "duplicate_groups", "home_payloads")
+        .unionByName(counted(repeated(accepted_prices(t.product_snapshots), ["product_id", "price", "bought"]),
+                             "duplicate_groups", "product_snapshots"))
+        .unionByName(counted(repeated(t.review_pages, ["product_id", "pages"]), "duplicate_groups",
+                             "review_pages"))
         .unionByName(counted(orphan_reviews(t.review_pages, t.product_snapshots), "orphan_reviews",
                              "review_pages"))
         .unionByName(counted(
