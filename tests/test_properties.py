@@ -74,3 +74,20 @@ def test_product_refresh_adds_no_duplicates(spark, sf001, scratch):
     pg = pages.groupBy("product_id", "pages").agg(F.count("*").alias("n"), F.collect_list("id").alias("ids"))
     touched = pg.select("n", F.explode("ids").alias("id")).join(new_pages, "id", "left_semi")
     assert touched.where(F.col("n") > 1).count() == 0
+
+
+def test_days_and_weeks_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from shelfwatch.operators import catalog, reviews
+    from shelfwatch.sources import landed
+
+    queries = [history.daily_price_series, history.brand_daily_summary, catalog.catalog_growth_weekly,
+               landed.distinct_products_approx, reviews.review_rating_trend]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for tz in ("UTC", "Asia/Ho_Chi_Minh"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.append([sorted(map(tuple, q(spark, sf001).collect()), key=repr) for q in queries])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert seen[0] == seen[1]
