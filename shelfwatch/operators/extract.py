@@ -28,17 +28,23 @@ SECOND_SHOP_BRAND_URL_PREFIX = "/collections/all?vendors="
 _DIGITS = "^[0-9]+$"
 
 
+SPREAD_LIMIT_BYTES = 1 << 30  # inputs up to 1 GiB may be spread; larger ones keep their splits
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a CPU-heavy per-row pass at least one task per core.
 
-    Large inputs already arrive in many scan splits and are left as they are;
-    only an input with fewer partitions than the session's parallelism (a few
-    small files) is spread round-robin before parsing.
+    Large inputs already arrive in many scan splits and are left as they are.
+    Only a small input (estimated from the plan's statistics, no job run)
+    with fewer partitions than the session's parallelism, such as a few small
+    files, is spread round-robin before parsing; its shuffle is cheap.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    est = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = est if isinstance(est, int) else int(est.toString())
+    return df.repartition(cores) if size <= SPREAD_LIMIT_BYTES else df
 
 
 def parsed_pages(landed: DataFrame, source: str | None, kind: str, picker: str, keep: list[str]) -> DataFrame:
