@@ -129,13 +129,28 @@ def embedded_product_json(script: str) -> str | None:
     return None
 
 
+def keys_once(payload: str) -> str | None:
+    """A JSON object's text with each key once, its last value winning; None if no key is repeated."""
+    repeated = False
+
+    def once(pairs: list) -> dict:
+        nonlocal repeated
+        value = dict(pairs)
+        repeated = repeated or len(value) < len(pairs)
+        return value
+
+    value = json.loads(payload, object_pairs_hook=once)
+    return json.dumps(value, ensure_ascii=False) if repeated else None
+
+
 def pick_embedded_product(root: Node) -> dict:
     payload = None
     for script in root.select("script"):
         payload = embedded_product_json(script.raw_text())
         if payload is not None:
             break
-    return {"payload": payload, "sold_text": _text_or_none(root.select_one(".bottomloopend21"))}
+    once = None if payload is None else keys_once(payload)
+    return {"payload": payload, "payload_once": once, "sold_text": _text_or_none(root.select_one(".bottomloopend21"))}
 
 
 _OPTION_ATTRS = ("value", "data-title", "data-sku", "data-price", "data-max", "data-max-order")
@@ -188,7 +203,7 @@ PICKERS = {
     "cards_b": (pick_cards_b, [T.StructField("cards", T.ArrayType(CARD_B))]),
     "embedded_product": (
         pick_embedded_product,
-        [T.StructField("payload", _S), T.StructField("sold_text", _S)],
+        [T.StructField("payload", _S), T.StructField("payload_once", _S), T.StructField("sold_text", _S)],
     ),
     "product_markup": (
         pick_product_markup,

@@ -67,7 +67,7 @@ def sold_first_run(col: "Column | str") -> Column:
 def sold_strict(col: "Column | str") -> Column:
     """The stripped text when it is all ASCII digits, else 0 ('1.200', '-3' give 0)."""
     s = strip_ws(_c(col))
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
 
 def sold_abbreviated(col: "Column | str") -> Column:
@@ -107,7 +107,8 @@ def discount_signed(price: "Column | str", market: "Column | str") -> Column:
 def discount_rounded(original: "Column | str", sale: "Column | str") -> Column:
     """(original - sale) / original * 100 rounded half-up to 2 places in decimals.
 
-    0 unless both are above 0; a sale above the original gives a negative value.
+    0 unless both are above 0; a sale above the original gives a negative value,
+    NULL where that has more than ten digits.
     """
     o = _c(original).cast("decimal(20,0)")
     s = _c(sale).cast("decimal(20,0)")
@@ -115,7 +116,7 @@ def discount_rounded(original: "Column | str", sale: "Column | str") -> Column:
     return (
         F.when((o > 0) & (s > 0), pct)
         .otherwise(F.lit(0))
-        .cast("decimal(12,2)")
+        .try_cast("decimal(12,2)")
     )
 
 
@@ -132,10 +133,15 @@ def price_label(price: "Column | str", suffix: "Column | str") -> Column:
 def numeric_id(product_id: "Column | str") -> Column:
     """Part of product_id after its last '-', as a number when all ASCII digits."""
     tail = F.substring_index(_c(product_id), "-", -1)
-    return F.when(tail.rlike("^[0-9]+$"), tail.try_cast("bigint"))
+    return F.when(tail.rlike(r"^[0-9]+\z"), tail.try_cast("bigint"))
 
 
 def product_handle(url: "Column | str") -> Column:
     """The URL with one leading '/products/' removed (the whole prefix, not a set)."""
     u = _c(url)
-    return F.when(u.startswith("/products/"), u.substr(11, 1 << 30)).otherwise(u)
+    return F.regexp_replace(u, "^/products/", "")
+
+
+def url_path(url: "Column | str") -> Column:
+    """The path of a URL as written, without query and fragment; any text is accepted."""
+    return F.regexp_extract(_c(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)", 1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import jsonv
 from shelfwatch.operators.history import accepted_prices
 from shelfwatch.operators.ingest import review_snapshot_checks
+from shelfwatch.sources.store import VersionedTables, materialize, new_run_folder
 from shelfwatch.sources.tables import Tables
 
 ID_COLUMNS = {
@@ -124,9 +125,12 @@ def cleanup_removals(home: DataFrame, snapshots: DataFrame, review_pages: DataFr
 
 
 def cleanup_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows removed by the duplicate cleanup, with cause 'duplicate' or 'cascade'."""
-    t = Tables(spark, data_dir)
-    return cleanup_removals(t.home_payloads, t.product_snapshots, t.review_pages)
+    """Rewrite the home, snapshot and review tables without duplicates, as a
+    new version in a fresh folder; the removed rows, with cause 'duplicate' or 'cascade'."""
+    t = VersionedTables(spark, data_dir, new_run_folder(spark, "cleanup_duplicates"))
+    removed = materialize(cleanup_removals(t.home_payloads, t.product_snapshots, t.review_pages))
+    t.remove(removed, {name: ID_COLUMNS[name] for name in ("home_payloads", "product_snapshots", "review_pages")})
+    return removed
 
 
 def _table_names(spark: SparkSession, names: list[str]) -> DataFrame:
@@ -135,8 +139,9 @@ def _table_names(spark: SparkSession, names: list[str]) -> DataFrame:
 
 def cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the cleanup removes per table, cascaded review pages not counted."""
+    t = Tables(spark, data_dir)
     counts = (
-        cleanup_duplicates(spark, data_dir)
+        cleanup_removals(t.home_payloads, t.product_snapshots, t.review_pages)
         .where(F.col("cause") == "duplicate")
         .groupBy("table_name")
         .agg(F.count("*").alias("n"))
@@ -191,10 +196,13 @@ def cascade_removals(requests: DataFrame, listings: DataFrame, snapshots: DataFr
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows removed by the deletion requests, with their cause."""
-    t = Tables(spark, data_dir)
-    return cascade_removals(t.deletion_requests, t.listings, t.product_snapshots,
-                            t.review_pages, t.home_payloads)
+    """Carry out the deletion requests: rewrite the four stored tables, as a new
+    version in a fresh folder; the removed rows, with their cause."""
+    t = VersionedTables(spark, data_dir, new_run_folder(spark, "cascade_delete"))
+    removed = materialize(cascade_removals(t.deletion_requests, t.listings, t.product_snapshots,
+                                           t.review_pages, t.home_payloads))
+    t.remove(removed, ID_COLUMNS)
+    return removed
 
 
 # ------------------------------------------------------------ constraints

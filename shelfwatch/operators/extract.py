@@ -25,26 +25,7 @@ SECOND_SHOP_OPTION_NAMES = ["Tiêu đề"]
 # Second-shop brand links point at the all-products collection filtered by vendor.
 SECOND_SHOP_BRAND_URL_PREFIX = "/collections/all?vendors="
 
-_DIGITS = "^[0-9]+$"
-
-
-SPREAD_LIMIT_BYTES = 1 << 30  # inputs up to 1 GiB may be spread; larger ones keep their splits
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy per-row pass at least one task per core.
-
-    Large inputs already arrive in many scan splits and are left as they are.
-    Only a small input (estimated from the plan's statistics, no job run)
-    with fewer partitions than the session's parallelism, such as a few small
-    files, is spread round-robin before parsing; its shuffle is cheap.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    est = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = est if isinstance(est, int) else int(est.toString())
-    return df.repartition(cores) if size <= SPREAD_LIMIT_BYTES else df
+_DIGITS = r"^[0-9]+\z"
 
 
 def parsed_pages(landed: DataFrame, source: str | None, kind: str, picker: str, keep: list[str]) -> DataFrame:
@@ -58,7 +39,7 @@ def parsed_pages(landed: DataFrame, source: str | None, kind: str, picker: str,
     if source is not None:
         d = d.where(F.col("source_name") == source)
     cols = list(dict.fromkeys(["fetch_id", "session_id", "url", *keep]))
-    d = spread(d.where(usable()).select(*cols, "body"))
+    d = d.where(usable()).select(*cols, "body")
     parsed = select_pages(d, picker)
     fields = [c for c in parsed.columns if c not in ("session_id", "url")]
     best = F.min_by(F.struct(*fields), F.col("fetch_id"))
@@ -246,7 +227,8 @@ def normalized_products_a(embedded: DataFrame, shops: DataFrame) -> DataFrame:
     d = (
         embedded.where(F.col("payload").isNotNull())
         .join(shops.select("source_name", "price_divisor", "label_suffix"), "source_name", "left")
-        .withColumn("v", jsonv.parse("payload"))
+        # An object that repeats a key is read from its text with each key once.
+        .withColumn("v", F.coalesce(jsonv.parse("payload"), jsonv.parse("payload_once")))
     )
     v, div, sfx = F.col("v"), F.col("price_divisor"), F.col("label_suffix")
 
@@ -371,7 +353,7 @@ def markup_products(landed: DataFrame, shops: DataFrame, raw: DataFrame | None =
     def keep(col):
         return F.when(ok, col)
 
-    path = F.coalesce(F.parse_url(c("url"), F.lit("PATH")), F.lit(""))
+    path = F.coalesce(text.url_path("url"), F.lit(""))
     sfx = c("label_suffix")
     return d.select(
         *_PRODUCT_KEYS,
@@ -468,7 +450,7 @@ def decoded_review_pages(landed: DataFrame, with_payload: bool = True) -> DataFr
     the first usable attempt per (session, URL) carries only the decoded
     facts, plus the untouched payload when ``with_payload``.
     """
-    d = spread(landed.where((F.col("kind") == "review") & usable())).withColumn("v", jsonv.parse("body"))
+    d = landed.where((F.col("kind") == "review") & usable()).withColumn("v", jsonv.parse("body"))
     v = F.col("v")
     ratings = jsonv.get(v, "$.list_ratings", "array<variant>")
     is_array = jsonv.is_array(v, "$.list_ratings")

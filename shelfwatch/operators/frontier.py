@@ -15,6 +15,7 @@ from shelfwatch.operators import extract as X
 from shelfwatch.operators.catalog import brand_targets, matched_listings
 from shelfwatch.operators.ingest import attach_snapshots, parsed_markup_ids, snapshots_after_insert
 from shelfwatch.operators.reviews import latest_pages
+from shelfwatch.sources.store import materialize
 from shelfwatch.sources.tables import SECOND_SHOP, Tables
 
 MAX_REVIEW_PAGES = 100
@@ -47,9 +48,9 @@ def listing_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_url(ref: Column, base: Column) -> Column:
     """Resolve a reference against a base URL by the relative-reference rules.
 
-    Absolute URLs stay; '//host/path' takes the base scheme; '/path' replaces
+    Absolute URLs stay as they are; '//host/path' takes the base scheme; '/path' replaces
     the base path; '?q' and '#f' keep the base path; a bare path is joined under
-    the base path's directory. '.' and '..' segments are removed.
+    the base path's directory. '.' and '..' segments of joined paths are removed.
     """
     scheme = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*):", 1)
     origin = F.regexp_extract(base, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
@@ -57,26 +58,34 @@ def resolve_url(ref: Column, base: Column) -> Column:
     base_query = F.regexp_extract(base, r"^[^?#]*(\?[^#]*)?", 1)
     base_dir = F.when(base_path == "", F.lit("/")).otherwise(
         F.regexp_extract(base_path, r"^(.*/)", 1))
-    merged = (
-        F.when(ref.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), ref)
-        .when(ref.startswith("//"), F.concat(scheme, F.lit(":"), ref))
-        .when(ref.startswith("/"), F.concat(origin, ref))
+    relative = (
+        F.when(ref.startswith("/"), F.concat(origin, ref))
         .when(ref.startswith("?"), F.concat(origin, base_path, ref))
         .when(ref.startswith("#"), F.concat(origin, base_path, base_query, ref))
         .otherwise(F.concat(origin, base_dir, ref))
     )
-    # Remove '.' and '..' segments from the path only (origin, query and
-    # fragment are left alone); a '..' above the root is dropped.
-    hier = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)"
-    origin_m = F.regexp_extract(merged, hier, 1)
-    path = F.regexp_extract(merged, hier + r"([^?#]*)", 2)
-    tail = F.regexp_extract(merged, hier + r"[^?#]*(.*)$", 2)
-    for _ in range(2):
-        path = F.regexp_replace(path, r"/\.(/|$)", "/")
-    for _ in range(6):
-        path = F.regexp_replace(path, r"/(?!\.\.(?:/|$))[^/]+/\.\.(/|$)", "/")
-    path = F.regexp_replace(path, r"^(/\.\.(?=/|$))+", "")
-    return F.when(origin_m == "", merged).otherwise(F.concat(origin_m, path, tail))
+    return (
+        F.when(ref.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), ref)
+        .when(ref.startswith("//"), F.concat(scheme, F.lit(":"), ref))
+        .otherwise(without_dot_segments(relative))
+    )
+
+
+def without_dot_segments(url: Column) -> Column:
+    """A URL with the '.' and '..' segments of its path worked out, however
+    many; a '..' above the root is dropped. Other parts are left alone."""
+    parts = r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)([^?#]*)(.*)$"
+    segments = F.split(F.regexp_extract(url, parts, 2), "/", -1)
+    last = F.element_at(segments, -1)
+    kept = F.aggregate(
+        F.slice(segments, 2, F.size(segments)), F.array().cast("array<string>"),
+        lambda done, segment: F.when(segment == ".", done)
+        .when(segment == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(segment))))
+    path = F.concat(F.lit("/"), F.array_join(kept, "/"),
+                    F.when(last.isin(".", "..") & (F.size(kept) > 0), F.lit("/")).otherwise(F.lit("")))
+    return F.when(last.isNull() | ~F.exists(segments, lambda s: s.isin(".", "..")), url).otherwise(
+        F.concat(F.regexp_extract(url, parts, 1), path, F.regexp_extract(url, parts, 3)))
 
 
 def product_urls(matches: DataFrame, shops: DataFrame) -> DataFrame:
@@ -198,10 +207,12 @@ def fetch_plan(listing: DataFrame, product: DataFrame, review: DataFrame) -> Dat
 
 
 def next_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every URL the fetcher should get next: collection, product and review pages."""
+    """Every URL the fetcher should get next: collection, product and review
+    pages. The plan is written as a table, which the fetcher reads, in a fresh
+    folder ``next_fetch_plan/<id>`` of the work folder."""
     t = Tables(spark, data_dir)
     targets = brand_targets(t.brand_target_lines)
     listing = listing_urls(targets, t.shop_sources)
     product = product_urls(matched_listings(t.listings, targets), t.shop_sources)
     review = review_urls(*_review_inputs(t))
-    return fetch_plan(listing, product, review)
+    return materialize(fetch_plan(listing, product, review), "next_fetch_plan")

@@ -280,7 +280,7 @@ def sales_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("l.bought").alias("last_bought"),
         days.alias("days"),
         F.when((F.col("n") > 1) & (days != 0),
-               (F.col("l.bought") - F.col("f.bought")).cast("double") / days).alias("per_day"),
+               (F.col("l.bought").cast("double") - F.col("f.bought")) / days).alias("per_day"),
     )
 
 

@@ -16,6 +16,7 @@ from shelfwatch.functions import jsonv
 from shelfwatch.operators import extract as X
 from shelfwatch.operators.history import accepted_prices, latest_snapshots
 from shelfwatch.sources.landed import usable
+from shelfwatch.sources.store import appended
 from shelfwatch.sources.tables import FIRST_SHOP, SECOND_SHOP, Tables
 
 MAX_LISTING_PAGES = 100
@@ -185,8 +186,10 @@ def batch_report(batches: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def batch_insert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listing batch: elements, inserted and rejected counts."""
+    """Append the batches' new listings to the stored ones; per listing batch
+    its elements, inserted and rejected counts."""
     t = Tables(spark, data_dir)
+    appended(spark, data_dir, "listings", batch_listing_rows(batch_inserts(batch_elements(t.listing_batches), t.listings)))
     return batch_report(t.listing_batches, t.listings)
 
 
@@ -274,9 +277,10 @@ def new_home_payloads(pages: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def insert_home_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home API payloads whose JSON content equals no stored or earlier payload."""
+    """Append the home API payloads whose JSON content equals no stored or
+    earlier payload to the stored ones; the appended rows."""
     t = Tables(spark, data_dir)
-    return new_home_payloads(home_pages(t.landed_pages), t.home_payloads)
+    return appended(spark, data_dir, "home_payloads", new_home_payloads(home_pages(t.landed_pages), t.home_payloads))
 
 
 # ------------------------------------------------------------ review pages

@@ -167,7 +167,7 @@ def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop and UTC day: exact usable product pages, approximate distinct products.
 
-    HyperLogLog++ sketches merge across tasks; small counts stay exact.
+    Sketches merge across tasks; small counts stay exact.
     """
     pages = pages_of(Tables(spark, data_dir).landed_pages, None, "product",
                      ["fetch_id", "session_id", "url", "source_name", "product_id", "fetched_at"])
@@ -176,7 +176,7 @@ def distinct_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source_name", "day")
         .agg(
             F.count("*").alias("pages"),
-            F.approx_count_distinct("product_id", 0.01).alias("approx_products"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("product_id", 14)).alias("approx_products"),
         )
     )
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwatch.sources.tables import SCHEMAS
+from shelfwatch.sources.tables import SCHEMAS, WRITTEN_SCHEMAS, Tables
 
 
 def work_root(spark: SparkSession) -> str:
@@ -44,14 +44,14 @@ def work_root(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     """Compute a DataFrame once, as a Parquet table in the shared work folder,
     and read it back: for results that several branches of a plan read
     (Spark would otherwise compute them once per branch). One job writes it;
     the lineage of what is read back starts at those files, so a lost
     executor never recomputes the upstream work."""
     spark = df.sparkSession
-    folder = new_run_folder(spark, "materialized")
+    folder = new_run_folder(spark, purpose)
     df.write.mode("overwrite").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
@@ -144,6 +144,67 @@ class RunStore:
         return self.spark.read.parquet(self._run_dir(name, run_id))
 
 
+def appended(spark: SparkSession, data_dir: str, table: str, rows: DataFrame) -> DataFrame:
+    """Append rows to a stored table, as one committed run in a fresh folder; the rows as stored."""
+    store = RunStore(spark, data_dir, new_run_folder(spark, f"append_{table}"))
+    store.write(table, rows, "run-1", WRITTEN_SCHEMAS[table])
+    store.commit("run-1")
+    return store.read_run(table, "run-1")
+
+
+class VersionedTables(Tables):
+    """Stored tables that are rewritten together.
+
+    A version is a folder ``<root>/versions/<n>`` with all rewritten tables.
+    It counts once ``<root>/current/<n>`` exists, which appears by one rename
+    after everything is written. Until then readers see the version before, or
+    the tables in ``base_dir``; tables that no version holds are read there too.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, root: str):
+        super().__init__(spark, base_dir)
+        self.root = root
+
+    def _path(self, *names: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, *names))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def version(self) -> int:
+        path, fs = self._path("current")
+        return max([0, *(int(s.getPath().getName()) for s in fs.listStatus(path))]) if fs.exists(path) else 0
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in WRITTEN_SCHEMAS and (version := self.version()):
+            path, fs = self._path("versions", str(version), f"{name}.parquet")
+            if fs.exists(path):
+                return self.spark.read.schema(WRITTEN_SCHEMAS[name]).parquet(path.toString())
+        return super().__getattr__(name)
+
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Write the next version of the given tables, then switch to it.
+        Tables that the current version holds and that are not given are carried over."""
+        version = self.version()
+        for name in WRITTEN_SCHEMAS:
+            if name not in tables and version and self._path("versions", str(version), f"{name}.parquet")[1].exists(
+                    self._path("versions", str(version), f"{name}.parquet")[0]):
+                tables = tables | {name: getattr(self, name)}
+        for name, df in tables.items():
+            fields = [F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                      for f in WRITTEN_SCHEMAS[name].fields]
+            df.select(*fields).write.mode("overwrite").parquet(os.path.join(self.root, "versions", str(version + 1), f"{name}.parquet"))
+        ready, fs = self._path("versions", str(version + 1), "ready")
+        fs.create(ready, True).close()
+        fs.mkdirs(self._path("current")[0])
+        if not fs.rename(ready, self._path("current", str(version + 1))[0]):
+            raise RuntimeError(f"version {version + 1} exists already")
+
+    def remove(self, removed: DataFrame, id_columns: dict[str, str]) -> None:
+        """Rewrite tables without the rows (table_name, row_id) of ``removed``."""
+        self.replace({name: getattr(self, name).join(
+            removed.where(F.col("table_name") == name).select(F.col("row_id").alias(id_col)), id_col, "left_anti")
+            for name, id_col in id_columns.items()})
+
+
 def raw_table_store(spark: SparkSession, data_dir: str, source: str = "mocha_beauty") -> DataFrame:
     """Append the stored listings to a table partitioned by source, then read
     one source back with chosen columns (the payload url in place of the payload)."""

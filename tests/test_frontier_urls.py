@@ -11,7 +11,7 @@ from shelfwatch.operators import frontier
 BASES = ["https://shop.example", "https://shop.example/a/b", "http://s.example/x/"]
 # Made-up references covering each form of relative reference.
 REFS = ["/products/x", "products/y", "//cdn.example/p", "https://other.example/q?a=1",
-        "?page=2", "#top", "../up/z", "./here", "/p/a b", "c/d?x=1#f"]
+        "../../../../../../../../../deep/../x", "a/./b/..", "https://other.example/a/../b", "?page=2", "#top", "../up/z", "./here", "/p/a b", "c/d?x=1#f"]
 
 
 def test_resolve_url_matches_urljoin(spark):
