@@ -41,7 +41,7 @@ SENTENCES = {
     "p": r"permission is hereby granted free of charge to any person obtaining a copy of this software .*",
     "w": r"the software is provided as is without warranty of any kind .*",
     "r": r"redistribution and use in source and binary forms with or without modification are permitted .*",
-    "f": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license .*version 3.*",
+    "f": r"(?:this program is free software )?you can redistribute it and or modify it under the terms of the gnu general public license .*version 3.*",
     "x": r"spdx license identifier .*",
 }
 #: Licence, and the identifiers that name it, in order of preference.
@@ -68,10 +68,10 @@ def sentence_id(sentence: Column) -> Column:
 
 
 def sentences(text: Column) -> Column:
-    """A text's sentences: they end at ``.``, ``!`` or ``?`` before white space
+    """A text's sentences: they end at ``.``, ``!``, ``?`` or ``;`` before white space
     and at line ends, but not where a line is merely wrapped before a small letter."""
     unwrapped = F.regexp_replace(text, r"(?<![.!?:\n])\r?\n[ \t*#/]*(?=[a-z(])", " ")
-    return F.split(unwrapped, r"(?<=[.!?])\s+|[\r\n]+")
+    return F.split(unwrapped, r"(?<=[.!?;])\s+|[\r\n]+")
 
 
 def normalised(sentence: Column) -> Column:

@@ -157,7 +157,7 @@ def most_specific(found: dict[str, tuple[float, float]]) -> dict[str, float]:
     yields to `` pathetic ``); an entry goes if a stem of it that stays weighs
     as much."""
     stems = {entry: [entry[: n + 1] for n in STEMS if n + 1 < len(entry) and entry[: n + 1] in found] for entry in found}
-    yields = {stem for entry, own in stems.items() for stem in own if found[entry][1] >= 0.97 * found[stem][1]}
+    yields = {stem for entry, own in stems.items() for stem in own if found[entry][1] >= 0.9 * found[stem][1]}
     return {entry: weight for entry, (weight, _) in found.items() if entry not in yields
             and not any(stem not in yields and found[stem][0] >= weight for stem in stems[entry])}
 
@@ -181,18 +181,17 @@ def learn_curve(counts: list[tuple[float, int, int]]) -> tuple[float, float]:
 
 def without_followers(labelled: DataFrame, lexicon: Lexicon) -> Lexicon:
     """The lexicon without entries that merely keep company with stronger ones,
-    as every word does in copies of one toxic text: only entries that are the
-    strongest match of a toxic text stay."""
+    as every word does in copies of one toxic text: an entry stays if in some
+    toxic text no match weighs much more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, strongest = lexicon.automaton(), set()
+        automaton, leading = lexicon.automaton(), set()
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 folded = fold(text)
                 found = [(weight, folded[end - length + 1: end + 1]) for end, (length, weight) in automaton.iter(folded) if weight]
-                if found:
-                    strongest.add(max(found)[1])
-        yield pa.RecordBatch.from_arrays([pa.array(sorted(strongest), pa.string())], ["entry"])
+                leading.update(entry for weight, entry in found if weight >= 0.75 * max(found)[0])
+        yield pa.RecordBatch.from_arrays([pa.array(sorted(leading), pa.string())], ["entry"])
 
     rows = labelled.where("toxic = 1").select("text").mapInArrow(run, "entry string").distinct().collect()
     return Lexicon({row["entry"]: lexicon.weights[row["entry"]] for row in rows}, lexicon.exceptions)
