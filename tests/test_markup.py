@@ -101,7 +101,7 @@ def test_first_valid_script_wins():
             "<script>window.F1GENZ_vars = {product: {data: {\"id\": 7}}}</script>"
             "<div class='bottomloopend21'>Đã bán 42</div>")
     got = pick_embedded_product(parse_html(html))
-    assert got == {"payload": '{"id": 7}', "sold_text": "Đã bán 42"}
+    assert got == {"payload": '{"id": 7}', "payload_once": None, "sold_text": "Đã bán 42"}
 
 
 def test_truncated_script_keeps_arrived_text():
