@@ -33,16 +33,17 @@ def home_content_key(home: DataFrame) -> DataFrame:
 
 
 def _groups(df: DataFrame, keys: list[str], order: list[str], id_col: str, ids_name: str) -> DataFrame:
-    """Groups of more than one row by ``keys`` with their ids in ``order``."""
+    """Groups of more than one row by ``keys`` with their ids in ``order``.
+
+    Groups are counted first, so ids are gathered only for repeated keys."""
+    sizes = df.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(
+        F.count("*").alias("duplicate_count")).where(F.col("duplicate_count") > 1)
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    rows = F.sort_array(F.collect_list(F.struct(*order, F.col(id_col).alias("__id"))))
     return (
-        df.groupBy(*keys)
-        .agg(
-            F.count("*").alias("duplicate_count"),
-            F.sort_array(F.collect_list(F.struct(*order, F.col(id_col).alias("__id")))).alias("__rows"),
-        )
-        .where(F.col("duplicate_count") > 1)
-        .withColumn(ids_name, F.transform("__rows", lambda r: r["__id"]))
-        .drop("__rows")
+        df.join(sizes, same)
+        .groupBy(*keys, "duplicate_count")
+        .agg(F.transform(rows, lambda r: r["__id"]).alias(ids_name))
     )
 
 
@@ -92,12 +93,10 @@ def find_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _losers(df: DataFrame, keys: list[str], order: list[str], id_col: str) -> DataFrame:
     """Rows that are not the earliest of their key group (NULL keys group together)."""
-    keep = df.groupBy(*keys).agg(F.min(F.struct(*order, F.col(id_col))).alias("__keep"))
-    cond = [df[k].eqNullSafe(keep[k]) for k in keys]
-    joined = df.join(keep, cond, "inner")
-    return joined.where(F.struct(*[df[c] for c in order], df[id_col]) != F.col("__keep")).select(
-        df[id_col].alias("row_id")
-    )
+    place = F.struct(*order, F.col(id_col).alias("__id"))
+    keep = df.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.min(place).alias("__keep"))
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    return df.join(keep, same).where(place != F.col("__keep")).select(F.col(id_col).alias("row_id"))
 
 
 def cleanup_removals(home: DataFrame, snapshots: DataFrame, review_pages: DataFrame) -> DataFrame:
