@@ -56,21 +56,24 @@ def brand_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_lines(brands: DataFrame) -> DataFrame:
-    """Per shop, brands numbered in code-point order with their report line."""
-    w = Window.partitionBy("source_name").orderBy("brand")
-    return brands.select(
-        "source_name",
-        F.row_number().over(w).cast("int").alias("rank"),
-        "brand",
-        F.count("*").over(Window.partitionBy("source_name")).alias("brand_count"),
-    ).withColumn("line", F.format_string("%3d. %s", F.col("rank"), F.col("brand"))).select(
-        "source_name", "rank", "brand", "line", "brand_count"
-    )
-
+    """Per shop, brands numbered in code-point order with their report line.
 
-def brand_catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's brands numbered in code-point order, with the formatted lines."""
-    return catalog_lines(X.shop_brands(Tables(spark, data_dir).landed_pages))
+    Brands are numbered among those with the same first two letters; the
+    number of brands before those letters is added. So a shop's brands are
+    sorted in many tasks, and only its counts by letters in one.
+    """
+    d = brands.select("source_name", "brand", F.substring("brand", 1, 2).alias("letters"))
+    shop = Window.partitionBy("source_name")
+    before = F.sum("n").over(shop.orderBy("letters")) - F.col("n")
+    counts = d.groupBy("source_name", "letters").agg(F.count("*").alias("n")).select(
+        "source_name", "letters", before.alias("before"), F.sum("n").over(shop).alias("brand_count"))
+    place = F.row_number().over(Window.partitionBy("source_name", "letters").orderBy("brand"))
+    return d.withColumn("place", place).join(counts, ["source_name", "letters"]).withColumn(
+        "rank", (F.col("before") + F.col("place")).cast("int")
+    ).select(
+        "source_name", "rank", "brand",
+        F.format_string("%3d. %s", F.col("rank"), F.col("brand")).alias("line"), "brand_count"
+    )
 
 
 def brand_presence(brands: DataFrame) -> DataFrame:
@@ -80,17 +83,12 @@ def brand_presence(brands: DataFrame) -> DataFrame:
     )
 
 
-def brand_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct brand of both shops' brand pages with the shops carrying it."""
-    return brand_presence(X.shop_brands(Tables(spark, data_dir).landed_pages))
-
-
 def matched_listings(listings: DataFrame, targets: DataFrame) -> DataFrame:
     """(target, listing) pairs whose lower-cased brand names contain each other.
 
     Theta join done on distinct brand names, not listings: the distinct names
-    of the listings are paired with the targets (a small fixed list,
-    broadcast) by a nested loop, then joined back to listings on the name.
+    of the listings are paired with the targets (a short list) by a nested
+    loop, then joined back to listings on the name.
     """
     l = listings.select(
         "listing_id", "source_name", "product_id",
@@ -98,8 +96,7 @@ def matched_listings(listings: DataFrame, targets: DataFrame) -> DataFrame:
         jsonv.get(jsonv.parse("data"), "$.url", "string").alias("url"),
     )
     names = l.select("brand_lc").distinct()
-    tg = F.broadcast(targets.select("list_name", F.col("brand").alias("target"),
-                                    F.lower("brand").alias("target_lc")))
+    tg = targets.select("list_name", F.col("brand").alias("target"), F.lower("brand").alias("target_lc"))
     pairs = names.join(
         tg, F.col("target_lc").contains(F.col("brand_lc")) | F.col("brand_lc").contains(F.col("target_lc"))
     ).select("brand_lc", "list_name", "target")

@@ -87,13 +87,13 @@ def home_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored home payload whose content differs from the shop's previous one.
 
     There are only a few shops, so ordering per shop would put each shop's
-    whole history in one task; ``with_previous`` orders within day buckets
-    and carries the last payload across days instead.
+    whole history in one task; ``with_previous`` orders within buckets of ten
+    minutes and carries the last payload across them instead.
     """
     home = home_content_key(Tables(spark, data_dir).home_payloads).select(
         "home_id", "source_name", "created_at", "content"
     )
-    d = with_previous(home, "source_name", "created_at", "home_id", ["home_id", "content"])
+    d = with_previous(home, "source_name", "created_at", "home_id", ["home_id", "content"], bucket_micros=600_000_000)
     changed = F.col("previous").isNull() | ~F.col("content").eqNullSafe(F.col("previous.content"))
     return d.where(changed).select(
         "home_id", "source_name", "created_at", F.col("previous.home_id").alias("previous_home_id")
