@@ -49,7 +49,8 @@ def usable_pages(landed: DataFrame, with_attempts: bool = True,
     pick = F.min_by(F.struct(*rest), F.when(usable(), F.col("fetch_id")))
     aggs = [pick.alias("w")]
     if with_attempts:
-        aggs.append(F.count_distinct("fetch_id").cast("int").alias("attempts"))
+        # A set, bounded by the fetcher's retries: a distinct count would shuffle the bodies twice.
+        aggs.append(F.size(F.collect_set("fetch_id")).alias("attempts"))
     out = landed.groupBy("session_id", "url").agg(*aggs).where(F.col("w").isNotNull())
     cols = [F.col(f"w.{c}").alias(c) if c in rest else F.col(c) for c in columns]
     if with_attempts:
