@@ -319,20 +319,17 @@ def markup_pages(landed: DataFrame) -> DataFrame:
     return parsed_pages(landed, SECOND_SHOP, "product", "product_markup", _PRODUCT_KEYS)
 
 
-def parse_product_pages(landed: DataFrame, materialize: bool | str = False) -> tuple[DataFrame, DataFrame]:
+def parse_product_pages(landed: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Both shops' product pages parsed: (embedded objects, markup fields).
 
-    ``materialize`` writes a result once and reads it back, for plans that
-    read it in several branches: True for both, "markup" for the second
-    shop's only.
+    ``materialize`` writes both once and reads them back, for plans that read
+    them in several branches.
     """
     a, b = embedded_products(landed), markup_pages(landed)
     if materialize:
         from shelfwatch.sources.store import materialize as keep
 
-        if materialize is True:
-            a = keep(a)
-        b = keep(b)
+        a, b = keep(a), keep(b)
     return a, b
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import text
 from shelfwatch.operators import extract as X
 from shelfwatch.operators.catalog import brand_targets, matched_listings
-from shelfwatch.operators.ingest import attach_snapshots, parsed_markup_ids, snapshots_after_insert
+from shelfwatch.operators.ingest import reviewed_products
 from shelfwatch.operators.reviews import latest_pages
 from shelfwatch.sources.store import materialize
 from shelfwatch.sources.tables import SECOND_SHOP, Tables
@@ -138,9 +138,7 @@ def review_urls(attached: DataFrame, latest: DataFrame, decoded: DataFrame, shop
 
 def _review_inputs(t: Tables):
     shops = X.shop_profiles(t)
-    parsed = X.parse_product_pages(t.landed_pages, materialize="markup")
-    snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots, parsed)
-    attached = attach_snapshots(parsed_markup_ids(t.landed_pages, shops, parsed[1]), snaps)
+    attached = reviewed_products(t.landed_pages, shops, t.product_snapshots)
     latest = latest_pages(t.product_snapshots, t.review_pages)
     decoded = X.decoded_review_pages(t.landed_pages, with_payload=False)
     return attached, latest, decoded, shops

@@ -16,7 +16,7 @@ from shelfwatch.functions import jsonv
 from shelfwatch.operators import extract as X
 from shelfwatch.operators.history import accepted_prices, latest_snapshots
 from shelfwatch.sources.landed import usable
-from shelfwatch.sources.store import appended
+from shelfwatch.sources.store import appended, materialize
 from shelfwatch.sources.tables import FIRST_SHOP, SECOND_SHOP, Tables
 
 MAX_LISTING_PAGES = 100
@@ -58,9 +58,7 @@ def listing_candidates(landed: DataFrame, targets: DataFrame | None = None) -> D
     pages_a = X.listing_pages(landed, FIRST_SHOP)
     pages_b = X.listing_pages(landed, SECOND_SHOP)
     if targets is not None:
-        # The target list is a small fixed table: broadcast it, so the pages
-        # are filtered where they are read and their bodies never shuffle.
-        names = F.broadcast(targets.select(F.col("brand")).distinct())
+        names = targets.select("brand").distinct()
         pages_a = pages_a.join(names, "brand", "left_semi")
         pages_b = pages_b.join(names, "brand", "left_semi")
     a = cut_listing_cards(X.cards_a(pages_a)).where(F.col("reason").isNull())
@@ -208,7 +206,8 @@ def stored_keys(snapshots: DataFrame) -> DataFrame:
     return accepted_prices(snapshots).select("product_id", "price", "bought")
 
 
-def new_snapshots(obs: DataFrame, snapshots: DataFrame, order: tuple = ("fetched_at", "fetch_id")) -> DataFrame:
+def new_snapshots(obs: DataFrame, snapshots: DataFrame, order: tuple = ("fetched_at", "fetch_id"),
+                  keys: DataFrame | None = None) -> DataFrame:
     """Observations whose (product, price, bought) was never stored nor seen earlier.
 
     One pass: the first observation per key is kept (an observation with a
@@ -216,14 +215,20 @@ def new_snapshots(obs: DataFrame, snapshots: DataFrame, order: tuple = ("fetched
     equality drops keys already stored; a NULL never equals anything, so such
     observations are always kept. Finally ids already stored are dropped, so
     replaying the same pages adds nothing.
+
+    ``keys`` are the stored (product_id, price, bought), if they are known
+    already; else the payloads of ``snapshots`` are parsed for them.
     """
+    keys = stored_keys(snapshots) if keys is None else keys
+    # Only what a snapshot row is made of takes part in the aggregation.
+    obs = obs.select("fetch_id", "product_id", "session_id", "source_name", "price", "bought", "fetched_at")
     null_key = F.col("price").isNull() | F.col("bought").isNull()
     first = F.min_by(F.struct(*obs.columns), F.struct(*order))
     keyed = (
         obs.groupBy("product_id", "price", "bought", F.when(null_key, F.col("fetch_id")).alias("__solo"))
         .agg(first.alias("o"))
         .select("o.*")
-        .join(stored_keys(snapshots), ["product_id", "price", "bought"], "left_anti")
+        .join(keys, ["product_id", "price", "bought"], "left_anti")
     )
     return keyed.join(snapshots.select(F.col("id").alias("fetch_id")), "fetch_id", "left_anti")
 
@@ -307,19 +312,32 @@ def attach_snapshots(products: DataFrame, snapshots: DataFrame) -> DataFrame:
 def snapshots_after_insert(landed: DataFrame, shops: DataFrame, snapshots: DataFrame,
                            parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Stored snapshots plus those this run's observations add (key columns only)."""
-    added = snapshot_rows(new_snapshots(observations(landed, shops, parsed), snapshots))
-    return snapshots.select("id", "product_id", "created_at").unionByName(
-        added.select("id", "product_id", "created_at")
-    )
+    return with_added(snapshots, snapshot_rows(new_snapshots(observations(landed, shops, parsed), snapshots)))
+
+
+def with_added(snapshots: DataFrame, added: DataFrame) -> DataFrame:
+    """(id, product_id, created_at) of stored and added snapshots."""
+    columns = ["id", "product_id", "created_at"]
+    return snapshots.select(*columns).unionByName(added.select(*columns))
+
+
+def reviewed_products(landed: DataFrame, shops: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Second-shop products parsed in this run with their numeric id and latest
+    snapshot, this run's included.
+
+    A product_id may occur in both shops, so first-shop snapshots count too;
+    only first-shop pages of the second shop's products are parsed for them.
+    """
+    markup = materialize(X.markup_pages(landed))
+    shared = landed.join(markup.select("product_id").distinct(), "product_id", "left_semi")
+    snaps = snapshots_after_insert(landed, shops, snapshots, (X.embedded_products(shared), markup))
+    return attach_snapshots(parsed_markup_ids(landed, shops, markup), snaps)
 
 
 def attach_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-shop products parsed in this run with their latest snapshot id."""
     t = Tables(spark, data_dir)
-    shops = X.shop_profiles(t)
-    parsed = X.parse_product_pages(t.landed_pages, materialize="markup")
-    snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots, parsed)
-    return attach_snapshots(parsed_markup_ids(t.landed_pages, shops, parsed[1]), snaps)
+    return reviewed_products(t.landed_pages, X.shop_profiles(t), t.product_snapshots)
 
 
 def review_candidates(decoded: DataFrame, attached: DataFrame) -> DataFrame:
@@ -331,32 +349,34 @@ def review_candidates(decoded: DataFrame, attached: DataFrame) -> DataFrame:
     )
 
 
-def new_review_pages(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def unstored_review_pages(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first accepted candidate of each (product, page) that isn't stored."""
     ok = candidates.where(F.col("reason").isNull())
     first = F.min_by(F.struct(*ok.columns), F.struct("fetched_at", "fetch_id"))
     return (
         ok.groupBy("product_id", "page").agg(first.alias("r")).select("r.*")
         .join(stored.select("product_id", F.col("pages").alias("page")), ["product_id", "page"],
               "left_anti")
-        .select(
-            F.col("fetch_id").alias("id"),
-            F.col("payload").alias("data"),
-            "product_id",
-            F.col("snapshot_id").alias("product_snapshot_id"),
-            "session_id",
-            F.col("page").alias("pages"),
-            F.col("fetched_at").alias("created_at"),
-        )
+    )
+
+
+def new_review_pages(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The candidates to store, as review page rows."""
+    return unstored_review_pages(candidates, stored).select(
+        F.col("fetch_id").alias("id"),
+        F.col("payload").alias("data"),
+        "product_id",
+        F.col("snapshot_id").alias("product_snapshot_id"),
+        "session_id",
+        F.col("page").alias("pages"),
+        F.col("fetched_at").alias("created_at"),
     )
 
 
 def insert_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed review pages whose (product, page) is new, tied to the latest snapshot."""
     t = Tables(spark, data_dir)
-    shops = X.shop_profiles(t)
-    parsed = X.parse_product_pages(t.landed_pages, materialize="markup")
-    snaps = snapshots_after_insert(t.landed_pages, shops, t.product_snapshots, parsed)
-    attached = attach_snapshots(parsed_markup_ids(t.landed_pages, shops, parsed[1]), snaps)
+    attached = reviewed_products(t.landed_pages, X.shop_profiles(t), t.product_snapshots)
     cands = review_candidates(X.decoded_review_pages(t.landed_pages), attached)
     return new_review_pages(cands, t.review_pages)
 
@@ -397,24 +417,34 @@ def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products on a brand's collection pages in one run and absent from the
     same brand's next run in that shop: candidates for delisting.
 
-    Cards are the accepted listing candidates (first-shop cards on the kept
-    pages). A brand's runs are ordered by their first fetch; the window over
-    them is bounded by the number of runs per brand, not by cards.
+    Reads the weekly runs of the listing log and those of the fetch log. Cards
+    are the accepted listing candidates (first-shop cards on the kept pages);
+    fetches without a brand have no part.
     """
     t = Tables(spark, data_dir)
-    return churn_between_runs(listing_candidates(t.landed_pages))
+    attempts = t.listing_runs.unionByName(t.landed_pages).where(F.col("kind") == "listing")
+    return churn_between_runs(listing_candidates(attempts), complete_listing_runs(attempts))
+
+
+def complete_listing_runs(attempts: DataFrame) -> DataFrame:
+    """(source, brand, run, started) of the runs in which every page asked for
+    a brand landed at last. A run cut short by a failed page says nothing
+    about the products it didn't reach; a run whose pages hold no cards does."""
+    pages = attempts.groupBy("source_name", "brand", "session_id", "url").agg(
+        F.max(usable()).alias("landed"), F.min("fetched_at").alias("started"))
+    return pages.groupBy("source_name", "brand", "session_id").agg(
+        F.min("started").alias("started"), F.min("landed").alias("complete")).where("complete").drop("complete")
 
 
-def churn_between_runs(candidates: DataFrame) -> DataFrame:
+def churn_between_runs(candidates: DataFrame, runs: DataFrame) -> DataFrame:
     """(source, brand, run, next run, product) for products a run saw and the
-    brand's next run in that shop did not."""
-    seen = candidates.select("source_name", "brand", "session_id", "product_id", "fetched_at")
-    runs = seen.groupBy("source_name", "brand", "session_id").agg(F.min("fetched_at").alias("started"))
+    brand's next run in that shop did not. The window is bounded by the number
+    of runs of a brand, not by its cards."""
     w = Window.partitionBy("source_name", "brand").orderBy("started", "session_id")
     nxt = runs.select("source_name", "brand", "session_id",
                       F.lead("session_id").over(w).alias("next_session_id")).where(
         F.col("next_session_id").isNotNull())
-    items = seen.select("source_name", "brand", "session_id", "product_id").distinct()
+    items = candidates.select("source_name", "brand", "session_id", "product_id").distinct()
     later = items.select("source_name", "brand", F.col("session_id").alias("next_session_id"), "product_id")
     return (
         items.join(nxt, ["source_name", "brand", "session_id"])

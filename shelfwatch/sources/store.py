@@ -18,6 +18,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,24 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize`` for results that nobody reads after the
+    block: their tables are removed at its end."""
+    root = new_run_folder(spark, "scratch")
+
+    def keep(df: DataFrame) -> DataFrame:
+        folder = os.path.join(root, uuid.uuid4().hex)
+        df.write.parquet(folder)
+        return spark.read.schema(df.schema).parquet(folder)
+
+    try:
+        yield keep
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return os.path.join(work_root(spark), "shelfwatch", purpose, uuid.uuid4().hex)

@@ -19,12 +19,15 @@ def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in cols])
 
 
+_ATTEMPTS = _schema(
+    ("fetch_id", _L), ("session_id", _S), ("source_name", _S), ("kind", _S), ("url", _S),
+    ("brand", _S), ("product_id", _S), ("page", _I), ("status", _I), ("body", _S),
+    ("fetched_at", _TS), ("landed_at", _TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
-    "landed_pages": _schema(
-        ("fetch_id", _L), ("session_id", _S), ("source_name", _S), ("kind", _S), ("url", _S),
-        ("brand", _S), ("product_id", _S), ("page", _I), ("status", _I), ("body", _S),
-        ("fetched_at", _TS), ("landed_at", _TS),
-    ),
+    "landed_pages": _ATTEMPTS,
+    "listing_runs": _ATTEMPTS,
     "session_events": _schema(
         ("event_id", _L), ("session_id", _S), ("source_name", _S), ("event", _S),
         ("status", _S), ("inserted", _I), ("at", _TS),

@@ -312,33 +312,34 @@ def test_review_pages_decode(spark, folder):
     assert got == want and want
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_listing_churn_against_run_sets(spark, folder):
     from shelfwatch.operators import ingest
+    from shelfwatch.sources.tables import Tables
 
     d = _folder(folder)
-    when = dict(duckdb_rows(d, "SELECT fetch_id, min(fetched_at) FROM landed_pages GROUP BY fetch_id"))
-    kept = {r.fetch_id for r in ingest.listing_page_cutoff(spark, d).collect()}
+    columns = "source_name, brand, session_id, url, status, body, fetched_at"
+    landed, started = {}, {}
+    for source, brand, session, url, status, body, at in duckdb_rows(
+            d, f"SELECT {columns} FROM listing_runs UNION ALL SELECT {columns} FROM landed_pages WHERE kind = 'listing'"):
+        run = (source, brand, session)
+        pages = landed.setdefault(run, {})
+        pages[url] = pages.get(url, False) or bool(body) and status is not None and 200 <= status <= 399
+        started[run] = min(started.get(run, at), at)
     seen = {}
-    first = {}
-    meta = {f: (s, src, b) for f, s, src, b in duckdb_rows(
-        d, "SELECT DISTINCT fetch_id, session_id, source_name, brand FROM landed_pages")}
-    rows = [(r.fetch_id, r.product_id) for r in extract.extract_listings_a(spark, d).collect()
-            if r.reason is None and r.fetch_id in kept]
-    rows += [(r.fetch_id, r.product_id) for r in extract.extract_listings_b(spark, d).collect() if r.reason is None]
-    for fetch_id, pid in rows:
-        session, source, brand = meta[fetch_id]
-        seen.setdefault((source, brand, session), set()).add(pid)
-        key = (source, brand, session)
-        first[key] = min(first.get(key, when[fetch_id]), when[fetch_id])
-    expected = set()
+    t = Tables(spark, d)
+    for log in (t.listing_runs, t.landed_pages):
+        for r in ingest.listing_candidates(log).select("source_name", "brand", "session_id", "product_id").collect():
+            seen.setdefault((r.source_name, r.brand, r.session_id), set()).add(r.product_id)
     by_brand = {}
-    for (source, brand, session) in seen:
-        by_brand.setdefault((source, brand), []).append((first[(source, brand, session)], session))
+    for (source, brand, session), pages in landed.items():
+        if brand is not None and all(pages.values()):
+            by_brand.setdefault((source, brand), []).append((started[source, brand, session], session))
+    expected = set()
     for (source, brand), runs in by_brand.items():
         runs.sort()
         for (_, a), (_, b) in zip(runs, runs[1:]):
-            for pid in seen[(source, brand, a)] - seen[(source, brand, b)]:
+            for pid in seen.get((source, brand, a), set()) - seen.get((source, brand, b), set()):
                 expected.add((source, brand, a, b, pid))
     got = {tuple(r) for r in ingest.listing_churn(spark, d).collect()}
-    assert got == expected
+    assert got == expected and (got or folder == "odd")

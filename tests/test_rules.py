@@ -213,9 +213,27 @@ def test_absurd_numbers_do_not_fail_the_query(spark, shops):
 
 def test_listing_churn_between_consecutive_runs(spark):
     cands = spark.createDataFrame(
-        [(FIRST_SHOP, "Acme", "r1", "p1", at(1)), (FIRST_SHOP, "Acme", "r1", "p2", at(2)),
-         (FIRST_SHOP, "Acme", "r2", "p2", at(100)), (FIRST_SHOP, "Acme", "r2", "p3", at(101)),
-         (FIRST_SHOP, "Acme", "r3", "p3", at(200)), (SECOND_SHOP, "Acme", "r9", "p1", at(5))],
-        "source_name string, brand string, session_id string, product_id string, fetched_at timestamp")
-    got = sorted(tuple(r) for r in ingest.churn_between_runs(cands).collect())
-    assert got == [(FIRST_SHOP, "Acme", "r1", "r2", "p1"), (FIRST_SHOP, "Acme", "r2", "r3", "p2")]
+        [(FIRST_SHOP, "Acme", "r1", "p1"), (FIRST_SHOP, "Acme", "r1", "p2"), (FIRST_SHOP, "Acme", "r2", "p2"),
+         (FIRST_SHOP, "Acme", "r2", "p3"), (FIRST_SHOP, "Acme", "r3", "p3"), (SECOND_SHOP, "Acme", "r9", "p1")],
+        "source_name string, brand string, session_id string, product_id string")
+    runs = spark.createDataFrame(
+        [(FIRST_SHOP, "Acme", "r1", at(1)), (FIRST_SHOP, "Acme", "r2", at(100)), (FIRST_SHOP, "Acme", "r3", at(200)),
+         (FIRST_SHOP, "Acme", "r4", at(300)), (SECOND_SHOP, "Acme", "r9", at(5))],
+        "source_name string, brand string, session_id string, started timestamp")
+    got = sorted(tuple(r) for r in ingest.churn_between_runs(cands, runs).collect())
+    # r4 found no cards at all, so it misses what r3 saw.
+    assert got == [(FIRST_SHOP, "Acme", "r1", "r2", "p1"), (FIRST_SHOP, "Acme", "r2", "r3", "p2"),
+                   (FIRST_SHOP, "Acme", "r3", "r4", "p3")]
+
+
+def test_runs_with_a_page_that_never_landed_are_incomplete(spark):
+    rows = [
+        page(1, "listing", FIRST_SHOP, "<p>", session="retried", url="u1", brand="Acme", status=500),
+        page(2, "listing", FIRST_SHOP, "<p>", session="retried", url="u1", brand="Acme"),
+        page(3, "listing", FIRST_SHOP, "<p>", session="cut", url="u1", brand="Acme"),
+        page(4, "listing", FIRST_SHOP, None, session="cut", url="u2", brand="Acme", status=None),
+        page(5, "listing", FIRST_SHOP, "", session="empty body", url="u1", brand="Acme"),
+    ]
+    runs = ingest.complete_listing_runs(table(spark, "landed_pages", rows)).collect()
+    assert [(r.session_id, r.started) for r in runs] == [("retried", at(1))]
+
