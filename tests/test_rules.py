@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import audit, catalog, extract as X, frontier, ingest
 from shelfwatch.operators.history import snapshot_changes
+from shelfwatch.sources.store import scratch_tables
 from shelfwatch.sources.tables import FIRST_SHOP, SECOND_SHOP, SCHEMAS
 from tests.builders import at, page, table
 
@@ -237,3 +238,19 @@ def test_runs_with_a_page_that_never_landed_are_incomplete(spark):
     runs = ingest.complete_listing_runs(table(spark, "landed_pages", rows)).collect()
     assert [(r.session_id, r.started) for r in runs] == [("retried", at(1))]
 
+
+def test_brands_are_numbered_in_code_point_order_across_first_letters(spark):
+    names = ["b", "B", "Ab", "A", "Abc", "Ac", "Ôn", "Zo", "Abb", "1x", "a"]
+    brands = spark.createDataFrame([(FIRST_SHOP, n) for n in names] + [(SECOND_SHOP, "Zo")],
+                                   "source_name string, brand string")
+    got = {(r.source_name, r["rank"], r.brand, r.brand_count) for r in catalog.catalog_lines(brands).collect()}
+    expected = {(FIRST_SHOP, n, name, len(names)) for n, name in enumerate(sorted(names), 1)}
+    assert got == expected | {(SECOND_SHOP, 1, "Zo", 1)}
+
+
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with scratch_tables(spark) as keep:
+        kept = keep(spark.range(3))
+        assert kept.count() == 3
+        files = [f.removeprefix("file://") for f in kept.inputFiles()]
+    assert files and not any(os.path.exists(f) for f in files)
