@@ -1,12 +1,15 @@
 """Column functions for the shops' display texts: slugs, prices, sold counts,
 discounts and labels.
 
-All are built-in Catalyst expressions (whole-stage codegen, no Python), so
-they can be used in any projection over any table size.
+All but ``composed`` are built-in Catalyst expressions (whole-stage codegen, no
+Python), so they can be used in any projection over any table size.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -145,3 +148,20 @@ def product_handle(url: "Column | str") -> Column:
 def url_path(url: "Column | str") -> Column:
     """The path of a URL as written, without query and fragment; any text is accepted."""
     return F.regexp_extract(_c(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)", 1)
+
+
+@F.pandas_udf("string")
+def _nfc(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+
+def composed(col: "Column | str") -> Column:
+    """Text in Unicode form NFC, so that an accent is always part of its letter.
+    Spark has no such function; an Arrow batch goes through Python for it."""
+    return _nfc(_c(col))
+
+
+def distinct_words(col: "Column | str") -> Column:
+    """The distinct words of a text in lower case: runs of letters, marks and
+    digits. Pass text in one Unicode form (see ``composed``)."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(_c(col)), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"), 1))

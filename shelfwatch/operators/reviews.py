@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import jsonv, timecols
+from shelfwatch.functions import jsonv, text, timecols
 from shelfwatch.operators.audit import home_content_key
-from shelfwatch.operators.ordering import with_previous
+from shelfwatch.operators.history import latest_snapshots
+from shelfwatch.operators.ordering import DAY_MICROS, exact_median, with_previous
+from shelfwatch.sources.store import materialize
 from shelfwatch.sources.tables import SECOND_SHOP, Tables
 
 
@@ -211,3 +213,99 @@ l AS (SELECT *, row_number() OVER (PARTITION BY product_id, review_id ORDER BY r
 SELECT product_id, CAST(date_trunc('week', day) AS DATE) AS week, count(*) AS reviews, avg(rating) AS mean_rating
 FROM l WHERE rn = 1 GROUP BY ALL
 """
+
+
+def stored_reviews(review_pages: DataFrame) -> DataFrame:
+    """One row for each review on each stored page: its place, numeric id, rating,
+    content and date text. Elements without a numeric id are left out."""
+    v = jsonv.parse("data")
+    ratings = jsonv.get(F.col("v"), "$.list_ratings", "array<variant>")
+    r = F.col("r")
+    return review_pages.select("product_id", "created_at", "id", v.alias("v")).where(jsonv.is_object(F.col("v"))).select(
+        "product_id", "created_at", "id", F.posexplode(ratings).alias("position", "r")).select(
+        "product_id", "created_at", "id", "position", jsonv.number(r, "$.id", "decimal(38,0)").alias("review_id"),
+        jsonv.number(r, "$.rating", "decimal(38,6)").alias("rating"),
+        jsonv.text(r, "$.content").alias("content"), jsonv.text(r, "$.created_at").alias("made")).where("review_id is not null")
+
+
+def first_captured(reviews: DataFrame, *fields: str) -> DataFrame:
+    """Each review once, as the first stored page that holds it shows it."""
+    first = F.min_by(F.struct("created_at", *fields), F.struct("created_at", "id", "position"))
+    return reviews.groupBy("product_id", "review_id").agg(first.alias("x")).select("product_id", "review_id", "x.*")
+
+
+def review_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from a review's own date to the first stored page that holds it, for
+    each product: how late reviews are picked up."""
+    is_time = F.col("made").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z")
+    made = F.when(is_time, F.try_to_timestamp("made", F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+    reviews = materialize(first_captured(stored_reviews(Tables(spark, data_dir).review_pages), "made").select(
+        "product_id", (F.unix_micros("created_at") - F.unix_micros(made)).alias("lag")))
+    lags = reviews.groupBy("product_id").agg(
+        F.count("*").alias("reviews"), F.count_if(F.col("lag").isNull()).alias("undated"),
+        (F.avg("lag") / DAY_MICROS).alias("avg_lag"), (F.max("lag") / DAY_MICROS).alias("max_lag"))
+    middle = exact_median(reviews, "product_id", "lag", width=3_600_000_000)
+    return lags.join(middle, "product_id", "left").select(
+        "product_id", "reviews", "undated", "avg_lag", (F.col("median") / DAY_MICROS).alias("median_lag"), "max_lag")
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each brand's bad reviews (1 or 2 stars) with the shares of its bad
+    and good (4 or 5 stars) reviews that contain them.
+
+    Words are counted by product before products meet their brand, so neither a
+    popular product nor a large brand gathers its reviews in one place."""
+    t = Tables(spark, data_dir)
+    valid = stored_reviews(t.review_pages).where("rating = floor(rating) and rating between 1 and 5")
+    once = first_captured(valid, "rating", "content").where("rating != 3").select(
+        "product_id", (F.col("rating") < 3).alias("bad"), text.composed("content").alias("content"))
+    counted = materialize(once.select("product_id", "bad", F.explode(F.concat(
+        F.array(F.lit("")), F.coalesce(text.distinct_words("content"), F.array().cast("array<string>")))).alias("word"))
+        .groupBy("product_id", "word").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")))
+    latest = latest_snapshots(t.product_snapshots, "data").select(
+        "product_id", F.coalesce(jsonv.get(jsonv.parse("data"), "$.brand.name", "string"), F.lit("")).alias("brand_name"))
+    words = counted.join(latest, "product_id").groupBy("brand_name", "word").agg(F.sum("bad").alias("bad_reviews"), F.sum("good").alias("good_reviews"))
+    # The empty word stands for the review itself.
+    totals = words.where("word = ''").select("brand_name", F.col("bad_reviews").alias("bad"), F.col("good_reviews").alias("good"))
+    bad_share = F.col("bad_reviews") / F.col("bad")
+    good_share = F.when(F.col("good") > 0, F.col("good_reviews") / F.col("good")).otherwise(0.0)
+    return words.where("word != '' and bad_reviews > 0").join(totals, "brand_name").select(
+        "brand_name", "word", "bad_reviews", "good_reviews", bad_share.alias("bad_share"), good_share.alias("good_share"),
+        (bad_share - good_share).alias("excess"))
+
+
+_REVIEWS_SQL = """
+r AS (SELECT product_id, created_at, id, unnest(CAST(json_extract(data, '$.list_ratings[*]') AS JSON[])) AS x,
+        generate_subscripts(CAST(json_extract(data, '$.list_ratings[*]') AS JSON[]), 1) AS position
+      FROM review_pages WHERE json_valid(data) AND json_type(data) = 'OBJECT' AND json_type(data, '$.list_ratings') = 'ARRAY'),
+v AS (SELECT *, json_extract_string(x, '$.id') AS review_id, TRY_CAST(json_extract_string(x, '$.rating') AS DOUBLE) AS rating
+      FROM r WHERE json_type(x, '$.id') IN ('UBIGINT', 'BIGINT'))
+"""
+
+REVIEW_CAPTURE_LAG_SQL = f"""
+WITH {_REVIEWS_SQL},
+f AS (SELECT product_id, review_id, min(created_at) AS seen,
+        arg_min(coalesce(json_extract_string(x, '$.created_at'), ''), (created_at, id, position)) AS made
+      FROM v GROUP BY ALL),
+l AS (SELECT product_id, (epoch_us(seen) - epoch_us(try_strptime(made, '%Y-%m-%dT%H:%M:%SZ'))) / 86400e6 AS lag FROM f)
+SELECT product_id, count(*) AS reviews, count(*) - count(lag) AS undated, avg(lag) AS avg_lag, median(lag) AS median_lag, max(lag) AS max_lag
+FROM l GROUP BY ALL
+"""
+
+COMPLAINT_WORDS_SQL = f"""
+WITH {_REVIEWS_SQL},
+f AS (SELECT product_id, review_id, arg_min(rating, (created_at, id, position)) AS rating,
+        arg_min(coalesce(json_extract_string(x, '$.content'), ''), (created_at, id, position)) AS content
+      FROM v WHERE json_type(x, '$.rating') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND rating IN (1, 2, 3, 4, 5) GROUP BY ALL),
+b AS (SELECT product_id, coalesce(json_extract_string(arg_max(data, (created_at, id)), '$.brand.name'), '') AS brand_name
+      FROM product_snapshots GROUP BY ALL),
+k AS (SELECT brand_name, rating < 3 AS bad,
+        list_distinct(regexp_extract_all(lower(nfc_normalize(content)), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS words
+      FROM f JOIN b ON b.product_id = f.product_id WHERE rating <> 3),
+n AS (SELECT brand_name, count(*) FILTER (bad) AS bad, count(*) FILTER (NOT bad) AS good FROM k GROUP BY ALL),
+w AS (SELECT brand_name, bad, unnest(words) AS word FROM k),
+c AS (SELECT brand_name, word, count(*) FILTER (bad) AS bad_reviews, count(*) FILTER (NOT bad) AS good_reviews FROM w GROUP BY ALL)
+SELECT c.brand_name, word, bad_reviews, good_reviews, bad_reviews / bad AS bad_share,
+  coalesce(good_reviews / nullif(good, 0), 0) AS good_share, bad_reviews / bad - coalesce(good_reviews / nullif(good, 0), 0) AS excess
+FROM c JOIN n ON n.brand_name = c.brand_name WHERE bad_reviews > 0
+"""

@@ -25,6 +25,10 @@ _ATTEMPTS = _schema(
     ("fetched_at", _TS), ("landed_at", _TS),
 )
 
+_SNAPSHOTS = _schema(
+    ("id", _L), ("product_id", _S), ("session_id", _S), ("source_name", _S), ("data", _S), ("created_at", _TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "landed_pages": _ATTEMPTS,
     "listing_runs": _ATTEMPTS,
@@ -36,10 +40,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("listing_id", _L), ("session_id", _S), ("source_name", _S), ("product_id", _S),
         ("brand_id", _S), ("created_at", _TS), ("data", _S),
     ),
-    "product_snapshots": _schema(
-        ("id", _L), ("product_id", _S), ("session_id", _S), ("source_name", _S),
-        ("data", _S), ("created_at", _TS),
-    ),
+    "product_snapshots": _SNAPSHOTS,
+    "snapshot_archive": _SNAPSHOTS,
     "review_pages": _schema(
         ("id", _L), ("data", _S), ("product_id", _S), ("product_snapshot_id", _L),
         ("session_id", _S), ("pages", _I), ("created_at", _TS),
@@ -67,12 +69,14 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 # Stored tables as jobs write them: the promoted columns ride along.
+_WRITTEN_SNAPSHOTS = T.StructType(
+    _SNAPSHOTS.fields + [T.StructField("price", T.DecimalType(18, 2), True), T.StructField("bought", _I, True)]
+)
+
 WRITTEN_SCHEMAS: dict[str, T.StructType] = {
     "listings": T.StructType(SCHEMAS["listings"].fields + [T.StructField("product_url", _S, True)]),
-    "product_snapshots": T.StructType(
-        SCHEMAS["product_snapshots"].fields
-        + [T.StructField("price", T.DecimalType(18, 2), True), T.StructField("bought", _I, True)]
-    ),
+    "product_snapshots": _WRITTEN_SNAPSHOTS,
+    "snapshot_archive": _WRITTEN_SNAPSHOTS,
     "review_pages": SCHEMAS["review_pages"],
     "home_payloads": SCHEMAS["home_payloads"],
     "session_events": SCHEMAS["session_events"],

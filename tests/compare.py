@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "landed_pages", "listing_runs", "session_events", "listings", "product_snapshots", "review_pages",
+    "landed_pages", "listing_runs", "session_events", "listings", "product_snapshots", "snapshot_archive", "review_pages",
     "home_payloads", "listing_batches", "deletion_requests", "brand_target_lines", "shop_sources",
 ]
 

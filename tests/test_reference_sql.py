@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwatch.operators import audit, catalog, history, ingest, reviews, sessions
+from shelfwatch.operators import audit, catalog, history, ingest, prices, reviews, sessions
 from shelfwatch.sources import landed
 from tests.compare import assert_same, duckdb_rows
 
@@ -20,6 +20,12 @@ CASES = {
     "price_change_frequency": (history.price_change_frequency, history.PRICE_CHANGE_FREQUENCY_SQL),
     "review_author_repeats": (reviews.review_author_repeats, reviews.REVIEW_AUTHOR_REPEATS_SQL),
     "review_rating_trend": (reviews.review_rating_trend, reviews.REVIEW_RATING_TREND_SQL),
+    "review_capture_lag": (reviews.review_capture_lag, reviews.REVIEW_CAPTURE_LAG_SQL),
+    "complaint_words": (reviews.complaint_words, reviews.COMPLAINT_WORDS_SQL),
+    "discount_claims_audit": (prices.discount_claims_audit, prices.DISCOUNT_CLAIMS_AUDIT_SQL),
+    "brand_price_index": (prices.brand_price_index, prices.BRAND_PRICE_INDEX_SQL),
+    "brand_price_elasticity": (prices.brand_price_elasticity, prices.BRAND_PRICE_ELASTICITY_SQL),
+    "snapshot_freshness": (prices.snapshot_freshness, prices.SNAPSHOT_FRESHNESS_SQL),
     "scan_landed_pages": (landed.scan_landed_pages, landed.SCAN_LANDED_PAGES_SQL),
     "fetch_health": (landed.fetch_health, landed.FETCH_HEALTH_SQL),
     "retry_chains": (landed.retry_chains, landed.RETRY_CHAINS_SQL),
