@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Unicode white space, as str.strip() removes it (Java's \s is ASCII unless (?U)).
 _WS = r"[\s\x1c-\x1f]"
@@ -150,7 +151,7 @@ def url_path(url: "Column | str") -> Column:
     return F.regexp_extract(_c(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)", 1)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
 

@@ -180,7 +180,8 @@ def extract_listings_b(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def card_offers(cards: DataFrame) -> DataFrame:
+def card_offers(cards: DataFrame, *keep: str) -> DataFrame:
+    """Each card's offer, with the card columns to ``keep`` after it."""
     price_text = F.coalesce("raw_price_text", F.lit("0₫"))
     digits = F.regexp_replace(price_text, "[^0-9]", "")
     return cards.select(
@@ -190,6 +191,7 @@ def card_offers(cards: DataFrame) -> DataFrame:
         F.coalesce("raw_market_text", price_text).alias("market_text"),
         F.when(digits == "", F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint")).alias("price"),
         "sold_out",
+        *keep,
     )
 
 

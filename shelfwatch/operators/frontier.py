@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions import text
+from shelfwatch.functions import text, timecols
 from shelfwatch.operators import extract as X
 from shelfwatch.operators.catalog import brand_targets, matched_listings
-from shelfwatch.operators.ingest import reviewed_products
+from shelfwatch.operators.ingest import observations, reviewed_products
+from shelfwatch.operators.ordering import with_previous
 from shelfwatch.operators.reviews import latest_pages
 from shelfwatch.sources.store import materialize
 from shelfwatch.sources.tables import SECOND_SHOP, Tables
@@ -214,3 +215,64 @@ def next_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     product = product_urls(matched_listings(t.listings, targets), t.shop_sources)
     review = review_urls(*_review_inputs(t))
     return materialize(fetch_plan(listing, product, review), "next_fetch_plan")
+
+
+def card_changes(cards: DataFrame, runs: DataFrame) -> DataFrame:
+    """Cards that are new or differ in price or sold-out mark from the product's
+    card in the latest earlier run that shows it.
+
+    ``cards`` has session_id, product_id, fetched_at, fetch_id, position, url, price
+    and sold_out, ``runs`` session_id and started. The window orders the runs that
+    show a product, one card for each."""
+    first = F.min_by(F.struct("url", "price", "sold_out"), F.struct("fetched_at", "fetch_id", "position"))
+    shown = cards.groupBy("session_id", "product_id").agg(first.alias("card")).join(runs, "session_id")
+    earlier = F.lag("card").over(Window.partitionBy("product_id").orderBy("started", "session_id"))
+    d = shown.withColumn("earlier", earlier)
+    price = ~F.col("card.price").eqNullSafe(F.col("earlier.price"))
+    sold_out = ~F.col("card.sold_out").eqNullSafe(F.col("earlier.sold_out"))
+    change = F.when(F.col("earlier").isNull(), "new").when(price & sold_out, "both").when(price, "price").when(sold_out, "sold_out")
+    return d.select(
+        "session_id", "product_id", "card.url", change.alias("change"), F.col("earlier.price").alias("previous_price"), "card.price",
+        F.col("earlier.sold_out").alias("previous_sold_out"), "card.sold_out").where("change is not null")
+
+
+def changed_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second-shop products whose card is new or changed in a weekly listing run.
+    The product URLs of the latest run are written for the fetcher, in a fresh
+    folder ``changed_card_urls/<id>`` of the work folder."""
+    t = Tables(spark, data_dir)
+    runs = t.listing_runs.groupBy("session_id").agg(
+        F.min("fetched_at").alias("started"), F.max(F.col("source_name") == SECOND_SHOP).alias("of_shop"))
+    cards = X.cards_b(X.listing_pages(t.listing_runs, SECOND_SHOP)).where("reason is null")
+    changes = materialize(card_changes(X.card_offers(cards, "session_id", "product_id", "fetched_at", "url"), runs))
+    latest = runs.where("of_shop").agg(F.max_by("session_id", F.struct("started", "session_id")).alias("session_id"))
+    urls = changes.join(latest, "session_id", "left_semi").select(F.lit(SECOND_SHOP).alias("source_name"), "url", "product_id")
+    materialize(product_urls(urls, t.shop_sources), "changed_card_urls")
+    return changes
+
+
+def price_change_rates(observed: DataFrame, until: DataFrame) -> DataFrame:
+    """Per product how often its price changed while it was observed, and how many
+    changes that makes from its last observation to ``until`` (one row, ``now``)."""
+    known = observed.where("price != 0").select(
+        F.struct("source_name", "product_id").alias("product"), "fetched_at", "fetch_id", "price")
+    steps = with_previous(known, "product", "fetched_at", "fetch_id", ["price"])
+    days = timecols.days_between("last.fetched_at", "first_at")
+    by_product = steps.groupBy("product").agg(
+        F.count("*").alias("observations"), F.count_if(F.col("price") != F.col("previous.price")).alias("changes"),
+        F.min("fetched_at").alias("first_at"),
+        F.max_by(F.struct("price", "fetched_at"), F.struct("fetched_at", "fetch_id")).alias("last"))
+    return by_product.crossJoin(F.broadcast(until)).select(
+        "product.*", "observations", "changes", "last.price", F.col("last.fetched_at").alias("last_fetched_at"), days.alias("observed_days"),
+        F.when(days != 0, F.col("changes") / days).alias("changes_per_day"), "now",
+    ).withColumn("missed_changes", F.col("changes_per_day") * timecols.days_between("now", "last_fetched_at")).drop("now")
+
+
+def recrawl_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many price changes each fetched product has probably had since its last
+    fetch. The fetcher reads them from ``recrawl_priorities/<id>`` in the work folder."""
+    t = Tables(spark, data_dir)
+    observed = materialize(observations(t.landed_pages, X.shop_profiles(t)).select(
+        "source_name", "product_id", "fetched_at", "fetch_id", "price"))
+    until = t.landed_pages.agg(F.max("fetched_at").alias("now"))
+    return materialize(price_change_rates(observed, until), "recrawl_priorities")

@@ -1,13 +1,21 @@
-"""Upkeep of the stored tables: deletions, duplicates and missing columns."""
+"""Upkeep of the stored tables: deletions, duplicates, missing columns and wrong payloads."""
 
 from __future__ import annotations
 
+import json
+import re
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from shelfwatch.functions import jsonv, text
 from shelfwatch.operators.audit import ID_COLUMNS, cascade_removals, cleanup_removals
 from shelfwatch.operators.catalog import product_url_columns
+from shelfwatch.operators.history import promoted_snapshots
 from shelfwatch.sources.store import VersionedTables, materialize, new_run_folder
+from shelfwatch.sources.tables import FIRST_SHOP, SECOND_SHOP
 
 
 def _without(df: DataFrame, removed: DataFrame, table: str) -> DataFrame:
@@ -34,3 +42,69 @@ def maintain_tables(tables: VersionedTables) -> DataFrame:
 def store_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the upkeep job once, with the new tables in a fresh folder; the removed rows."""
     return maintain_tables(VersionedTables(spark, data_dir, new_run_folder(spark, "store_maintenance")))
+
+
+#: Characters that a wrong cut of '/products/' removed from the start of product URLs.
+LOST_FROM_URLS = "/products"
+
+
+@F.pandas_udf(StringType())
+def _rewritten(data: pd.Series, suffix: pd.Series, url: pd.Series) -> pd.Series:
+    """Payloads with all price labels divided by 100 where a label suffix is given,
+    and with a new URL where one is given. Missing payloads stay missing."""
+
+    def rewrite(text: str | None, suffix: str | None, url: str | None) -> str | None:
+        if text is None:
+            return None
+        payload = json.loads(text)
+        variant = payload.get("variant")
+        variants = variant.get("variants") if isinstance(variant, dict) else None
+        for item in [payload, *(variants if isinstance(variants, list) else [])] if suffix is not None else []:
+            for key in ("final_price", "market_price"):
+                label = item.get(key) if isinstance(item, dict) else None
+                digits = re.sub("[^0-9]", "", label) if isinstance(label, str) else ""
+                if digits:
+                    item[key] = f"{int(digits) // 100_000:,}".replace(",", ".") + ".000" + suffix
+        if url is not None:
+            payload["url"] = url
+        return json.dumps(payload, ensure_ascii=False)
+
+    return pd.Series([rewrite(*row) for row in zip(data, suffix, url)], dtype=object)
+
+
+def repaired_snapshots(snapshots: DataFrame, listings: DataFrame, shops: DataFrame) -> DataFrame:
+    """(id, data) of the snapshots whose payload needs a repair, with the repaired one."""
+    listed = product_url_columns(listings).where("product_url is not null").groupBy("source_name", "product_id").agg(
+        text.product_handle(F.min_by("product_url", "listing_id")).alias("handle"))
+    d = promoted_snapshots(snapshots).join(F.broadcast(shops.select("source_name", "label_suffix")), "source_name", "left").join(
+        listed, ["source_name", "product_id"], "left")
+    label = jsonv.text(F.col("v"), "$.final_price")
+    hundredfold = F.col("price").cast("decimal(38,2)") * 100
+    wrong_labels = (F.col("source_name") == FIRST_SHOP) & (label == text.price_label(hundredfold, "label_suffix")) & (
+        label != text.price_label("price", "label_suffix"))
+    url = jsonv.text(F.col("v"), "$.url")
+    cut_url = (F.col("source_name") == SECOND_SHOP) & (url != F.col("handle")) & (
+        url == F.regexp_replace("handle", f"^[{LOST_FROM_URLS}]+", ""))
+    marked = d.select("id", "data", F.when(wrong_labels, F.col("label_suffix")).alias("suffix"), F.when(cut_url, F.col("handle")).alias("url"))
+    return marked.where("suffix is not null or url is not null").select("id", _rewritten("data", "suffix", "url").alias("data"))
+
+
+def repair_payloads(tables: VersionedTables) -> DataFrame:
+    """Repair both snapshot tables and switch to them together: price labels that
+    are 100 times too large and URLs that lost their first letters. Returns the
+    changed rows with their labels and URL; a second run changes nothing."""
+    changed, repaired = [], {}
+    for name in ("product_snapshots", "snapshot_archive"):
+        stored = getattr(tables, name)
+        fixed = materialize(repaired_snapshots(stored, tables.listings, tables.shop_sources))
+        new = fixed.select("id", F.col("data").alias("new_data"))
+        repaired[name] = stored.join(new, "id", "left").withColumn("data", F.coalesce("new_data", "data")).select(*stored.columns)
+        changed.append(fixed.withColumn("table_name", F.lit(name)).withColumn("v", jsonv.parse("data")))
+    tables.replace(repaired)
+    return changed[0].unionByName(changed[1]).select(
+        "table_name", "id", *[jsonv.get(F.col("v"), f"$.{key}", "string").alias(key) for key in ("final_price", "market_price", "url")])
+
+
+def repair_snapshot_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the repair job once, with the new tables in a fresh folder; the changed rows."""
+    return repair_payloads(VersionedTables(spark, data_dir, new_run_folder(spark, "repair_snapshot_payloads")))

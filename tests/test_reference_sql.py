@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwatch.operators import audit, catalog, history, ingest, prices, reviews, sessions
+from shelfwatch.operators import audit, catalog, history, ingest, matching, prices, reviews, sessions
 from shelfwatch.sources import landed
 from tests.compare import assert_same, duckdb_rows
 
@@ -21,6 +21,7 @@ CASES = {
     "review_author_repeats": (reviews.review_author_repeats, reviews.REVIEW_AUTHOR_REPEATS_SQL),
     "review_rating_trend": (reviews.review_rating_trend, reviews.REVIEW_RATING_TREND_SQL),
     "review_capture_lag": (reviews.review_capture_lag, reviews.REVIEW_CAPTURE_LAG_SQL),
+    "match_products_across_shops": (matching.match_products_across_shops, matching.MATCH_PRODUCTS_ACROSS_SHOPS_SQL),
     "complaint_words": (reviews.complaint_words, reviews.COMPLAINT_WORDS_SQL),
     "discount_claims_audit": (prices.discount_claims_audit, prices.DISCOUNT_CLAIMS_AUDIT_SQL),
     "brand_price_index": (prices.brand_price_index, prices.BRAND_PRICE_INDEX_SQL),
