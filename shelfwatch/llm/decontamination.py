@@ -2,11 +2,11 @@
 
 Every run of four words of a test item is a seed. Documents are scanned once;
 a bit table of fixed size, built from the seeds, decides which word runs may be
-seeds, and only the passages around those leave the scan. They are joined with
-the seeds of items, where a seed counts if it is not much more common than the
-item's other seeds (stock phrases are). Each passage that shares a rare seed
+seeds, and only the passages around those leave the scan. Equal passages are
+judged once, however many documents have them. Each passage that shares a seed
 with an item is aligned with it word by word (Smith-Waterman), so copies with
-words changed, added or left out are found too.
+words changed, added or left out are found too. Passages that share only a
+stock phrase lack most of the item's words and need no alignment.
 
 Four words suffice: an item of sixteen words or more of which a fifth is
 changed still has four words in a row unchanged somewhere.
@@ -31,8 +31,6 @@ SEED_WORDS = 4
 SIMILARITY = 0.8
 #: Alignment: an equal word gains 1; a changed, added or missing word costs this.
 COST = 0.25
-#: A seed is rare if at most so many times as many passages have it as the item's median seed.
-RARITY = 8
 #: Bits of the table of possible seeds, as a power of two: 8 MB however many items there are.
 TABLE_BITS = 26
 
@@ -109,8 +107,9 @@ def seed_table(found: DataFrame) -> np.ndarray:
 
 
 def passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
-    """(doc, at, words, seeds): the stretches of documents around possible
-    seeds, ``reach`` words to either side; stretches that overlap are one."""
+    """(doc, passage, words, seeds): the stretches of documents around possible
+    seeds, ``reach`` words to either side; stretches that overlap are one.
+    Stretches of equal words have the same ``passage``, a hash of 128 bits."""
     packed = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
 
     def step(ids: pa.Array, texts: list[str]) -> pa.RecordBatch | None:
@@ -126,15 +125,16 @@ def passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
             for group in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
                 start = max(0, int(group[0]) - reach)
                 end = int(group[-1]) + SEED_WORDS + reach
-                rows.append((doc, start, " ".join(words[start:end]), np.unique(found[group]).view(np.int64)))
+                stretch = " ".join("".join(filter(str.isalnum, word)) for word in words[start:end])
+                rows.append((doc, xxhash.xxh3_128_digest(stretch), stretch, np.unique(found[group]).view(np.int64)))
         if not rows:
             return None
-        doc, at, text, own = zip(*rows)
+        doc, passage, text, own = zip(*rows)
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc, pa.int64()), pa.array(at, pa.int64()), pa.array(text, pa.string()), pa.array(own, pa.list_(pa.int64()))],
-            ["doc", "at", "words", "seeds"])
+            [pa.array(doc, pa.int64()), pa.array(passage, pa.binary()), pa.array(text, pa.string()), pa.array(own, pa.list_(pa.int64()))],
+            ["doc", "passage", "words", "seeds"])
 
-    return map_texts(docs, step, "doc long, at long, words string, seeds array<long>")
+    return map_texts(docs, step, "doc long, passage binary, words string, seeds array<long>")
 
 
 def align(item: list[str], passage: list[str]) -> float:
@@ -172,24 +172,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     around = id_and_text(docs, id_col, text_col).where("id is not null")
     near = materialize(passages(around, table, int((reach or 0) * (2 - similarity)) + 1))
 
-    met = near.select("doc", "at", F.explode("seeds").alias("seed")).join(of_items, "seed")
-    spread = met.groupBy("item", "seed").agg(F.count("*").alias("n"))
-    usual = spread.groupBy("item").agg(F.percentile_approx("n", 0.5).alias("usual"))
-    rare = spread.join(usual, "item").where(F.col("n") <= F.greatest(F.lit(RARITY), F.col("usual") * RARITY)).select("item", "seed")
-    pairs = met.join(rare, ["item", "seed"]).select("doc", "at", "item").distinct()
+    texts = materialize(near.select("passage", "words", "seeds").dropDuplicates(["passage"]))
+    pairs = texts.select("passage", F.explode("seeds").alias("seed")).join(of_items, "seed").select("passage", "item").distinct()
+    least = similarity - (1 - similarity) * COST - 1e-9
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, item, text, words = (column.to_pylist() for column in batch.columns)
-            score = [align(["".join(filter(str.isalnum, w)) for w in split_words(t)[0]],
-                           ["".join(filter(str.isalnum, w)) for w in p.split(" ")]) for t, p in zip(text, words)]
-            yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(item, pa.int64()), pa.array(score, pa.float64())],
-                                             ["doc", "item", "score"])
-
-    full = pairs.join(near.select("doc", "at", "words"), ["doc", "at"]).join(items.withColumnRenamed("id", "item"), "item")
-    scored = full.select("doc", "item", "text", "words").mapInArrow(run, "doc long, item long, score double")
-    least = similarity - (1 - similarity) * COST
-    return scored.groupBy("doc", "item").agg(F.max("score").alias("score")).where(F.col("score") >= least - 1e-9)
+            rows = []
+            for passage, item, text, words in zip(*(column.to_pylist() for column in batch.columns)):
+                wanted, given = ["".join(filter(str.isalnum, word)) for word in split_words(text)[0]], words.split(" ")
+                # Only equal words gain anything, so their share is the most that an alignment can score.
+                if sum(map(set(given).__contains__, wanted)) >= least * len(wanted):
+                    rows.append((passage, item, align(wanted, given)))
+            passage, item, score = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(passage, pa.binary()), pa.array(item, pa.int64()), pa.array(score, pa.float64())],
+                                             ["passage", "item", "score"])
+
+    full = pairs.join(texts.select("passage", "words"), "passage").join(items.withColumnRenamed("id", "item"), "item")
+    scored = full.select("passage", "item", "text", "words").mapInArrow(run, "passage binary, item long, score double")
+    # A written table: Spark knows its size and broadcasts it if it is small, however many documents share a passage.
+    held = materialize(scored.where(F.col("score") >= least))
+    return near.select("doc", "passage").join(held, "passage").groupBy("doc", "item").agg(F.max("score").alias("score"))
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,17 @@ def test_edited_items_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(no_documents(spark), tests).count() == 0
 
 
+@pytest.mark.parametrize("edited, exact, around", [(9, 1, 0), (50, 1, 0), (50, 1, 30), (3000, 1, 5)])
+def test_an_edited_item_is_found_in_every_document_that_holds_it(spark, edited, exact, around):
+    pick = random.Random(5)
+    item = words(pick, 40)
+    copy = [f"changed{at}" if at % 5 == 4 else word for at, word in enumerate(item)]
+    docs = [(n, " ".join(words(pick, around) + (copy if n < edited else item) + words(pick, around))) for n in range(edited + exact)]
+    tests = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), tests)
+    assert sorted(row.doc for row in found.collect()) == list(range(edited + exact))
+
+
 def test_alignment_scores():
     item = "a b c d".split()
     assert [decontamination.align(item, text.split()) for text in ("x a b c d y", "a b x d", "a b x c d", "x y", "")] == [1, 0.6875, 0.9375, 0, 0]
