@@ -1,6 +1,6 @@
 """Benchmark decontamination: find test items inside training documents.
 
-Every run of four words of a test item is a seed. Documents are scanned once;
+Every run of four words of a test item is a seed, and of fewer if it is short. Documents are scanned once;
 a bit table of fixed size, built from the seeds, decides which word runs may be
 seeds, and only the passages around those leave the scan. Equal passages are
 judged once, however many documents have them. Each passage that shares a seed
@@ -9,7 +9,8 @@ words changed, added or left out are found too. Passages that share only a
 stock phrase lack most of the item's words and need no alignment.
 
 Four words suffice: an item of sixteen words or more of which a fifth is
-changed still has four words in a row unchanged somewhere.
+changed still has four words in a row unchanged somewhere. Shorter items have
+three, and those of five words two.
 """
 
 from __future__ import annotations
@@ -60,13 +61,20 @@ def split_words(text: str) -> tuple[list[str], np.ndarray]:
     return words, hashes.view(np.uint64)
 
 
-def seeds(hashes: np.ndarray) -> np.ndarray:
-    """A hash for each run of four words, in order."""
-    n = len(hashes) - SEED_WORDS + 1
+def seed_length(n_words: int) -> int:
+    """Words in a row that an item surely keeps if a fifth of its words is
+    changed, four at most. Items of fewer than four words have no seeds."""
+    changed = n_words // 5
+    return min(SEED_WORDS, -(-(n_words - changed) // (changed + 1))) if n_words >= SEED_WORDS else SEED_WORDS
+
+
+def seeds(hashes: np.ndarray, length: int = SEED_WORDS) -> np.ndarray:
+    """A hash for each run of so many words, in order."""
+    n = len(hashes) - length + 1
     if n < 1:
         return np.zeros(0, np.uint64)
     total = np.zeros(n, np.uint64)
-    for k in range(SEED_WORDS):
+    for k in range(length):
         total = (total ^ hashes[k: k + n]) * _MIX[k]
         total ^= total >> np.uint64(29)
     return total
@@ -83,7 +91,7 @@ def item_seeds(items: DataFrame) -> DataFrame:
 
     def step(ids: pa.Array, texts: list[str]) -> pa.RecordBatch:
         rows = [(i, s, len(h)) for i, text in zip(ids.to_pylist(), texts) for h in [split_words(text)[1]]
-                for s in np.unique(seeds(h)).view(np.int64).tolist()]
+                for s in np.unique(seeds(h, seed_length(len(h)))).view(np.int64).tolist()]
         columns = list(zip(*rows)) or [(), (), ()]
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["item", "seed", "n_words"])
 
@@ -106,9 +114,9 @@ def seed_table(found: DataFrame) -> np.ndarray:
     return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool) if words.num_rows else np.zeros(0, bool)
 
 
-def passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
+def passages(docs: DataFrame, table: np.ndarray, reach: int, lengths: set[int]) -> DataFrame:
     """(doc, passage, words, seeds): the stretches of documents around possible
-    seeds, ``reach`` words to either side; stretches that overlap are one.
+    seeds of these lengths, ``reach`` words to either side; stretches that overlap are one.
     Stretches of equal words have the same ``passage``, a hash of 128 bits."""
     packed = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
 
@@ -117,16 +125,24 @@ def passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataFrame:
         rows = []
         for doc, text in zip(ids.to_pylist(), texts):
             words, hashes = split_words(text)
-            found = seeds(hashes)
-            one, two = _bits(found)
-            hits = np.flatnonzero((bits[one >> 3] << (one & 7) & 128).astype(bool) & (bits[two >> 3] << (two & 7) & 128).astype(bool))
+            places, values = [], []
+            for length in lengths:
+                found = seeds(hashes, length)
+                one, two = _bits(found)
+                at = np.flatnonzero((bits[one >> 3] << (one & 7) & 128).astype(bool) & (bits[two >> 3] << (two & 7) & 128).astype(bool))
+                places.append(at)
+                values.append(found[at])
+            hits = np.concatenate(places)
             if not len(hits):
                 continue
-            for group in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
+            order = np.argsort(hits)
+            hits, own = hits[order], np.concatenate(values)[order]
+            cuts = np.flatnonzero(np.diff(hits) > reach) + 1
+            for group, held in zip(np.split(hits, cuts), np.split(own, cuts)):
                 start = max(0, int(group[0]) - reach)
                 end = int(group[-1]) + SEED_WORDS + reach
                 stretch = " ".join("".join(filter(str.isalnum, word)) for word in words[start:end])
-                rows.append((doc, xxhash.xxh3_128_digest(stretch), stretch, np.unique(found[group]).view(np.int64)))
+                rows.append((doc, xxhash.xxh3_128_digest(stretch), stretch, np.unique(held).view(np.int64)))
         if not rows:
             return None
         doc, passage, text, own = zip(*rows)
@@ -167,10 +183,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """
     items = materialize(id_and_text(items, item_col, item_text_col).where("id is not null").distinct())
     of_items = materialize(item_seeds(items))
-    reach = of_items.agg(F.max("n_words")).first()[0]
+    sizes = {row["n_words"] for row in of_items.select("n_words").distinct().collect()}
+    reach = max(sizes, default=0)
     table = seed_table(of_items) if reach else np.zeros(1 << TABLE_BITS, bool)
     around = id_and_text(docs, id_col, text_col).where("id is not null")
-    near = materialize(passages(around, table, int((reach or 0) * (2 - similarity)) + 1))
+    near = materialize(passages(around, table, int(reach * (2 - similarity)) + 1, set(map(seed_length, sizes)) or {SEED_WORDS}))
 
     texts = materialize(near.select("passage", "words", "seeds").dropDuplicates(["passage"]))
     pairs = texts.select("passage", F.explode("seeds").alias("seed")).join(of_items, "seed").select("passage", "item").distinct()

@@ -49,6 +49,17 @@ def test_an_edited_item_is_found_in_every_document_that_holds_it(spark, edited,
     assert sorted(row.doc for row in found.collect()) == list(range(edited + exact))
 
 
+def test_short_items_are_found_with_a_fifth_of_their_words_changed(spark):
+    pick = random.Random(8)
+    items, docs = [], []
+    for n, changed in enumerate([(3, 7, 11), (4, 9), (3, 6), (2,), ()]):
+        item = words(pick, (15, 14, 10, 5, 4)[n])
+        items.append((n, " ".join(item)))
+        docs.append((n, " ".join(words(pick, 20) + ["changed" if at in changed else word for at, word in enumerate(item)] + words(pick, 20))))
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((row.doc, row.item) for row in found.collect()) == [(n, n) for n in range(5)]
+
+
 def test_alignment_scores():
     item = "a b c d".split()
     assert [decontamination.align(item, text.split()) for text in ("x a b c d y", "a b x d", "a b x c d", "x y", "")] == [1, 0.6875, 0.9375, 0, 0]
