@@ -5,7 +5,8 @@ elements with the same path of tags, classes and ids. For each node, the
 entropy of its presentation (the sequence of elements in it) and of its
 content over the host's pages gives its importance. A node that looks and
 reads alike everywhere has little: it is a part of the site, not of the page,
-and its text is removed.
+and its text is removed. Pages with the same body count once, or an article
+with many copies on a host would look like a part of the site.
 
 Entropy can't judge a host with few pages, nor a menu or an advert that reads
 differently on every page. For those, elements speak by their names: tags such
@@ -150,11 +151,16 @@ def parse_page(html: str) -> Page:
     return page
 
 
+def body_blocks(page: Page) -> list[tuple[int, bool, str]]:
+    """The blocks of the page's main part if it marks one, else all."""
+    return [block for block in page.blocks if block[1]] or page.blocks
+
+
 def main_text(page: Page, unimportant: set[int]) -> str:
     """The page's text: of its main part if it marks one, else of all its
     blocks, without unimportant nodes. What makes up most of the text stays in
     any case, so pages that are copies of each other keep theirs."""
-    blocks = [block for block in page.blocks if block[1]] or page.blocks
+    blocks = body_blocks(page)
     total = sum(len(text) for _, _, text in blocks)
     sizes: Counter = Counter()
     for node, _, text in blocks:
@@ -169,28 +175,31 @@ def host(url: Column) -> Column:
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
     """(host, nodes): the nodes of each host's style tree whose text belongs to
-    the site, from a frame of host and html. Nodes are counted where pages are
-    read, so a large host moves as many rows as its tree has variants."""
+    the site, from a frame of host and html. Pages leave the scan as hashes of
+    their nodes, one row for each distinct body."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter = Counter()
+            bodies: dict[tuple[str, bytes], list[tuple[int, int, int]]] = {}
             for name, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 page = parse_page(html)
                 content: dict[int, list[str]] = {}
                 for node, _, text in page.blocks:
                     content.setdefault(node, []).append(text)
-                for node, texts in content.items():
-                    counts[name, node, "content", xxhash.xxh64_intdigest("\n".join(texts)) >> 1] += 1
-                    counts[name, node, "presentation", xxhash.xxh64_intdigest(" ".join(page.children.get(node, []))) >> 1] += 1
-            if counts:
-                name, node, kind, variant = zip(*counts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(name), pa.array(node, pa.int64()), pa.array(kind), pa.array(variant, pa.int64()), pa.array(counts.values(), pa.int64())],
-                    ["host", "node", "kind", "variant", "n"])
-
-    variants = (pages.mapInArrow(run, "host string, node long, kind string, variant long, n long")
-                .groupBy("host", "node", "kind", "variant").agg(F.sum("n").alias("n")))
+                nodes = sorted((node, xxhash.xxh64_intdigest("\n".join(texts)) >> 1, xxhash.xxh64_intdigest(" ".join(page.children.get(node, []))) >> 1)
+                               for node, texts in content.items())
+                if nodes:
+                    key = name, xxhash.xxh3_128_digest("\n".join(text for _, _, text in body_blocks(page)))
+                    bodies[key] = min(nodes, bodies.get(key, nodes))
+            if bodies:
+                name, body = zip(*bodies)
+                yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(body, pa.binary()), pa.array(bodies.values(), hashes)], ["host", "body", "nodes"])
+
+    hashes = pa.list_(pa.struct([(name, pa.int64()) for name in ("node", "content", "presentation")]))
+    distinct = (pages.mapInArrow(run, "host string, body binary, nodes array<struct<node: long, content: long, presentation: long>>")
+                .groupBy("host", "body").agg(F.min("nodes").alias("nodes")).select("host", F.inline("nodes")))
+    variants = (distinct.select("host", "node", F.stack(F.lit(2), F.lit("content"), "content", F.lit("presentation"), "presentation").alias("kind", "variant"))
+                .groupBy("host", "node", "kind", "variant").agg(F.count("*").alias("n")))
     # The entropy of variants over m pages, to base m: 0 if all are alike, 1 if all differ.
     m = F.sum("n")
     entropy = (F.log(m) - F.sum(F.col("n") * F.log("n")) / m) / F.log(m)

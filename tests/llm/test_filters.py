@@ -111,6 +111,14 @@ def test_text_that_a_site_repeats_is_removed(spark):
     assert (found[50], found[51], found[52]) == ("", "Welcome to our site only page only page again", "")
 
 
+def test_copies_of_an_article_keep_all_its_parts(spark):
+    article = "<article><div class=a1><p>First part</p></div><blockquote>Quoted words</blockquote><div class=b2><p>Second part</p></div></article>"
+    pages = [(n, f"https://x.example/{n}", article) for n in range(10)]
+    pages += [(n, f"https://y.example/{n}", article.replace("article", "section")) for n in range(10, 20)]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(found) == 20 and {row.text for row in found} == {"First part Quoted words Second part"}
+
+
 def test_licences(spark):
     texts = {
         1: "Intro.\nReleased under the MIT License.", 2: "This work is licensed under the GNU General Public License, version 3.",
