@@ -119,6 +119,44 @@ def test_copies_of_an_article_keep_all_its_parts(spark):
     assert len(found) == 20 and {row.text for row in found} == {"First part Quoted words Second part"}
 
 
+GNU_NOTICE = """ * This {0} is free software{1} you can redistribute it and/or modify
+ * it under the terms of the GNU {2}
+ * License as published by the Free Software Foundation{3} either
+ * version {4} of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize("expected, texts", [
+    ("MIT", ["This project is licensed under the MIT License - see the LICENSE.md file for details.",
+             "This source code is licensed under the MIT license found in the\nLICENSE file in the root directory of this source tree."]),
+    ("Apache-2.0", ["The ASF licenses this file to You under the Apache License, Version 2.0\n(the \"License\"); you may not use this file except in compliance with\nthe License."]),
+    ("GPL-2.0", [GNU_NOTICE.format("program", ";", "General Public", ";", 2)]),
+    ("GPL-3.0", [GNU_NOTICE.format("program", ":", "General Public", ",", 3), "Foo is released under the GPLv3."]),
+    ("LGPL", [GNU_NOTICE.format("library", ";", "Lesser General Public", ";", 2.1), GNU_NOTICE.format("library", ":", "Lesser General Public", ",", 3)]),
+    ("AGPL-3.0", [GNU_NOTICE.format("program", ":", "Affero General Public", ",", 3)]),
+    ("MPL-2.0", ["/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+                 " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"]),
+    ("EPL-2.0", ["This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is available at\nhttps://www.eclipse.org/legal/epl-2.0/"]),
+    ("BSL-1.0", ["Distributed under the Boost Software License, Version 1.0."]),
+    ("BSD", ["Use of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file.",
+             "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"]),
+    ("ISC", ["Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice appear."]),
+    ("Unlicense", ["This is free and unencumbered software released into the public domain."]),
+    ("CC-BY-4.0", ["This work is licensed under a Creative Commons Attribution 4.0 International License."]),
+    ("CC-BY-NC-SA-4.0", ["This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."]),
+])
+def test_standard_notices(spark, expected, texts):
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((row.id, row.license, row.times) for row in found) == [(n, expected, 1) for n in range(len(texts))]
+
+
+def test_spdx_lines_name_their_licences(spark):
+    texts = ["// SPDX-License-Identifier: MIT\nint x;", "/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */",
+             "# SPDX-License-Identifier: (Apache-2.0 OR BSD-3-Clause)", "<!-- SPDX-License-Identifier: Zlib -->\n<!-- SPDX-License-Identifier: Zlib -->"]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((row.id, row.license, row.times) for row in found) == [
+        (0, "MIT", 1), (1, "GPL-2.0", 1), (2, "Apache-2.0", 1), (2, "BSD", 1), (3, "Zlib", 2)]
+
+
 def test_licences(spark):
     texts = {
         1: "Intro.\nReleased under the MIT License.", 2: "This work is licensed under the GNU General Public License, version 3.",
