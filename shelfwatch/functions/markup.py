@@ -1,15 +1,24 @@
-"""A small, forgiving HTML tree and CSS-selector matcher for shop pages.
+"""CSS selectors over a page's markup, answered in one pass that builds no tree.
 
-Runs inside Python workers (see ``shelfwatch.functions.pages``), one page at a
-time. It reads markup the way browsers do for the cases shop pages need:
+A ``PageQuery`` holds all selectors that a page is asked. It reads the tags in
+order and keeps only the names of the open elements and, for each selector, how
+many of its parts the open elements have matched. That is enough to tell whether
+the next element is a match; only matches, and the texts inside those whose text
+is wanted, are kept. The time is linear in the page's length, for malformed pages
+too.
+
+Markup is read the way browsers do for the cases shop pages need:
 
 * void elements (``input``, ``img`` ...) never hold children;
 * an end tag closes every element opened after its match; an end tag with no
   open match is ignored, so unclosed elements end with their parent;
 * ``li``, ``option``, ``dt``/``dd`` close an open sibling of their kind, and a
   block element closes an open ``p``;
-* a page cut off inside a start tag drops that tag; a page cut off inside a
+* a quote belongs to an attribute value only right after ``=``;
+* a page cut off inside a tag or comment ends there; a page cut off inside a
   script keeps the script text that arrived;
+* what is inside ``script``, ``style`` and ``template`` is not markup, and is no
+  element's text;
 * entities in text and attribute values are decoded.
 
 Selectors support the forms the shops need: ``tag``, ``.class``, ``#id``,
@@ -19,7 +28,9 @@ Selectors support the forms the shops need: ``tag``, ``.class``, ``#id``,
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from bisect import bisect_right
+from collections import defaultdict
+from html import unescape
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -29,232 +40,261 @@ CLOSES_P = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul".split()
 )
-# Text inside these never counts as element text.
-NON_TEXT_TAGS = frozenset(("script", "style", "template"))
-
-
-class Node:
-    __slots__ = ("tag", "attrs", "children", "parent", "classes")
-
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
-        self.tag = tag
-        self.attrs = attrs
-        self.children: list = []
-        self.parent = parent
-        cls = attrs.get("class")
-        self.classes = frozenset(cls.split()) if cls else frozenset()
-
-    def get(self, name: str):
+#: Start tag -> the open elements that it closes, and those that protect them (None: any other).
+IMPLIED_END = {
+    **{tag: (("p",), ("button", "div", "section", "article", "main", "body", "td", "th", "li")) for tag in CLOSES_P},
+    "li": (("li",), ("ul", "ol")),
+    "dt": (("dt", "dd"), ("dl",)),
+    "dd": (("dt", "dd"), ("dl",)),
+    "option": (("option",), None),
+    "optgroup": (("option", "optgroup"), None),
+}
+
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+"""
+#: One piece of markup: (1-3) a raw element's name, attributes and content, (4, 5)
+#: a start tag's name and attributes, (6) an end tag's name; comments,
+#: declarations and whatever the page's end cuts off have no group.
+TAG = re.compile(
+    rf"""<(?:((?i:script|style|template))(?=[\s/>])({_ATTRIBUTES})>((?:[^<]++|<(?!/(?i:\1)[\s/>]))*+)(?:</[^>]*+>)?+"""
+    rf"""|([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>"""
+    r"""|/([a-zA-Z][^\s/>]*+)[^>]*+>"""
+    r"""|!--(?:-?>|.*?(?:--!?>|\Z))"""
+    r"""|[!?/][^>]*+>"""
+    r"""|[a-zA-Z!?/].*+)""", re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?+""")
+
+
+def read_attributes(text: str) -> dict[str, str]:
+    """Attributes of a start tag by lower-case name; of repeated names the first counts."""
+    found: dict[str, str] = {}
+    for name, double, single, bare in _ATTRIBUTE.findall(text):
+        value = double or single or bare
+        found.setdefault(name.lower(), unescape(value) if "&" in value else value)
+    return found
+
+
+class Element:
+    """A match: its attributes, its place in the page and, if wanted, its text."""
+
+    __slots__ = ("start", "end", "attrs", "read", "_texts", "_first", "_last")
+
+    def __init__(self, start: int, attrs: dict[str, str], texts: list[str], read: bool):
+        self.start, self.end, self.attrs, self.read = start, start, attrs, read
+        self._texts, self._first, self._last = texts, len(texts), len(texts)
+
+    def close(self, end: int) -> None:
+        self.end, self._last = end, len(self._texts)
+
+    def hold(self, text: str, end: int) -> None:
+        self.end, self._texts, self._first, self._last = end, [text], 0, 1
+
+    def get(self, name: str) -> str | None:
         return self.attrs.get(name)
 
-    def iter_elements(self):
-        """Descendant elements in document order (self excluded)."""
-        stack = [iter(self.children)]
-        while stack:
-            for child in stack[-1]:
-                if isinstance(child, Node):
-                    yield child
-                    stack.append(iter(child.children))
-                    break
-            else:
-                stack.pop()
-
     def text(self) -> str:
-        """Every text node stripped at both ends, joined with nothing."""
-        out: list[str] = []
-        stack = [iter(self.children)]
-        while stack:
-            for child in stack[-1]:
-                if isinstance(child, Node):
-                    if child.tag not in NON_TEXT_TAGS:
-                        stack.append(iter(child.children))
-                        break
-                else:
-                    s = child.strip()
-                    if s:
-                        out.append(s)
-            else:
-                stack.pop()
-        return "".join(out)
-
-    def raw_text(self) -> str:
-        """Concatenated direct text children, unstripped (script bodies)."""
-        return "".join(c for c in self.children if isinstance(c, str))
-
-    def select(self, selector: "str | Selector") -> list["Node"]:
-        sel = compile_selector(selector) if isinstance(selector, str) else selector
-        return [el for el in self.iter_elements() if sel.matches(el)]
-
-    def select_one(self, selector: "str | Selector") -> "Node | None":
-        sel = compile_selector(selector) if isinstance(selector, str) else selector
-        for el in self.iter_elements():
-            if sel.matches(el):
-                return el
-        return None
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None)
-        self.stack = [self.root]
-
-    def _open(self, tag: str, attrs: list) -> Node:
-        current = self.stack[-1]
-        if tag in ("li", "option", "dt", "dd", "optgroup"):
-            self._close_implied(tag)
-        elif tag in CLOSES_P:
-            self._close_open_p()
-        current = self.stack[-1]
-        attr_map: dict = {}
-        for k, v in attrs:
-            if k not in attr_map:
-                attr_map[k] = "" if v is None else v
-        node = Node(tag, attr_map, current)
-        current.children.append(node)
-        return node
-
-    def _close_implied(self, tag: str) -> None:
-        top = self.stack[-1]
-        if tag == "li":
-            for i in range(len(self.stack) - 1, 0, -1):
-                t = self.stack[i].tag
-                if t == "li":
-                    del self.stack[i:]
-                    return
-                if t in ("ul", "ol"):
-                    return
-        elif tag in ("option", "optgroup"):
-            if top.tag == "option":
-                self.stack.pop()
-            if tag == "optgroup" and self.stack[-1].tag == "optgroup":
-                self.stack.pop()
-        elif tag in ("dt", "dd"):
-            for i in range(len(self.stack) - 1, 0, -1):
-                t = self.stack[i].tag
-                if t in ("dt", "dd"):
-                    del self.stack[i:]
-                    return
-                if t == "dl":
-                    return
-
-    def _close_open_p(self) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t == "p":
-                del self.stack[i:]
-                return
-            if t in ("button", "div", "section", "article", "main", "body", "td", "th", "li"):
-                return
+        """Every text node stripped at both ends, joined with nothing; a script's text as it is."""
+        return "".join(self._texts[self._first: self._last])
 
-    def handle_starttag(self, tag, attrs):
-        node = self._open(tag, attrs)
-        if tag not in VOID_TAGS:
-            self.stack.append(node)
+    def first_inside(self, matches: list[Element]) -> Element | None:
+        """The first of some selector's matches that lies inside this element."""
+        at = bisect_right(matches, self.start, key=lambda match: match.start)
+        return matches[at] if at < len(matches) and matches[at].start < self.end else None
 
-    def handle_startendtag(self, tag, attrs):
-        # Browsers ignore the self-closing slash on non-void elements.
-        self.handle_starttag(tag, attrs)
 
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
-
-
-def parse_html(text: str | None) -> Node:
-    """Parse markup into a tree; never raises on malformed input."""
-    builder = _TreeBuilder()
-    if not text:
-        return builder.root
-    try:
-        builder.feed(text)
-    except Exception:  # html.parser may assert on pathological declarations
-        return builder.root
-    leftover = builder.rawdata
-    # Cut off inside a script: the text that arrived is still script text.
-    if leftover and builder.cdata_elem is not None:
-        builder.stack[-1].children.append(leftover)
-    elif leftover and not leftover.startswith("<"):
-        builder.stack[-1].children.append(leftover)
-    # A leftover starting with '<' is a start tag or comment cut off: absent.
-    return builder.root
-
-
-_TOKEN = re.compile(
+_PART = re.compile(
     r"""(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)|\.(?P<cls>[\w-]+)|\#(?P<id>[\w-]+)"""
     r"""|\[(?P<attr>[\w-]+)(?:=(?P<q>["']?)(?P<val>.*?)(?P=q))?\]"""
 )
 
 
 class Compound:
-    __slots__ = ("tag", "classes", "id", "attrs")
+    """One part of a selector: what a single element must have."""
+
+    __slots__ = ("tag", "classes", "attrs", "key")
 
     def __init__(self, text: str):
-        self.tag = None
-        self.classes: list[str] = []
-        self.id = None
+        self.tag: str | None = None
+        self.classes: set[str] = set()
         self.attrs: list[tuple[str, str | None]] = []
         pos = 0
         while pos < len(text):
-            m = _TOKEN.match(text, pos)
-            if not m:
+            part = _PART.match(text, pos)
+            if not part:
                 raise ValueError(f"unsupported selector: {text!r}")
-            if m.group("tag"):
-                self.tag = m.group("tag").lower()
-            elif m.group("cls"):
-                self.classes.append(m.group("cls"))
-            elif m.group("id"):
-                self.id = m.group("id")
+            if part["tag"]:
+                self.tag = part["tag"].lower()
+            elif part["cls"]:
+                self.classes.add(part["cls"])
+            elif part["id"]:
+                self.attrs.append(("id", part["id"]))
             else:
-                self.attrs.append((m.group("attr").lower(), m.group("val")))
-            pos = m.end()
+                self.attrs.append((part["attr"].lower(), part["val"]))
+            pos = part.end()
+        # An attribute that every match has; none for a bare tag.
+        self.key = "class" if self.classes else self.attrs[0][0] if self.attrs else None
 
-    def matches(self, el: Node) -> bool:
-        if self.tag is not None and el.tag != self.tag:
+    def matches(self, tag: str, attrs: dict[str, str]) -> bool:
+        if self.tag is not None and tag != self.tag:
             return False
-        for c in self.classes:
-            if c not in el.classes:
-                return False
-        if self.id is not None and el.attrs.get("id") != self.id:
+        if self.classes and not self.classes.issubset(attrs.get("class", "").split()):
             return False
-        for name, val in self.attrs:
-            have = el.attrs.get(name)
-            if have is None or (val is not None and have != val):
-                return False
-        return True
-
-
-class Selector:
-    """Compounds joined by the descendant combinator."""
-
-    __slots__ = ("parts",)
-
-    def __init__(self, text: str):
-        self.parts = [Compound(p) for p in text.split()]
-
-    def matches(self, el: Node) -> bool:
-        parts = self.parts
-        if not parts[-1].matches(el):
-            return False
-        i = len(parts) - 2
-        node = el.parent
-        while i >= 0 and node is not None:
-            if parts[i].matches(node):
-                i -= 1
-            node = node.parent
-        return i < 0
-
-
-_CACHE: dict[str, Selector] = {}
-
-
-def compile_selector(text: str) -> Selector:
-    sel = _CACHE.get(text)
-    if sel is None:
-        sel = _CACHE[text] = Selector(text)
-    return sel
+        return all(name in attrs and value in (None, attrs[name]) for name, value in self.attrs)
+
+
+#: Start and end tags, and their effects in each state, that a query remembers.
+KNOWN_TAGS = 20_000
+
+
+class PageQuery:
+    """Selectors by name, to be answered together.
+
+    ``elements`` are asked for their attributes only, ``texts`` for their text as well.
+
+    The state is the number of parts of each selector that open elements match.
+    What a start tag does in a state depends on its characters alone, and shops
+    repeat the same tags, so the query remembers what it has met.
+    """
+
+    def __init__(self, elements: dict[str, str] | None = None, texts: dict[str, str] | None = None):
+        wanted = {**(elements or {}), **(texts or {})}
+        self.names, self.with_text = list(wanted), len(elements or {})
+        self.selectors = [[Compound(part) for part in text.split()] for text in wanted.values()]
+        self.tags: dict[str, tuple] = {}
+        self.steps: dict[tuple[int, ...], dict[str, tuple]] = {}
+        #: What can change a state: elements with these names, or with these attributes.
+        self.waiting: dict[tuple[int, ...], tuple[set[str], set[str]]] = {}
+
+    def _steps(self, state: tuple[int, ...]) -> dict[str, tuple]:
+        if state not in self.steps:
+            parts = [selector[done] for selector, done in zip(self.selectors, state)]
+            self.waiting[state] = {part.tag for part in parts if part.key is None}, {part.key for part in parts if part.key}
+            self.steps[state] = {}
+        return self.steps[state]
+
+    def _step(self, state: tuple[int, ...], name: str, attributes: str) -> tuple[list[int], dict[str, str], tuple[int, ...]]:
+        """The numbers of the selectors that a start tag matches, its attributes, and the state inside it."""
+        tags, keys = self.waiting[state]
+        if name not in tags:
+            lower = attributes.lower()
+            if not any([key in lower for key in keys]):
+                return [], {}, state
+        attrs, matched, inside = read_attributes(attributes), [], list(state)
+        for n, (selector, done) in enumerate(zip(self.selectors, state)):
+            if selector[done].matches(name, attrs):
+                if done == len(selector) - 1:
+                    matched.append(n)
+                else:
+                    inside[n] += 1
+        return matched, attrs, tuple(inside)
+
+    def find(self, page: str | None) -> dict[str, list[Element]]:
+        """The matches of each selector, in the order of the page."""
+        page = page or ""
+        if len(self.tags) + sum(map(len, self.steps.values())) > KNOWN_TAGS:
+            for known in (self.tags, *self.steps.values()):
+                known.clear()
+        found: list[list[Element]] = [[] for _ in self.names]
+        texts: list[str] = []
+        # Names of the open elements, and where in that list each name stands.
+        names: list[str] = []
+        places: defaultdict[str, list[int]] = defaultdict(list)
+        # Open elements that changed the state or matched: their place, the state before, their matches.
+        changed: list[tuple[int, tuple[int, ...], list[Element]]] = []
+        # Readers are the open matches whose text is wanted.
+        state, readers = (0,) * len(self.names), 0
+        tags, steps = self.tags, self._steps(state)
+
+        def close(depth: int, at: int) -> None:
+            nonlocal state, readers, steps
+            while len(names) > depth:
+                places[names.pop()].pop()
+            while changed and changed[-1][0] >= depth:
+                _, state, matches = changed.pop()
+                for match in matches:
+                    match.close(at)
+                    readers -= match.read
+                steps = self.steps[state]
+
+        def end_implied(ended: tuple[str, ...], guards: tuple[str, ...] | None, at: int) -> None:
+            if guards is None:
+                while names and names[-1] in ended:
+                    close(len(names) - 1, at)
+                return
+            guard = max([places[name][-1] for name in guards if places[name]], default=-1)
+            open_at = [places[name][-1] for name in ended if places[name] and places[name][-1] > guard]
+            if open_at:
+                close(min(open_at), at)
+
+        def read(text: str) -> None:
+            text = (unescape(text) if "&" in text else text).strip()
+            if text:
+                texts.append(text)
+
+        before, *chunks = page.split("<")
+        following, end = len(before), 0
+        for chunk in chunks:
+            start, following = following, following + len(chunk) + 1
+            if start < end:
+                continue  # inside a script, a comment or an attribute value
+            tag, closed, _ = chunk.partition(">")
+            tag_end, content, whole = start + len(tag) + 2, None, True
+            named = tags.get(tag) if closed else None
+            if named is None:
+                piece = TAG.match(page, start)
+                if piece is None:
+                    continue  # a character of the text
+                kind, whole, tag_end = piece.lastindex, piece.end() == tag_end, piece.end()
+                if kind == 3:
+                    named, content, whole = (piece[1].lower(), piece[2], None, False), piece[3], False
+                elif kind == 5:
+                    name = piece[4].lower()
+                    named = name, piece[5], IMPLIED_END.get(name), name not in VOID_TAGS
+                elif kind == 6:
+                    named = piece[6].lower(), None, None, False
+                if named and whole:
+                    tags[tag] = named
+            if readers and end < start:
+                read(page[end:start])
+            end = tag_end
+            if named is None:
+                continue
+            name, attributes, implied, holds = named
+            if attributes is None:
+                at = places[name]
+                if at:
+                    if at[-1] == len(names) - 1 and (not changed or changed[-1][0] < at[-1]):
+                        names.pop()
+                        at.pop()
+                    else:
+                        close(at[-1], start)
+                continue
+            if implied:
+                for other in implied[0]:
+                    if places[other]:
+                        end_implied(*implied, start)
+                        break
+            step = steps.get(tag) if whole else None
+            if step is None:
+                step = self._step(state, name, attributes)
+                if whole:
+                    steps[tag] = step
+            matched, attrs, inside = step
+            if matched or inside != state:
+                matches = []
+                for n in matched:
+                    match = Element(start, attrs, texts, n >= self.with_text)
+                    found[n].append(match)
+                    matches.append(match)
+                    if content is not None:
+                        match.hold(content, end)
+                if holds:
+                    changed.append((len(names), state, matches))
+                    readers += sum([match.read for match in matches])
+                    state, steps = inside, self._steps(inside)
+            if holds:
+                places[name].append(len(names))
+                names.append(name)
+        if readers and end < len(page):
+            read(page[end:])
+        close(0, len(page) + 1)
+        return dict(zip(self.names, found))

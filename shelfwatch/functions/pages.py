@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from shelfwatch.functions import markup
-from shelfwatch.functions.markup import Node, compile_selector, parse_html
+from shelfwatch.functions.markup import Element, PageQuery
 
 # Python workers need not have this package installed: the page code travels
 # with the task, pickled by value.
@@ -31,64 +31,67 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # ---------------------------------------------------------------- pickers
 
 
-def _text_or_none(el: Node | None) -> str | None:
+def _text(el: Element | None) -> str | None:
     return None if el is None else el.text()
 
 
-def pick_filter_values(root: Node) -> dict:
+_FILTERS = PageQuery({"inputs": "input[data-filter]"})
+
+
+def pick_filter_values(page: str | None) -> dict:
     """data-filter values of every input element (first shop's brand page)."""
-    values = [el.get("data-filter") for el in root.select("input[data-filter]")]
-    return {"values": values}
+    return {"values": [el.get("data-filter") for el in _FILTERS.find(page)["inputs"]]}
+
+
+_BRANDS = PageQuery(texts={"titles": "div.boxlistbrand span.brand-title"})
 
 
-def pick_brand_titles(root: Node) -> dict:
+def pick_brand_titles(page: str | None) -> dict:
     """Texts of the second shop's brand directory entries."""
-    return {"values": [el.text() for el in root.select("div.boxlistbrand span.brand-title")]}
-
-
-def pick_cards_a(root: Node) -> dict:
-    cards = []
-    link_sel = compile_selector("h3.titleproduct a")
-    for card in root.select("div.product-inner"):
-        link = card.select_one(link_sel)
-        cards.append(
-            {
-                "proid": card.get("data-proid"),
-                "has_link": link is not None,
-                "href": None if link is None else link.get("href"),
-                "link_text": _text_or_none(link),
-            }
-        )
+    return {"values": [el.text() for el in _BRANDS.find(page)["titles"]]}
+
+
+_CARDS_A = PageQuery({"cards": "div.product-inner"}, {"links": "h3.titleproduct a"})
+
+
+def pick_cards_a(page: str | None) -> dict:
+    """The first shop's product cards."""
+    found, cards = _CARDS_A.find(page), []
+    for card in found["cards"]:
+        link = card.first_inside(found["links"])
+        cards.append({
+            "proid": card.get("data-proid"),
+            "has_link": link is not None,
+            "href": link and link.get("href"),
+            "link_text": _text(link),
+        })
     return {"cards": cards}
 
 
-def pick_cards_b(root: Node) -> dict:
-    cards = []
-    link_sel = compile_selector("p.productName a")
-    pid_sel = compile_selector("[data-product-id]")
-    fav_sel = compile_selector("button.js-favorites")
-    vendor_sel = compile_selector(".loopvendor .fill-vendor")
-    price_sel = compile_selector(".proPrice .pro-price")
-    market_sel = compile_selector(".proPrice .pro-price-del .compare-price")
-    sold_sel = compile_selector(".sold-out")
-    for card in root.select("div.proLoop"):
-        link = card.select_one(link_sel)
-        pid = card.select_one(pid_sel)
-        fav = card.select_one(fav_sel)
-        vendor = card.select_one(vendor_sel)
-        cards.append(
-            {
-                "has_link": link is not None,
-                "href": None if link is None else link.get("href"),
-                "link_text": _text_or_none(link),
-                "data_product_id": None if pid is None else pid.get("data-product-id"),
-                "favorite_id": None if fav is None else fav.get("data-id"),
-                "vendor_text": _text_or_none(vendor),
-                "price_text": _text_or_none(card.select_one(price_sel)),
-                "market_text": _text_or_none(card.select_one(market_sel)),
-                "sold_out": card.select_one(sold_sel) is not None,
-            }
-        )
+_CARDS_B = PageQuery(
+    {"cards": "div.proLoop", "ids": "[data-product-id]", "favorites": "button.js-favorites", "sold_out": ".sold-out"},
+    {"links": "p.productName a", "vendors": ".loopvendor .fill-vendor", "prices": ".proPrice .pro-price",
+     "market_prices": ".proPrice .pro-price-del .compare-price"},
+)
+
+
+def pick_cards_b(page: str | None) -> dict:
+    """The second shop's product cards with their offers."""
+    found, cards = _CARDS_B.find(page), []
+    for card in found.pop("cards"):
+        first = {name: card.first_inside(matches) for name, matches in found.items()}
+        link, pid, favorite = first["links"], first["ids"], first["favorites"]
+        cards.append({
+            "has_link": link is not None,
+            "href": link and link.get("href"),
+            "link_text": _text(link),
+            "data_product_id": pid and pid.get("data-product-id"),
+            "favorite_id": favorite and favorite.get("data-id"),
+            "vendor_text": _text(first["vendors"]),
+            "price_text": _text(first["prices"]),
+            "market_text": _text(first["market_prices"]),
+            "sold_out": first["sold_out"] is not None,
+        })
     return {"cards": cards}
 
 
@@ -143,31 +146,32 @@ def keys_once(payload: str) -> str | None:
     return json.dumps(value, ensure_ascii=False) if repeated else None
 
 
-def pick_embedded_product(root: Node) -> dict:
-    payload = None
-    for script in root.select("script"):
-        payload = embedded_product_json(script.raw_text())
-        if payload is not None:
-            break
+_EMBEDDED = PageQuery(texts={"scripts": "script", "sold": ".bottomloopend21"})
+
+
+def pick_embedded_product(page: str | None) -> dict:
+    """The first shop's product object and sold-count text."""
+    found = _EMBEDDED.find(page)
+    payload = next(filter(None, (embedded_product_json(script.text()) for script in found["scripts"])), None)
     once = None if payload is None else keys_once(payload)
-    return {"payload": payload, "payload_once": once, "sold_text": _text_or_none(root.select_one(".bottomloopend21"))}
+    return {"payload": payload, "payload_once": once, "sold_text": _text(next(iter(found["sold"]), None))}
 
 
 _OPTION_ATTRS = ("value", "data-title", "data-sku", "data-price", "data-max", "data-max-order")
+_PRODUCT = PageQuery({"options": "#product-select option"}, {
+    "name": "h1.page-product-info-title",
+    "brand_text": "a.fill-vendor span",
+    "price_text": ".page-product-info-newprice span",
+    "market_text": ".page-product-info-oldprice span",
+    "sold_text": ".sold-qtt strong",
+})
 
 
-def pick_product_markup(root: Node) -> dict:
-    options = []
-    for opt in root.select("#product-select option"):
-        options.append({a.replace("-", "_"): opt.get(a) for a in _OPTION_ATTRS})
-    return {
-        "name": _text_or_none(root.select_one("h1.page-product-info-title")),
-        "brand_text": _text_or_none(root.select_one("a.fill-vendor span")),
-        "price_text": _text_or_none(root.select_one(".page-product-info-newprice span")),
-        "market_text": _text_or_none(root.select_one(".page-product-info-oldprice span")),
-        "sold_text": _text_or_none(root.select_one(".sold-qtt strong")),
-        "options": options,
-    }
+def pick_product_markup(page: str | None) -> dict:
+    """The second shop's product fields and variant options."""
+    found = _PRODUCT.find(page)
+    options = [{name.replace("-", "_"): option.get(name) for name in _OPTION_ATTRS} for option in found.pop("options")]
+    return {name: _text(next(iter(matches), None)) for name, matches in found.items()} | {"options": options}
 
 
 # ---------------------------------------------------------------- output types
@@ -241,7 +245,7 @@ def select_pages(pages: DataFrame, picker: str, body_col: str = "body") -> DataF
         arrow_schema = to_arrow_schema(out_schema)
         for batch in batches:
             bodies = batch.column(body_col).to_pylist()
-            picked = [fn(parse_html(b)) for b in bodies]
+            picked = [fn(body) for body in bodies]
             arrays = [batch.column(n) for n in keep_names]
             for i, name in enumerate(field_names):
                 typ = arrow_schema.field(len(keep_names) + i).type
