@@ -7,6 +7,10 @@ path, so one parse serves every field a query needs.
 
 from __future__ import annotations
 
+import json
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,10 +22,56 @@ def parse(col: "Column | str") -> Column:
     return F.try_parse_json(F.col(col) if isinstance(col, str) else col)
 
 
-def canonical(col: "Column | str") -> Column:
+_NUMBER = re.compile(r"(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?")
+
+
+class _Number(str):
+    """A JSON number as its sign, its digits without zeros at the ends, and the power of ten they count."""
+
+    def __new__(cls, text: str):
+        sign, whole, part, power = _NUMBER.fullmatch(text).groups("")
+        digits = (whole + part).lstrip("0")
+        kept = digits.rstrip("0")
+        power = int(power or 0) - len(part) + len(digits) - len(kept)
+        return super().__new__(cls, f"{sign}{kept}e{power}" if kept else "0")
+
+
+def _once(pairs: list[tuple]) -> dict:
+    if len(dict(pairs)) < len(pairs):
+        raise ValueError("repeated key")
+    return dict(pairs)
+
+
+def _no_constant(name: str):
+    raise ValueError(name)
+
+
+def _write(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{_write(value[key])}" for key in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_write, value)) + "]"
+    return str(value) if isinstance(value, _Number) else json.dumps(value)
+
+
+def canonical_text(text: str | None) -> str | None:
     """One text per JSON value: keys sorted at every level, white space dropped,
-    numbers written by value (``1.0`` and ``1`` are the same). NULL when invalid."""
-    return F.to_json(parse(col))
+    and numbers by their exact decimal value (``1e2``, ``100`` and ``100.0`` are the
+    same). None when the text is invalid or an object repeats a key."""
+    if text is None:
+        return None
+    try:
+        return _write(json.loads(
+            text, object_pairs_hook=_once, parse_int=_Number, parse_float=_Number, parse_constant=_no_constant))
+    except (ValueError, RecursionError):
+        return None
+
+
+def canonical(col: "Column | str") -> Column:
+    """``canonical_text`` of a column. No built-in function keeps the digits of
+    numbers that fit neither a decimal nor a double."""
+    run = F.pandas_udf(lambda texts: pd.Series([canonical_text(text) for text in texts], dtype=object), "string")
+    return run(F.col(col) if isinstance(col, str) else col)
 
 
 def node(v: Column, path: str) -> Column:

@@ -146,6 +146,14 @@ def product_url_columns(listings: DataFrame) -> DataFrame:
     ).drop("v")
 
 
+def backfilled_listings(listings: DataFrame) -> DataFrame:
+    """The listings with the product URL of their payload. Where the payload has
+    no url key, a listing keeps the URL that it has."""
+    had = F.col("had") if "product_url" in listings.columns else F.lit(None).cast("string")
+    found = product_url_columns(listings.withColumnRenamed("product_url", "had"))
+    return found.withColumn("product_url", F.when(F.col("has_url_key"), F.col("product_url")).otherwise(had)).drop("had", "has_url_key")
+
+
 def product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric id from product_id and handle from the product URL of listings."""
     l = Tables(spark, data_dir).listings

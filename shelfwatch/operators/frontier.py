@@ -108,6 +108,21 @@ def product_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_urls(matches, t.shop_sources)
 
 
+#: Page numbers that one row is turned into at a time.
+PAGES_AT_ONCE = 10_000
+
+
+def numbered_pages(ranges: DataFrame, first: str, last: str) -> DataFrame:
+    """One row for each ``page`` from ``first`` to ``last``, both included.
+
+    Blocks of pages are numbered first, then the pages of each block, so that a
+    total of billions needs no large array."""
+    count = F.floor((F.col(last) - F.col(first)) / PAGES_AT_ONCE).cast("int")
+    start = F.col(first) + F.col("block") * PAGES_AT_ONCE
+    pages = F.sequence(start, F.least(start + (PAGES_AT_ONCE - 1), F.col(last)))
+    return ranges.withColumn("block", F.explode(F.sequence(F.lit(0), count))).select(*ranges.columns, F.explode(pages).alias("page"))
+
+
 def review_urls(attached: DataFrame, latest: DataFrame, decoded: DataFrame, shops: DataFrame) -> DataFrame:
     """The probe page after the last stored one, plus the rest once the probe landed."""
     profile = shops.where(F.col("source_name") == SECOND_SHOP).select(
@@ -120,13 +135,10 @@ def review_urls(attached: DataFrame, latest: DataFrame, decoded: DataFrame, shop
     ).agg(F.min_by("total", "fetch_id").alias("total"))
     d = base.join(probe_pages, ["product_id", "probe"], "left").crossJoin(F.broadcast(profile))
     size = F.col("review_page_size")
-    last = F.ceil(F.col("total") / size).cast("int")
-    rest = F.when(F.col("total").isNotNull() & (last >= F.col("probe") + 1),
-                  F.sequence(F.col("probe") + 1, last)).otherwise(F.array().cast("array<int>"))
-    pages = F.concat(F.array(F.struct(F.col("probe").alias("page"), F.lit(True).alias("is_probe"))),
-                     F.transform(rest, lambda p: F.struct(p.alias("page"), F.lit(False).alias("is_probe"))))
-    e = d.select("product_id", "numeric_id", "review_url_template", "review_org_id", size.alias("size"),
-                 F.explode(pages).alias("p"))
+    last = F.greatest(F.coalesce(F.ceil(F.col("total") / size).cast("int"), F.lit(0)), F.col("probe"))
+    e = numbered_pages(d.withColumn("last", last), "probe", "last").select(
+        "product_id", "numeric_id", "review_url_template", "review_org_id", size.alias("size"),
+        F.struct("page", (F.col("page") == F.col("probe")).alias("is_probe")).alias("p"))
     url = F.col("review_url_template")
     for key, val in (("{org_id}", F.col("review_org_id")),
                      ("{product_id}", F.col("numeric_id").cast("string")),

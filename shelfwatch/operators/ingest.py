@@ -9,6 +9,8 @@ same input adds nothing because the stored rows then hold every key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,9 +111,11 @@ def new_listings(candidates: DataFrame, stored: DataFrame,
 
 
 def insert_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings for products never seen before; the first sighting wins."""
+    """Append listings for products never seen before to the stored ones; the
+    first sighting wins. Returns the appended rows."""
     t = Tables(spark, data_dir)
-    return new_listings(listing_candidates(t.landed_pages), t.listings)
+    return appended(spark, data_dir, "listings", new_listings(listing_candidates(t.landed_pages), t.listings)).select(
+        "listing_id", "session_id", "source_name", "product_id", "brand_id", "created_at", "product_url", "data")
 
 
 # ------------------------------------------------------------ listing batches
@@ -139,6 +143,15 @@ def batch_elements(batches: DataFrame) -> DataFrame:
     )
 
 
+def batch_rejects(batches: DataFrame) -> DataFrame:
+    """Bad elements and batches that are no array: (stage, row_id, product_id, reason)."""
+    stage = F.lit("batch_insert_listings").alias("stage")
+    elements = batch_elements(batches).where(F.col("reason").isNotNull()).select(
+        stage, (F.col("batch_id") * LISTING_ID_SHIFT + F.col("position")).alias("row_id"), "product_id", "reason")
+    return elements.unionByName(batches.where(~jsonv.is_array(jsonv.parse("products"))).select(
+        stage, F.col("batch_id").alias("row_id"), F.lit(None).cast("string").alias("product_id"), F.lit("bad_json").alias("reason")))
+
+
 def batch_inserts(elements: DataFrame, stored: DataFrame) -> DataFrame:
     """Elements that insert: first valid occurrence of a product_id never stored."""
     ok = elements.where(F.col("reason").isNull())
@@ -184,10 +197,12 @@ def batch_report(batches: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def batch_insert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the batches' new listings to the stored ones; per listing batch
-    its elements, inserted and rejected counts."""
+    """Append the batches' new listings to the stored ones, and the bad elements
+    and batches to the rejects; per listing batch its elements, inserted and
+    rejected counts."""
     t = Tables(spark, data_dir)
-    appended(spark, data_dir, "listings", batch_listing_rows(batch_inserts(batch_elements(t.listing_batches), t.listings)))
+    appended(spark, data_dir, "listings", batch_listing_rows(batch_inserts(batch_elements(t.listing_batches), t.listings)),
+             rejects=batch_rejects(t.listing_batches))
     return batch_report(t.listing_batches, t.listings)
 
 
@@ -207,7 +222,7 @@ def stored_keys(snapshots: DataFrame) -> DataFrame:
 
 
 def new_snapshots(obs: DataFrame, snapshots: DataFrame, order: tuple = ("fetched_at", "fetch_id"),
-                  keys: DataFrame | None = None) -> DataFrame:
+                  keys: DataFrame | None = None, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """Observations whose (product, price, bought) was never stored nor seen earlier.
 
     One pass: the first observation per key is kept (an observation with a
@@ -217,7 +232,8 @@ def new_snapshots(obs: DataFrame, snapshots: DataFrame, order: tuple = ("fetched
     replaying the same pages adds nothing.
 
     ``keys`` are the stored (product_id, price, bought), if they are known
-    already; else the payloads of ``snapshots`` are parsed for them.
+    already; else the payloads of ``snapshots`` are parsed for them. ``keep``
+    stores the result of the first two steps.
     """
     keys = stored_keys(snapshots) if keys is None else keys
     # Only what a snapshot row is made of takes part in the aggregation.
@@ -230,7 +246,10 @@ def new_snapshots(obs: DataFrame, snapshots: DataFrame, order: tuple = ("fetched
         .select("o.*")
         .join(keys, ["product_id", "price", "bought"], "left_anti")
     )
-    return keyed.join(snapshots.select(F.col("id").alias("fetch_id")), "fetch_id", "left_anti")
+    # Ids are unique, and the new rows are few: they go to the stored ids, not the other way round.
+    keyed = keep(keyed)
+    replayed = snapshots.select(F.col("id").alias("fetch_id")).join(keyed.select("fetch_id"), "fetch_id", "left_semi")
+    return keyed.join(replayed, "fetch_id", "left_anti")
 
 
 def snapshot_rows(fresh: DataFrame) -> DataFrame:
@@ -240,13 +259,6 @@ def snapshot_rows(fresh: DataFrame) -> DataFrame:
     )
 
 
-def insert_product_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations stored because their (product, price, sold count) is new."""
-    t = Tables(spark, data_dir)
-    obs = observations(t.landed_pages, X.shop_profiles(t))
-    return snapshot_rows(new_snapshots(obs, t.product_snapshots))
-
-
 # ------------------------------------------------------------ home payloads
 
 
@@ -265,6 +277,13 @@ def home_pages(landed: DataFrame) -> DataFrame:
     return d.groupBy("session_id", "url").agg(best.alias("w")).select("session_id", "w.*")
 
 
+def home_rejects(pages: DataFrame) -> DataFrame:
+    """Home pages that hold no valid JSON: (stage, row_id, product_id, reason)."""
+    return pages.where(F.col("reason").isNotNull()).select(
+        F.lit("insert_home_payloads").alias("stage"), F.col("fetch_id").alias("row_id"),
+        F.lit(None).cast("string").alias("product_id"), "reason")
+
+
 def new_home_payloads(pages: DataFrame, stored: DataFrame) -> DataFrame:
     ok = pages.where(F.col("reason").isNull())
     first = F.min_by(F.struct(*ok.columns), F.struct("fetched_at", "fetch_id"))
@@ -283,9 +302,11 @@ def new_home_payloads(pages: DataFrame, stored: DataFrame) -> DataFrame:
 
 def insert_home_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the home API payloads whose JSON content equals no stored or
-    earlier payload to the stored ones; the appended rows."""
+    earlier payload to the stored ones, and invalid ones to the rejects; the
+    appended rows."""
     t = Tables(spark, data_dir)
-    return appended(spark, data_dir, "home_payloads", new_home_payloads(home_pages(t.landed_pages), t.home_payloads))
+    pages = materialize(home_pages(t.landed_pages))
+    return appended(spark, data_dir, "home_payloads", new_home_payloads(pages, t.home_payloads), rejects=home_rejects(pages))
 
 
 # ------------------------------------------------------------ review pages
@@ -329,7 +350,11 @@ def reviewed_products(landed: DataFrame, shops: DataFrame, snapshots: DataFrame)
     only first-shop pages of the second shop's products are parsed for them.
     """
     markup = materialize(X.markup_pages(landed))
-    shared = landed.join(markup.select("product_id").distinct(), "product_id", "left_semi")
+    # The shared pages are few: they are found by narrow columns, then read by their ids.
+    first_shop = (F.col("kind") == "product") & (F.col("source_name") == FIRST_SHOP)
+    ids = materialize(landed.where(first_shop).select("fetch_id", "product_id").join(
+        markup.select("product_id").distinct(), "product_id", "left_semi").select("fetch_id").distinct())
+    shared = landed.where(first_shop).join(ids, "fetch_id", "left_semi")
     snaps = snapshots_after_insert(landed, shops, snapshots, (X.embedded_products(shared), markup))
     return attach_snapshots(parsed_markup_ids(landed, shops, markup), snaps)
 
@@ -349,6 +374,12 @@ def review_candidates(decoded: DataFrame, attached: DataFrame) -> DataFrame:
     )
 
 
+def review_rejects(candidates: DataFrame) -> DataFrame:
+    """Decoded review pages that can't be stored, as their product has no snapshot."""
+    return candidates.where(F.col("reason").isNotNull()).select(
+        F.lit("insert_review_pages").alias("stage"), F.col("fetch_id").alias("row_id"), "product_id", "reason")
+
+
 def unstored_review_pages(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The first accepted candidate of each (product, page) that isn't stored."""
     ok = candidates.where(F.col("reason").isNull())
@@ -374,11 +405,13 @@ def new_review_pages(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def insert_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed review pages whose (product, page) is new, tied to the latest snapshot."""
+    """Append landed review pages whose (product, page) is new to the stored ones,
+    tied to their product's latest snapshot, and pages of products without one to
+    the rejects; the appended rows."""
     t = Tables(spark, data_dir)
     attached = reviewed_products(t.landed_pages, X.shop_profiles(t), t.product_snapshots)
-    cands = review_candidates(X.decoded_review_pages(t.landed_pages), attached)
-    return new_review_pages(cands, t.review_pages)
+    candidates = materialize(review_candidates(X.decoded_review_pages(t.landed_pages), attached))
+    return appended(spark, data_dir, "review_pages", new_review_pages(candidates, t.review_pages), rejects=review_rejects(candidates))
 
 
 def review_snapshot_checks(review_pages: DataFrame, snapshots: DataFrame) -> DataFrame:

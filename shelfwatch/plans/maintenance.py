@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 from shelfwatch.functions import jsonv, text
 from shelfwatch.operators.audit import ID_COLUMNS, cascade_removals, cleanup_removals
-from shelfwatch.operators.catalog import product_url_columns
+from shelfwatch.operators.catalog import backfilled_listings, product_url_columns
 from shelfwatch.operators.history import promoted_snapshots
 from shelfwatch.sources.store import VersionedTables, materialize, new_run_folder
 from shelfwatch.sources.tables import FIRST_SHOP, SECOND_SHOP
@@ -34,7 +34,7 @@ def maintain_tables(tables: VersionedTables) -> DataFrame:
     left = {name: _without(df, asked, name) for name, df in stored.items()}
     repeated = materialize(cleanup_removals(left["home_payloads"], left["product_snapshots"], left["review_pages"]))
     kept = {name: _without(df, repeated, name) for name, df in left.items()}
-    tables.replace(kept | {"listings": product_url_columns(kept["listings"])})
+    tables.replace(kept | {"listings": backfilled_listings(kept["listings"])})
     rows = lambda df, stage: df.select("table_name", "row_id", F.lit(stage).alias("stage"), "cause")
     return rows(asked, "request").unionByName(rows(repeated, "duplicate"))
 

@@ -58,9 +58,29 @@ def usable_pages(landed: DataFrame, with_attempts: bool = True,
     return out.select(*cols)
 
 
+def pages_with_bodies(log: DataFrame) -> DataFrame:
+    """``usable_pages`` of a fetch log in files, without a body in any aggregation.
+
+    The attempts that win are found from narrow columns, each with the place of
+    one of its copies: file and row number. Then their whole rows are read from
+    there. Where the winners are few, they are sent to the scan and no body moves;
+    else each body moves once, and Spark puts a Bloom filter of the winners
+    before that move when it sees that it drops much of a large log.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    narrow = log.select("session_id", "url", "fetch_id", usable().alias("usable"), place.alias("place"))
+    best = F.min(F.when(F.col("usable"), F.struct("fetch_id", "place"))).alias("best")
+    # A set, bounded by the fetcher's retries, takes no second shuffle as a distinct count would.
+    attempts = F.size(F.collect_set("fetch_id")).alias("attempts")
+    winners = narrow.groupBy("session_id", "url").agg(best, attempts).where("best IS NOT NULL").select(
+        F.col("best.fetch_id").alias("won"), F.col("best.place").alias("won_at"), "attempts")
+    rows = log.select(*PAGE_COLUMNS, place.alias("place"))
+    return rows.join(winners, (F.col("fetch_id") == F.col("won")) & (F.col("place") == F.col("won_at"))).select(*PAGE_COLUMNS, "attempts")
+
+
 def scan_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable response per session and URL: the first successful attempt."""
-    return usable_pages(Tables(spark, data_dir).landed_pages)
+    return pages_with_bodies(Tables(spark, data_dir).landed_pages)
 
 
 def pages_of(landed: DataFrame, source: str | None, kind: str, columns: list[str] | None = None) -> DataFrame:

@@ -72,8 +72,14 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     try:
         yield keep
     finally:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        path, fs = hadoop_path(spark, root)
+        fs.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, *names: str):
+    """A path of any file system that Spark reads, and that file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(*names))
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
@@ -108,39 +114,37 @@ class RunStore:
         self.base_dir = base_dir
         self.root = root
 
-    def _committed(self) -> list[str]:
-        folder = os.path.join(self.root, "_committed")
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        return sorted(st.getPath().getName() for st in fs.listStatus(path))
+    def children(self, *names: str) -> list[str]:
+        """Names in a folder of the store, in order; none where there is no folder."""
+        path, fs = hadoop_path(self.spark, self.root, *names)
+        return sorted(status.getPath().getName() for status in fs.listStatus(path)) if fs.exists(path) else []
+
+    def mark(self, *names: str) -> None:
+        """Create an empty file, which tells later readers that something is complete."""
+        path, fs = hadoop_path(self.spark, self.root, *names)
+        fs.create(path, True).close()
 
-    def _run_dir(self, table: str, run_id: str) -> str:
+    def run_dir(self, table: str, run_id: str) -> str:
         return os.path.join(self.root, table, f"run={run_id}")
 
+    def committed_runs(self, table: str, exclude_run: str | None = None) -> list[str]:
+        """Committed runs that wrote to a table, but ``exclude_run``."""
+        written = set(self.children(table))
+        return [run for run in self.children("_committed") if run != exclude_run and f"run={run}" in written]
+
     def table(self, name: str, exclude_run: str | None = None, schema: T.StructType | None = None) -> DataFrame:
         """The stored table: base rows plus every committed run but ``exclude_run``."""
         schema = schema or SCHEMAS[name]
         base = self.spark.read.schema(schema).parquet(os.path.join(self.base_dir, f"{name}.parquet"))
-        runs = [r for r in self._committed() if r != exclude_run]
-        paths = [self._run_dir(name, r) for r in runs]
-        paths = [p for p in paths if self._exists(p)]
+        paths = [self.run_dir(name, run) for run in self.committed_runs(name, exclude_run)]
         if not paths:
             return base
         added = self.spark.read.schema(schema).parquet(*paths)
         return base.unionByName(added)
 
-    def _exists(self, folder: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
-
     def write(self, table: str, df: DataFrame, run_id: str, schema: T.StructType | None = None) -> str:
         """Write one run's rows for a table, replacing what an earlier attempt wrote."""
-        folder = self._run_dir(table, run_id)
+        folder = self.run_dir(table, run_id)
         schema = schema or SCHEMAS[table]
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         out.write.mode("overwrite").parquet(folder)
@@ -148,7 +152,7 @@ class RunStore:
 
     def write_extra(self, name: str, df: DataFrame, run_id: str) -> str:
         """Write a run output that is not a stored table (rejects, summaries, plans)."""
-        folder = self._run_dir(name, run_id)
+        folder = self.run_dir(name, run_id)
         df.write.mode("overwrite").parquet(folder)
         return folder
 
@@ -158,16 +162,19 @@ class RunStore:
         self.spark.createDataFrame([(run_id,)], "run string").write.mode("overwrite").text(marker)
 
     def is_committed(self, run_id: str) -> bool:
-        return run_id in self._committed()
+        return run_id in self.children("_committed")
 
     def read_run(self, name: str, run_id: str) -> DataFrame:
-        return self.spark.read.parquet(self._run_dir(name, run_id))
+        return self.spark.read.parquet(self.run_dir(name, run_id))
 
 
-def appended(spark: SparkSession, data_dir: str, table: str, rows: DataFrame) -> DataFrame:
-    """Append rows to a stored table, as one committed run in a fresh folder; the rows as stored."""
+def appended(spark: SparkSession, data_dir: str, table: str, rows: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
+    """Append rows to a stored table, as one committed run in a fresh folder; the
+    rows as stored. ``rejects`` are written beside them."""
     store = RunStore(spark, data_dir, new_run_folder(spark, f"append_{table}"))
     store.write(table, rows, "run-1", WRITTEN_SCHEMAS[table])
+    if rejects is not None:
+        store.write_extra("rejects", rejects, "run-1")
     store.commit("run-1")
     return store.read_run(table, "run-1")
 

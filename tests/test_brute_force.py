@@ -13,6 +13,7 @@ import re
 import pytest
 
 from shelfwatch.operators import extract
+from shelfwatch.plans import jobs
 from tests.compare import duckdb_rows
 
 
@@ -193,7 +194,7 @@ def test_snapshot_capture_replays_sequentially(spark, folder):
         elif (pid, price, bought) not in seen:
             seen.add((pid, price, bought))
             expected.add(fetch_id)
-    got = {r.id for r in ingest.insert_product_snapshots(spark, d).collect()}
+    got = {r.id for r in jobs.insert_product_snapshots(spark, d).collect()}
     assert got == expected and expected
 
 

@@ -19,7 +19,7 @@ def test_partition_count_changes_nothing(spark, sf001):
         for n in ("3", "17"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
             results.append((
-                sorted(map(tuple, ingest.insert_product_snapshots(spark, sf001).collect())),
+                sorted(map(tuple, jobs.insert_product_snapshots(spark, sf001).collect())),
                 sorted(map(tuple, history.price_history(spark, sf001).collect())),
             ))
     finally:

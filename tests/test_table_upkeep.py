@@ -83,7 +83,7 @@ def test_upkeep_removes_duplicates_and_a_second_run_finds_none(spark, sf0001, sc
 
 def test_an_upkeep_run_that_stops_half_way_changes_nothing(spark, sf0001, scratch, monkeypatch):
     tables = VersionedTables(spark, sf0001, os.path.join(scratch, "store"))
-    monkeypatch.setattr(maintenance, "product_url_columns", lambda df: df.withColumn("product_url", F.raise_error(F.lit("stop"))))
+    monkeypatch.setattr(maintenance, "backfilled_listings", lambda df: df.withColumn("product_url", F.raise_error(F.lit("stop"))))
     with pytest.raises(Exception, match="stop"):
         maintenance.maintain_tables(tables)
     assert tables.version() == 0
