@@ -14,8 +14,8 @@ from shelfwatch.functions import jsonv, text
 from shelfwatch.operators.audit import ID_COLUMNS, cascade_removals, cleanup_removals
 from shelfwatch.operators.catalog import backfilled_listings, product_url_columns
 from shelfwatch.operators.history import promoted_snapshots
-from shelfwatch.sources.store import VersionedTables, materialize, new_run_folder
-from shelfwatch.sources.tables import FIRST_SHOP, SECOND_SHOP
+from shelfwatch.sources.store import RunStore, VersionedTables, materialize, new_run_folder
+from shelfwatch.sources.tables import FIRST_SHOP, SECOND_SHOP, Tables
 
 
 def _without(df: DataFrame, removed: DataFrame, table: str) -> DataFrame:
@@ -108,3 +108,74 @@ def repair_payloads(tables: VersionedTables) -> DataFrame:
 def repair_snapshot_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the repair job once, with the new tables in a fresh folder; the changed rows."""
     return repair_payloads(VersionedTables(spark, data_dir, new_run_folder(spark, "repair_snapshot_payloads")))
+
+
+def compact_tables(store: RunStore) -> DataFrame:
+    """Merge the small files that runs left in the stored tables.
+
+    (table_name, row_count, files_before, files_after), one row per table.
+    Readers see the same rows before, during and after it, and a second call
+    changes no file. Replaced folders stay until their owner removes them:
+    see ``RunStore.replaced_folders``."""
+    rows = []
+    for name in ID_COLUMNS:
+        before, after = store.merge_runs(name)
+        rows.append((name, store.table(name).count(), before, after))
+    return store.spark.createDataFrame(rows, "table_name string, row_count long, files_before long, files_after long")
+
+
+def table_versions(log: DataFrame) -> DataFrame:
+    """Each version of a stored table that the upkeep log tells of: when it was
+    written, its state, its files, rows and bytes, and the bytes that removing it frees.
+
+    A version is what one run wrote of a table. It is 'removed', 'unfinished' if
+    its run never switched to it, 'current' if its run was switched to last, or
+    'old'. A file that another version uses too is not freed."""
+    version = ["table_name", "run_id"]
+    when = F.struct("logged_at", "entry_id")
+    files = log.where("action = 'file' AND table_name IS NOT NULL AND path IS NOT NULL").groupBy(*version, "path").agg(
+        F.max_by(F.struct(F.coalesce("row_count", F.lit(0)).alias("row_count"), F.coalesce("bytes", F.lit(0)).alias("bytes")), when).alias("file"),
+        F.max("logged_at").alias("written_at")).select(*version, "path", "file.*", "written_at")
+    removed = log.where("action = 'remove'").select(*version, F.lit(True).alias("removed")).distinct()
+    files = materialize(files.join(removed, version, "left").withColumn("removed", F.coalesce("removed", F.lit(False))))
+    users = files.where("NOT removed").groupBy("path").agg(F.count("*").alias("users"))
+    freed = F.when(~F.col("removed") & (F.col("users") == 1), F.col("bytes")).otherwise(0)
+    versions = files.join(users, "path", "left").groupBy(*version, "removed").agg(
+        F.max("written_at").alias("written_at"), F.count("*").alias("files"), F.sum("row_count").alias("row_count"),
+        F.sum("bytes").alias("bytes"), F.sum(freed).alias("freed_bytes"))
+    switched = log.where("action = 'switch'").groupBy("run_id").agg(F.max(when).alias("switched"))
+    versions = materialize(versions.join(switched, "run_id", "left"))
+    last = versions.where("NOT removed AND switched IS NOT NULL").groupBy("table_name").agg(F.max("switched").alias("last"))
+    state = F.when(F.col("removed"), "removed").when(F.col("switched").isNull(), "unfinished").when(
+        F.col("switched") == F.col("last"), "current").otherwise("old")
+    return versions.join(last, "table_name", "left").select(
+        *version, "written_at", state.alias("state"), "files", "row_count", "bytes", "freed_bytes")
+
+
+def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of all stored tables, to decide which can go."""
+    return table_versions(Tables(spark, data_dir).upkeep_log)
+
+
+# DuckDB statement stating what version_history returns.
+VERSION_HISTORY_SQL = """
+WITH f AS (
+  SELECT table_name, run_id, path, max(logged_at) AS written_at,
+    coalesce(arg_max(struct_pack(r := row_count), (logged_at, entry_id)).r, 0) AS row_count,
+    coalesce(arg_max(struct_pack(b := bytes), (logged_at, entry_id)).b, 0) AS bytes
+  FROM upkeep_log WHERE action = 'file' AND table_name IS NOT NULL AND path IS NOT NULL GROUP BY ALL),
+v AS (
+  SELECT table_name, run_id, max(written_at) AS written_at, count(*) AS files, sum(row_count) AS row_count, sum(bytes) AS bytes,
+    EXISTS (FROM upkeep_log r WHERE r.action = 'remove' AND r.table_name = f.table_name AND r.run_id = f.run_id) AS gone,
+    (SELECT max((logged_at, entry_id)) FROM upkeep_log s WHERE s.action = 'switch' AND s.run_id = f.run_id) AS switched
+  FROM f GROUP BY table_name, run_id)
+SELECT table_name, run_id, written_at,
+  CASE WHEN gone THEN 'removed' WHEN switched IS NULL THEN 'unfinished'
+    WHEN switched = (SELECT max(switched) FROM v o WHERE o.table_name = v.table_name AND NOT o.gone) THEN 'current' ELSE 'old' END AS state,
+  files, CAST(row_count AS BIGINT) AS row_count, CAST(bytes AS BIGINT) AS bytes,
+  CAST(CASE WHEN gone THEN 0 ELSE (
+    SELECT coalesce(sum(f.bytes), 0) FROM f WHERE f.table_name = v.table_name AND f.run_id = v.run_id AND NOT EXISTS (
+      FROM f g JOIN v w USING (table_name, run_id)
+      WHERE g.path = f.path AND NOT w.gone AND (g.table_name, g.run_id) <> (f.table_name, f.run_id))) END AS BIGINT) AS freed_bytes
+FROM v
+"""

@@ -15,11 +15,13 @@ fresh folder of its own, as tests do.
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ from pyspark.sql import types as T
 
 from shelfwatch.sources.tables import SCHEMAS, WRITTEN_SCHEMAS, Tables
 
+#: The size of a merged data file, and how many of them a folder holds that is not merged again.
+FILE_BYTES, FULL_FILES = 128 << 20, 8
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (set it on clusters)."""
@@ -132,18 +137,98 @@ class RunStore:
         written = set(self.children(table))
         return [run for run in self.children("_committed") if run != exclude_run and f"run={run}" in written]
 
+    def segments(self, table: str) -> list[dict]:
+        """The folders that runs of a table were merged into: name, runs and bytes of each."""
+        lists = self.children("_merged", table)
+        if not lists:
+            return []
+        path, fs = hadoop_path(self.spark, self.root, "_merged", table, max(lists))
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _parts(self, name: str, schema: T.StructType, segments: list[dict], runs: list[str]) -> list[DataFrame]:
+        """Rows of merged folders and of single runs, with their run."""
+        schema = T.StructType(schema.fields + [T.StructField("run", T.StringType())])
+        parts = []
+        if segments:
+            parts.append(self.spark.read.schema(schema).parquet(*[os.path.join(self.root, "_segments", name, one["name"]) for one in segments]))
+        if runs:
+            parts.append(self.spark.read.schema(schema).option("basePath", os.path.join(self.root, name)).parquet(
+                *[self.run_dir(name, run) for run in runs]))
+        return parts
+
     def table(self, name: str, exclude_run: str | None = None, schema: T.StructType | None = None) -> DataFrame:
         """The stored table: base rows plus every committed run but ``exclude_run``."""
         schema = schema or SCHEMAS[name]
-        base = self.spark.read.schema(schema).parquet(os.path.join(self.base_dir, f"{name}.parquet"))
-        paths = [self.run_dir(name, run) for run in self.committed_runs(name, exclude_run)]
-        if not paths:
-            return base
-        added = self.spark.read.schema(schema).parquet(*paths)
-        return base.unionByName(added)
+        segments = self.segments(name)
+        merged = {run for segment in segments for run in segment["runs"]}
+        runs = [run for run in self.committed_runs(name, exclude_run) if run not in merged]
+        table = self.spark.read.schema(schema).parquet(os.path.join(self.base_dir, f"{name}.parquet"))
+        for part in self._parts(name, schema, segments, runs):
+            table = table.unionByName((part.where(F.col("run") != exclude_run) if exclude_run in merged else part).drop("run"))
+        return table
+
+    def data_files(self, *names: str) -> tuple[int, int]:
+        """How many data files a folder of the store holds, and their bytes."""
+        path, fs = hadoop_path(self.spark, self.root, *names)
+        files = [status for status in fs.listStatus(path) if status.getPath().getName().startswith("part-")]
+        return len(files), sum(status.getLen() for status in files)
+
+    def merge_runs(self, name: str, file_bytes: int = FILE_BYTES) -> tuple[int, int]:
+        """Merge the files that single runs left into files of about ``file_bytes``;
+        how many files runs and merged folders held before and after.
+
+        Merged folders that hold several full files are left alone, so a row is
+        rewritten a few times at most, however many runs follow. The new list of
+        folders appears by one rename. Readers that began before it find the runs
+        where they were: nothing is removed here, and ``replaced_folders`` names
+        what nobody needs any more."""
+        segments = self.segments(name)
+        merged = {run for segment in segments for run in segment["runs"]}
+        runs = [run for run in self.committed_runs(name) if run not in merged]
+        sizes = {run: self.data_files(name, f"run={run}") for run in runs}
+        held = {segment["name"]: self.data_files("_segments", name, segment["name"]) for segment in segments}
+        before = sum(count for count, _ in [*sizes.values(), *held.values()])
+        small = [segment for segment in segments if held[segment["name"]][1] < FULL_FILES * file_bytes]
+        files = sum([count for count, _ in sizes.values()] + [held[segment["name"]][0] for segment in small])
+        size = sum([size for _, size in sizes.values()] + [held[segment["name"]][1] for segment in small])
+        wanted = max(1, -(-size // file_bytes))
+        if not runs or files <= wanted:
+            return before, before
+        folder = uuid.uuid4().hex
+        rows = reduce(DataFrame.unionByName, self._parts(name, WRITTEN_SCHEMAS[name], small, runs))
+        rows.coalesce(wanted).write.parquet(os.path.join(self.root, "_segments", name, folder))
+        kept = [segment for segment in segments if segment not in small]
+        kept.append({"name": folder, "runs": sorted({*runs, *(run for segment in small for run in segment["runs"])})})
+        listed = bytearray(json.dumps(kept).encode())
+        draft, fs = hadoop_path(self.spark, self.root, "_segments", name, f"{folder}.json")
+        stream = fs.create(draft, True)
+        stream.write(listed)
+        stream.close()
+        lists = self.children("_merged", name)
+        target, _ = hadoop_path(self.spark, self.root, "_merged", name, f"{int(max(lists, default='0')) + 1:012d}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(draft, target):
+            raise RuntimeError(f"another merge of {name} finished first")
+        return before, sum(self.data_files("_segments", name, segment["name"])[0] for segment in kept)
+
+    def replaced_folders(self, name: str) -> list[str]:
+        """Folders of a table that hold nothing of its present state: merged runs,
+        merged folders that were merged again, and those of merges that stopped.
+        They can go once no reader and no merge from before is at work."""
+        segments = self.segments(name)
+        merged = {f"run={run}" for segment in segments for run in segment["runs"]}
+        used = {segment["name"] for segment in segments}
+        return [os.path.join(self.root, name, child) for child in self.children(name) if child in merged] + [
+            os.path.join(self.root, "_segments", name, child) for child in self.children("_segments", name) if child not in used]
 
     def write(self, table: str, df: DataFrame, run_id: str, schema: T.StructType | None = None) -> str:
         """Write one run's rows for a table, replacing what an earlier attempt wrote."""
+        if any(run_id in segment["runs"] for segment in self.segments(table)):
+            raise ValueError(f"run {run_id} is merged with others and can't be written again")
         folder = self.run_dir(table, run_id)
         schema = schema or SCHEMAS[table]
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -49,6 +49,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "home_payloads": _schema(
         ("home_id", _L), ("session_id", _S), ("source_name", _S), ("data", _S), ("created_at", _TS),
     ),
+    "upkeep_log": _schema(
+        ("entry_id", _L), ("run_id", _S), ("action", _S), ("table_name", _S), ("path", _S), ("row_count", _L),
+        ("bytes", _L), ("logged_at", _TS),
+    ),
     "listing_batches": _schema(
         ("batch_id", _L), ("session_id", _S), ("source_name", _S), ("products", _S),
         ("submitted_at", _TS),

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "landed_pages", "listing_runs", "session_events", "listings", "product_snapshots", "snapshot_archive", "review_pages",
-    "home_payloads", "listing_batches", "deletion_requests", "brand_target_lines", "shop_sources",
+    "home_payloads", "listing_batches", "deletion_requests", "brand_target_lines", "shop_sources", "upkeep_log",
 ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfwatch.operators import audit, catalog, history, ingest, matching, prices, reviews, sessions
+from shelfwatch.plans import maintenance
 from shelfwatch.sources import landed
 from tests.compare import assert_same, duckdb_rows
 
@@ -27,6 +28,7 @@ CASES = {
     "brand_price_index": (prices.brand_price_index, prices.BRAND_PRICE_INDEX_SQL),
     "brand_price_elasticity": (prices.brand_price_elasticity, prices.BRAND_PRICE_ELASTICITY_SQL),
     "snapshot_freshness": (prices.snapshot_freshness, prices.SNAPSHOT_FRESHNESS_SQL),
+    "version_history": (maintenance.version_history, maintenance.VERSION_HISTORY_SQL),
     "scan_landed_pages": (landed.scan_landed_pages, landed.SCAN_LANDED_PAGES_SQL),
     "fetch_health": (landed.fetch_health, landed.FETCH_HEALTH_SQL),
     "retry_chains": (landed.retry_chains, landed.RETRY_CHAINS_SQL),
