@@ -11,13 +11,14 @@ with many copies on a host would look like a part of the site.
 Entropy can't judge a host with few pages, nor a menu or an advert that reads
 differently on every page. For those, elements speak by their names: tags such
 as ``nav`` and classes such as ``sidebar`` are never text, and if a page marks
-its article or main part, text is taken from there alone.
+its article or main part, text is taken from there alone, unless that part is
+small beside the rest, as teasers are.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -27,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.markup import TAG, read_attributes
 from shelfwatch.llm.corpus import TEXTS_PER_STEP, read_corpus
 from shelfwatch.sources.store import materialize
 
@@ -35,10 +37,10 @@ MIN_PAGES, MIN_IMPORTANCE = 8, 0.2
 #: Share of content in a node's importance; the rest is presentation.
 CONTENT_SHARE = 0.9
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
-_NAME = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+#: A marked main part counts if it has at least this share of what the rest has.
+LEAST_MAIN = 0.25
 
-_RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "noframes", "xmp"}
+_RAW = {tag: re.compile(f"</{tag}\\s*>", re.I) for tag in ("title", "textarea", "noscript", "iframe", "noframes", "xmp")}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
@@ -82,6 +84,9 @@ def parse_page(html: str) -> Page:
     page = Page()
     # Open elements: tag, node, whether it is noise, whether it is in the main part.
     stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Where in it each tag, and any boundary, stands.
+    places: defaultdict[str, list[int]] = defaultdict(list)
+    boundaries: list[int] = [0]
     text: list[str] = []
 
     def end_block() -> None:
@@ -94,35 +99,39 @@ def parse_page(html: str) -> Page:
 
     def close(tag: str) -> None:
         """Close the nearest open element of this tag, with all inside it."""
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][0] == tag:
-                del stack[depth:]
-                return
-            if stack[depth][0] in _BOUNDARY and tag not in _BOUNDARY:
-                return
+        if not places[tag] or tag not in _BOUNDARY and places[tag][-1] < boundaries[-1]:
+            return
+        depth = places[tag][-1]
+        while len(stack) > depth:
+            places[stack.pop()[0]].pop()
+        while boundaries[-1] >= depth:
+            boundaries.pop()
 
     at, end = 0, len(html)
     while at < end:
-        found = _TAG.search(html, at)
+        found = TAG.search(html, at)
         start = found.start() if found else end
         if start > at and not stack[-1][2]:
             text.append(html[at:start])
         if not found:
             break
-        at = found.end()
-        tag = (found[2] or "").lower()
-        if not tag:
+        at, kind = found.end(), found.lastindex
+        if kind is None:
             continue
+        if kind == 3:  # a script, style or template
+            end_block()
+            continue
+        tag = found[kind if kind == 6 else 4].lower()
         if tag == "br":
             text.append(" ")
             continue
         if tag not in _INLINE:
             end_block()
-        if found[1]:
+        if kind == 6:
             close(tag)
             continue
         if tag in _RAW:
-            closing = re.compile(f"</{tag}\\s*>", re.I).search(html, at)
+            closing = _RAW[tag].search(html, at)
             at = closing.end() if closing else end
             continue
         if tag == "p" or tag in _BOUNDARY:
@@ -138,7 +147,7 @@ def parse_page(html: str) -> Page:
                 seen.append(tag)
         if tag in _VOID:
             continue
-        names = {m[1].lower(): (m[2] or "").strip("\"'").lower() for m in _NAME.finditer(found[3])} if found[3] else {}
+        names = {name: value.lower() for name, value in read_attributes(found[5]).items()} if found[5] else {}
         if not noise:
             noise = _is_noise(tag, names, in_main)
             in_main = in_main or not noise and (tag in ("article", "main") or names.get("role") == "main")
@@ -146,14 +155,21 @@ def parse_page(html: str) -> Page:
             end_block()
         if tag in _BOUNDARY or names.get("class") or names.get("id"):
             node = xxhash.xxh64_intdigest(f"{node} {tag} {names.get('class', '')} {re.sub('[0-9]+', '', names.get('id', ''))}") >> 1
+        places[tag].append(len(stack))
+        if tag in _BOUNDARY:
+            boundaries.append(len(stack))
         stack.append((tag, node, noise, in_main))
     end_block()
     return page
 
 
 def body_blocks(page: Page) -> list[tuple[int, bool, str]]:
-    """The blocks of the page's main part if it marks one, else all."""
-    return [block for block in page.blocks if block[1]] or page.blocks
+    """The blocks of the page's main part if it marks one that isn't small beside the rest, else the rest."""
+    parts: dict[bool, list[tuple[int, bool, str]]] = {True: [], False: []}
+    for block in page.blocks:
+        parts[block[1]].append(block)
+    main, rest = (sum(len(text) for _, _, text in parts[marked]) for marked in (True, False))
+    return parts[main > 0 and main >= LEAST_MAIN * rest]
 
 
 def main_text(page: Page, unimportant: set[int]) -> str:

@@ -6,7 +6,8 @@ first slot of its order that is still free, until the table is full. Every
 shard so gets the same number of slots, give or take one, and when a shard is
 added or removed few slots change hands. A document's key is hashed to a slot,
 and the table, whose size is a parameter, is broadcast: placing a document is
-one look-up, with no shuffle and no hot shard.
+one look-up. ``write_shards`` then moves the rows to one folder for each shard.
+A hot key or a large shard is split over tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.corpus import read_corpus
+from shelfwatch.sources.store import new_run_folder
 
 #: Slots of the table: a prime, over a hundred times the number of shards.
 SLOTS = 65_537
@@ -57,18 +59,23 @@ def assign_shards(df: DataFrame, key: str, shards: list[str] | None = None, slot
     name = F.element_at(F.split(F.lit("\n".join(shards)), "\n"), owner + 1)
     table = spark.range(1).select(F.posexplode(owners).alias("_slot", "_owner")).select("_slot", owner.alias("_shard"), name.alias("_name"))
     slot = F.pmod(F.xxhash64(F.coalesce(df[key].cast("string"), F.lit(""))), F.lit(slots)).cast("int")
+    # The table's own columns travel as one, so none of their names can clash.
     own = df.drop("slot", "shard", "shard_name").columns
-    placed = df.withColumn("_at", slot).join(F.broadcast(table), F.col("_at") == F.col("_slot"))
-    return placed.select(*[df[c] for c in own], F.col("_slot").alias("slot"), F.col("_shard").alias("shard"), F.col("_name").alias("shard_name"))
+    placed = df.select(F.struct(*[df[c] for c in own]).alias("row"), slot.alias("slot")).join(F.broadcast(table), F.col("slot") == F.col("_slot"))
+    return placed.select("row.*", "slot", F.col("_shard").alias("shard"), F.col("_name").alias("shard_name"))
 
 
-def write_shards(df: DataFrame, key: str, folder: str, shards: list[str] | None = None) -> None:
-    """Write a table as one folder for each shard. Every task adds a file to
-    the shards it has rows for, so a shard's rows never meet in one task."""
-    assign_shards(df, key, shards).write.mode("append").partitionBy("shard_name").parquet(folder)
+def write_shards(df: DataFrame, key: str, folder: str, shards: list[str] | None = None) -> DataFrame:
+    """Write a table as one folder for each shard, ``shard_name=<name>``, into a
+    new folder, and read it back. Spark deals the rows by shard, joins small
+    shards in one task and splits large ones, so files are of about equal size."""
+    placed = assign_shards(df, key, shards)
+    placed.hint("rebalance", "shard").write.partitionBy("shard_name").parquet(folder)
+    names = [*[c for c in placed.columns if c != "shard_name"], "shard_name"]
+    return df.sparkSession.read.schema(placed.select(*names).schema).parquet(folder)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, among 256."""
-    placed = assign_shards(read_corpus(spark, data_dir, "documents"), "doc_id")
-    return placed.select("doc_id", "source", "slot", "shard", "shard_name")
+    """Write all documents to 256 shards; each document's place, read from them."""
+    written = write_shards(read_corpus(spark, data_dir, "documents"), "doc_id", new_run_folder(spark, "document_shards"))
+    return written.select("doc_id", "source", "slot", "shard", "shard_name")

@@ -15,6 +15,7 @@ text has any part in a score.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,8 +31,6 @@ from shelfwatch.sources.store import materialize
 
 #: Labelled rows that a model is fitted on, at most; beyond that, an even sample by hash.
 MAX_LABELLED = 20_000
-#: Entries of the lexicon, at most: those with the largest proven weight.
-MAX_ENTRIES = 2_000
 #: Lengths of word stems that may become entries.
 STEMS = range(4, 9)
 #: A text is toxic from this score on.
@@ -51,9 +50,11 @@ _NOT_LETTERS = str.maketrans({chr(c): " " for c in range(128) if not chr(c).isal
 def fold(text: str) -> str:
     """The text as the lexicon sees it, with a space at either end. A sign
     stands for a letter only inside a word: ``st!ng`` but not ``sting!``."""
-    text = text.lower()
     if not text.isascii():
-        text = text.translate(_LOOKALIKES)
+        # Full-width, mathematical and decomposed letters become plain ones.
+        text = unicodedata.normalize("NFKC", text).lower().translate(_LOOKALIKES)
+    else:
+        text = text.lower()
     words = text.split()
     for n, word in enumerate(words):
         if not word.isalpha():
@@ -124,7 +125,8 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """Entries that occur in clearly more toxic than clean texts, from a frame
     with id, text and toxic. The weight is the lower end of the log odds'
     confidence interval, so a few chance meetings make no entry; most texts
-    with an entry must be toxic."""
+    with an entry must be toxic. Every entry that passes is kept; the bound on
+    labelled rows is the only bound on their number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
@@ -147,7 +149,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     odds = F.log(F.col("bad") / (sizes[1] + 1)) - F.log(F.col("good") / (sizes[0] + 1))
     weight = odds - 2.5 * F.sqrt(1 / F.col("bad") + 1 / F.col("good"))
     found = (counts.groupBy("entry").agg(bad.alias("bad"), good.alias("good")).select("entry", "bad", "good", weight.alias("weight"))
-             .where("weight > 0.7 and bad > 2 * good").orderBy(F.desc("weight"), "entry").limit(MAX_ENTRIES).collect())
+             .where("weight > 0.7 and bad > 2 * good").orderBy(F.desc("weight"), "entry").collect())
     return Lexicon(most_specific({row["entry"]: (row["weight"], row["bad"]) for row in found}))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -96,7 +97,10 @@ def test_held_out_toxicity(spark):
     ("<div class='cookie-notice'>We use cookies</div><div><p>A &lt;p&gt; tag</p><script>var x='<p>no</p>'</script></div>", "A <p> tag"),
     ("<div class=sidebar><p>Side<div>deep</div></div><p>Left <!-- <p>gone</p> --> over", "Left over"),
     ("<body class='comments-open'><header>Site</header><article><header><h1>Title</h1></header>Body", "Title Body"),
-    ("", ""), ("plain  text", "plain text"), ("<p", "<p"),
+    ("", ""), ("plain  text", "plain text"), ("<p", ""),
+    ("<p><a title=don't href=/x>Hello</a> world. It's fine.</p>", "Hello world. It's fine."),
+    ('<p>Pic<img alt="5"" src=a>ture</p>', "Picture"), ('<p data-x="class=hidden">Shown</p>', "Shown"),
+    ("<article>Short teaser</article><div>" + "The long text of the page itself. " * 9 + "</div>", ("The long text of the page itself. " * 9).strip()),
 ])
 def test_page_text(html, text):
     assert html_text.main_text(html_text.parse_page(html), set()) == text
@@ -170,6 +174,26 @@ def test_licences(spark):
     assert licenses.scan_licenses(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<b>", "</i>", "<a x='", "<!-- ", "<div><i>", "<noscript>", "<p>"])
+def test_malformed_pages_take_linear_time(piece):
+    began = time.process_time()
+    html_text.parse_page("<i><div>" + "<b>" * 30_000 + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 8
+
+
+def test_shards_hold_every_row_once(spark, scratch):
+    df = documents(spark).selectExpr("*", "1 AS _slot", "2 AS _at", "'a b' AS slot")
+    written = sharding.write_shards(df.union(df), "doc_id", f"{scratch}/shards", sharding.shard_names(5))
+    expected = sharding.assign_shards(df, "doc_id", sharding.shard_names(5))
+    assert written.columns == expected.columns and written.exceptAll(expected.union(expected)).isEmpty()
+    assert written.count() == 2 * len(TEXTS) and written.where("shard_name != concat('shard-0000', shard)").isEmpty()
+    assert sharding.write_shards(no_documents(spark), "doc_id", f"{scratch}/none").isEmpty()
+
+
+def test_other_forms_of_letters_are_folded():
+    assert toxicity.fold("\uff29\uff44\uff49\uff4f\uff54 \U0001d422\U0001d41d\U0001d422\U0001d428\U0001d42d") == " idiot idiot "
+
+
 def test_shards_are_even_and_stable(spark):
     names = sharding.shard_names(40)
     table = sharding.fill_table(names, 4001)
