@@ -21,35 +21,50 @@ from pyspark.sql import functions as F
 
 from shelfwatch.llm.corpus import read_corpus
 
-#: What may stand before a licence's name, and after it.
-_BY = (r"(?:(?:(?:[^ ]+ ){1,8}(?:is|are) |it is |the asf )?(?:dual |also )?(?:licensed|licenses this file to you|released|distributed|made available|available|published|provided|subject) )?"
-       r"(?:under |to )?(?:the )?(?:terms of )?(?:the |an? )?")
+#: What may stand before a licence's name, and after it. A sentence that says "not" before it names no licence.
+_BY = (r"(?:(?:(?:(?!not |never |cannot |don )[^ ]+ ){1,8}(?:is|are) |it is |the asf |you (?:can|may) use (?:[^ ]+ ){1,3})?"
+       r"(?:dual |also )?(?:licensed|licenses this file to you|released|distributed|made available|available|published|provided|subject)? ?)?"
+       r"(?:under |to )?(?:the )?(?:terms of )?(?:the |an? )?(?:license )?")
 _SEE = r"(?: (?:(?:please )?(?:see|refer to)|(?:(?:as|which can be|that can be|which is|a copy of which is) )?(?:found|available|included|described) (?:in|at)) .*)?"
 _LATER = r"(?: only| or (?:any )?later(?: version)?)?(?: license)?"
-_CC = r"(?: 4 0)?(?: international)?(?: (?:public )?license)?"
+_MIT, _APACHE = r"(?:mit|expat)(?: license)?", r"apache(?: license)?(?: version)? 2(?: 0)?(?: license)?"
+_GPL = r"(?:gnu general public license|gnu gpl|gpl)"
 #: The notice that the GNU licences ask for.
 _GNU = r"(?:.* free software )?you can redistribute it and or modify it under the terms of the gnu "
-#: Identifier -> pattern of the whole normalised sentence (words in lower case, single spaces).
+
+#: Creative Commons licences by their short name, as sentences write them; each has an identifier for every version and one for none.
+CREATIVE_COMMONS = {
+    "BY-NC-SA": r"(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)",
+    "BY-NC-ND": r"(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s)",
+    "BY-ND": r"(?:cc by nd|creative commons attribution no ?deriv(?:ative)?s)",
+    "BY-NC": r"(?:cc by nc|creative commons attribution non ?commercial)",
+    "BY-SA": r"(?:cc by sa|creative commons attribution share ?alike)",
+    "BY": r"(?:cc by|creative commons attribution)",
+}
+_CC = [(f"CC-{kind}-{version}".rstrip("-"), chr(0x100 + n), names + (f" {version}".replace(".", " ") if version else "") +
+        r"(?: international| unported| generic)?(?: (?:public )?license)?")
+       for n, (kind, names, version) in enumerate((kind, names, version) for kind, names in CREATIVE_COMMONS.items()
+                                                  for version in ("4.0", "3.0", "2.5", "2.0", "1.0", ""))]
+
+#: Identifiers -> pattern of the whole normalised sentence (words in lower case, single spaces).
+#: A sentence that names two licences has both identifiers.
 SENTENCES = {name: _BY + pattern + _SEE for name, pattern in {
-    "A": r"apache license(?: version)? 2(?: 0)?(?: the license)?",
-    "M": r"(?:mit|expat) license",
-    "G": r"(?:gnu general public license|gnu gpl|gpl)(?: version| ?v)? ?3(?: 0)?" + _LATER,
-    "H": r"(?:gnu general public license|gnu gpl|gpl)(?: version| ?v)? ?2(?: 0)?" + _LATER,
-    "L": r"(?:gnu (?:lesser|library) general public license|gnu lgpl|lgpl)(?: version| ?v)? ?(?:2 1|2|3)(?: 0)?" + _LATER,
-    "E": r"(?:gnu affero general public license|gnu agpl|agpl)(?: version| ?v)? ?3(?: 0)?" + _LATER,
+    "A": _APACHE + r"(?: the license)?",
+    "M": _MIT,
+    "MA": _MIT + r" (?:or|and) (?:the )?" + _APACHE,
+    "AM": _APACHE + r" (?:or|and) (?:the )?" + _MIT,
+    "G": _GPL + r"(?: version| ?v)? ?3(?: 0)?" + _LATER,
+    "H": _GPL + r"(?: version| ?v)? ?2(?: 0)?" + _LATER,
+    "K": _GPL,
+    "L": r"(?:gnu (?:lesser|library) general public license|gnu lgpl|lgpl)(?:(?: version| ?v)? ?(?:2 1|2|3)(?: 0)?" + _LATER + ")?",
+    "E": r"(?:gnu affero general public license|gnu agpl|agpl)(?:(?: version| ?v)? ?3(?: 0)?" + _LATER + ")?",
     "Z": r"(?:mozilla public license|mpl)(?: version| ?v)? ?2(?: 0)?",
     "P": r"eclipse public license(?: version| ?v)? ?2(?: 0)?",
     "O": r"boost software license(?: version)? 1(?: 0)?",
     "I": r"isc license",
     "B": r"(?:bsd license|(?:new |modified |simplified )?bsd [23] clause(?: license)?|[23] clause bsd license)",
-    "T": r"(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)" + _CC,
-    "U": r"(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s)" + _CC,
-    "D": r"(?:cc by nd|creative commons attribution no ?deriv(?:ative)?s)" + _CC,
-    "N": r"(?:cc by nc|creative commons attribution non ?commercial)" + _CC,
-    "S": r"(?:cc by sa|creative commons attribution share ?alike)" + _CC,
-    "C": r"(?:cc by|creative commons attribution)" + _CC,
     "0": r"(?:cc0|creative commons zero)(?: 1 0)?(?: universal)?(?: license)?",
-}.items()} | {
+}.items()} | {name: _BY + pattern + _SEE for _, name, pattern in _CC} | {
     "R": r"all rights reserved",
     "Y": r"(?:copyright|c|©)(?: c| ©)? .*[0-9]{4}.*",
     "a": r"you may not use this file except in compliance with the license",
@@ -63,13 +78,18 @@ SENTENCES = {name: _BY + pattern + _SEE for name, pattern in {
     "e": _GNU + r"affero general public license .*",
     "i": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted .*",
     "u": r"this is free and unencumbered software released into the public domain",
+    # The titles of licence texts: a name, then a version with its date.
+    "t": r"apache license",
+    "v": r"version 2 0 january 2004.*",
+    "3": r"version 3 29 june 2007",
+    "2": r"version 2 june 1991",
 }
 #: Licence, and the identifiers that name it, in order of preference.
 RULES = [
-    ("Apache-2.0", "Aa"), ("MIT", "pw"), ("GPL-3.0", "f"), ("GPL-2.0", "g"), ("LGPL", "l"), ("AGPL-3.0", "e"), ("BSD", "r"), ("BSD", "b"),
-    ("ISC", "i"), ("Unlicense", "u"), ("Apache-2.0", "A"), ("MIT", "M"), ("GPL-3.0", "G"), ("GPL-2.0", "H"), ("LGPL", "L"), ("AGPL-3.0", "E"),
-    ("MPL-2.0", "Z"), ("EPL-2.0", "P"), ("BSL-1.0", "O"), ("ISC", "I"), ("BSD", "B"), ("CC-BY-NC-SA-4.0", "T"), ("CC-BY-NC-ND-4.0", "U"),
-    ("CC-BY-ND-4.0", "D"), ("CC-BY-NC-4.0", "N"), ("CC-BY-SA-4.0", "S"), ("CC-BY-4.0", "C"), ("CC0-1.0", "0"), ("MIT", "p"),
+    ("Apache-2.0", "tv"), ("GPL-3.0", "K3"), ("GPL-2.0", "K2"), ("LGPL", "L3"), ("Apache-2.0", "Aa"), ("MIT", "Mpw"), ("MIT", "pw"), ("GPL-3.0", "f"),
+    ("GPL-2.0", "g"), ("LGPL", "l"), ("AGPL-3.0", "e"), ("BSD", "r"), ("BSD", "b"), ("ISC", "i"), ("Unlicense", "u"), ("Apache-2.0", "A"),
+    ("MIT", "M"), ("GPL-3.0", "G"), ("GPL-2.0", "H"), ("GPL", "K"), ("LGPL", "L"), ("AGPL-3.0", "E"), ("MPL-2.0", "Z"), ("EPL-2.0", "P"),
+    ("BSL-1.0", "O"), ("ISC", "I"), ("BSD", "B"), *[(name, sign) for name, sign, _ in _CC], ("CC0-1.0", "0"), ("MIT", "p"),
     ("all-rights-reserved", "YR"), ("all-rights-reserved", "R"),
 ]
 _SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?\)*"
@@ -78,7 +98,7 @@ SPDX = rf"(?i:SPDX-License-Identifier):[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)
 #: Every known sentence holds one of these.
 KEY_WORDS = (
     "license", "licence", "gpl", "cc0", "cc by", "cc-by", "creative commons", "rights reserved", "copyright", "©", "(c)",
-    "redistribution", "hereby granted", "software is provided", "free software", "bsd", "public domain", "mpl",
+    "january 2004", "june 2007", "june 1991", "redistribution", "hereby granted", "software is provided", "free software", "bsd", "public domain", "mpl",
 )
 
 

@@ -153,6 +153,19 @@ def test_standard_notices(spark, expected, texts):
     assert sorted((row.id, row.license, row.times) for row in found) == [(n, expected, 1) for n in range(len(texts))]
 
 
+def test_short_notices_titles_and_versions(spark):
+    texts = {
+        "Licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"], "Text under CC BY-SA.": [], "Licensed under CC BY-SA.": ["CC-BY-SA"],
+        "License: MIT": ["MIT"], "This software is licensed under the GPL.": ["GPL"], "You can use this code under the terms of the MIT license.": ["MIT"],
+        "Dual-licensed under MIT or Apache-2.0.": ["Apache-2.0", "MIT"],
+        "                                 Apache License\n                           Version 2.0, January 2004\n": ["Apache-2.0"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": ["GPL-3.0"],
+        "We do not accept code that is released under the MIT License.": [], "MIT": [], "The license of MIT students is blue.": [],
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [sorted(row.license for row in found if row.id == n) for n in range(len(texts))] == list(texts.values())
+
+
 def test_spdx_lines_name_their_licences(spark):
     texts = ["// SPDX-License-Identifier: MIT\nint x;", "/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */",
              "# SPDX-License-Identifier: (Apache-2.0 OR BSD-3-Clause)", "<!-- SPDX-License-Identifier: Zlib -->\n<!-- SPDX-License-Identifier: Zlib -->"]
