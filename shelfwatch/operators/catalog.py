@@ -83,12 +83,38 @@ def brand_presence(brands: DataFrame) -> DataFrame:
     )
 
 
+#: Letters of the pieces by which names are looked up in each other.
+GRAM = 3
+
+
+def containing_pairs(parts: DataFrame, wholes: DataFrame) -> DataFrame:
+    """(part, whole): each name of ``parts`` with every name of ``wholes`` that
+    contains it. Both have one column of distinct names.
+
+    An index lists the pieces of up to three letters of every whole. A part is
+    looked up by the one of its own pieces that fewest wholes have, so the work
+    grows with the pairs found, not with all pairs."""
+    parts, wholes = parts.toDF("part"), wholes.toDF("whole")
+
+    def pieces(name: str, size: int) -> F.Column:
+        count = F.length(name) - (size - 1)
+        return F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda at: F.substring(name, at, F.lit(size)))).otherwise(
+            F.array().cast("array<string>"))
+
+    of_whole = F.array_distinct(F.concat(F.array(F.lit("")), *[pieces("whole", size) for size in range(1, GRAM + 1)]))
+    index = wholes.select("whole", F.explode(of_whole).alias("piece"))
+    of_part = F.when(F.length("part") < GRAM, F.array("part")).otherwise(F.array_distinct(pieces("part", GRAM)))
+    held = index.groupBy("piece").agg(F.count("*").alias("held"))
+    rarest = parts.select("part", F.explode(of_part).alias("piece")).join(held, "piece").groupBy("part").agg(
+        F.min(F.struct("held", "piece"))["piece"].alias("piece"))
+    return rarest.join(index, "piece").where(F.col("whole").contains(F.col("part"))).select("part", "whole")
+
+
 def matched_listings(listings: DataFrame, targets: DataFrame) -> DataFrame:
     """(target, listing) pairs whose lower-cased brand names contain each other.
 
-    Theta join done on distinct brand names, not listings: the distinct names
-    of the listings are paired with the targets (a short list) by a nested
-    loop, then joined back to listings on the name.
+    The distinct names of listings and targets are looked up in each other, then
+    joined back to listings on the name.
     """
     l = listings.select(
         "listing_id", "source_name", "product_id",
@@ -97,9 +123,10 @@ def matched_listings(listings: DataFrame, targets: DataFrame) -> DataFrame:
     )
     names = l.select("brand_lc").distinct()
     tg = targets.select("list_name", F.col("brand").alias("target"), F.lower("brand").alias("target_lc"))
-    pairs = names.join(
-        tg, F.col("target_lc").contains(F.col("brand_lc")) | F.col("brand_lc").contains(F.col("target_lc"))
-    ).select("brand_lc", "list_name", "target")
+    wanted = tg.select("target_lc").distinct()
+    either = containing_pairs(names, wanted).toDF("brand_lc", "target_lc").union(
+        containing_pairs(wanted, names).select("whole", "part")).distinct()
+    pairs = either.join(tg, "target_lc").select("brand_lc", "list_name", "target")
     return l.join(pairs, "brand_lc").select(
         "list_name", "target", "listing_id", "source_name", "product_id", "url"
     )

@@ -5,18 +5,20 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.jsonv import canonical_text
 from shelfwatch.operators import frontier, ingest
-from shelfwatch.operators.catalog import backfilled_listings
+from shelfwatch.operators.catalog import backfilled_listings, containing_pairs
 from shelfwatch.plans import jobs
 from shelfwatch.sources.keys import SnapshotKeys
 from shelfwatch.sources.landed import pages_with_bodies, usable_pages
 from shelfwatch.sources.store import RunStore
 from shelfwatch.sources.tables import SCHEMAS, Tables
+from tests.builders import page, table
 
 
 @pytest.mark.parametrize("one, other, same", [
@@ -97,3 +99,29 @@ def test_inserted_rows_are_stored(spark, sf0001, monkeypatch, insert, table):
         assert events.agg(F.sum("inserted")).first()[0] == rows.count()
     else:
         assert table == "listings" or "reason" in stores[-1].read_run("rejects", "run-1").columns
+
+
+def test_names_inside_each_other(spark):
+    pick = random.Random(2)
+    names = {"".join(pick.choices("abĐ ", k=pick.randrange(0, 7))) for _ in range(300)}
+    parts = sorted(names)[::2]
+    found = containing_pairs(spark.createDataFrame([(n,) for n in parts], "a string"), spark.createDataFrame([(n,) for n in names], "b string"))
+    rows = [tuple(row) for row in found.collect()]
+    assert set(rows) == {(part, whole) for part in parts for whole in names if part in whole} and len(rows) == len(set(rows)) > 500
+
+
+def test_summary_counts_a_row_once_where_brands_are_left_out(spark):
+    events = spark.createDataFrame([
+        ("listings", 1, "s", True, ["A"]), ("products", 2, "s", False, ["A", "B"]), ("products", 3, "t", True, []), ("reviews", 4, "t", True, ["C"])],
+        "kind string, row_id long, source_name string, inserted boolean, brands array<string>")
+    landed = table(spark, "landed_pages", [page(1, "listing", "s", "x", brand="A"), page(2, "listing", "t", "", brand="A")])
+    targets, shops = spark.createDataFrame([("A",), ("B",)], "brand string"), spark.createDataFrame([("s",), ("t",)], "source_name string")
+    found = {(row.brand, row.source_name): tuple(row)[2:] for row in jobs.summarize(events, targets, landed, shops).collect()}
+    # Seen and inserted listings, products and reviews, then failed brands.
+    assert found == {
+        (None, None): (1, 1, 2, 1, 1, 1, 3), (None, "s"): (1, 1, 1, 0, 0, 0, 1), (None, "t"): (0, 0, 1, 1, 1, 1, 2),
+        ("A", None): (1, 1, 1, 0, 0, 0, 1), ("B", None): (0, 0, 1, 0, 0, 0, 2), ("C", None): (0, 0, 0, 0, 1, 1, 0),
+        ("A", "s"): (1, 1, 1, 0, 0, 0, 0), ("A", "t"): (0, 0, 0, 0, 0, 0, 1), ("B", "s"): (0, 0, 1, 0, 0, 0, 1), ("B", "t"): (0, 0, 0, 0, 0, 0, 1),
+        ("C", "t"): (0, 0, 0, 0, 1, 1, 0)}
+    nothing = jobs.summarize(events.limit(0), targets.limit(0), landed, shops).collect()
+    assert [tuple(row) for row in nothing] == [(None, None, 0, 0, 0, 0, 0, 0, 0)]
