@@ -18,7 +18,8 @@ from shelfwatch.sources.store import materialize
 
 def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Documents whose doc_id is (left_semi) or isn't (left_anti) among the ids."""
-    return docs.join(ids.select(ids[ids.columns[0]].alias("_id")), F.col("_id") == docs["doc_id"], how)
+    picked = ids.select(ids[ids.columns[0]].alias("picked"))
+    return docs.join(picked, docs["doc_id"] == picked["picked"], how)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

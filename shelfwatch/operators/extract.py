@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import jsonv, text
 from shelfwatch.functions.pages import select_pages
 from shelfwatch.sources.landed import usable
+from shelfwatch.sources.store import materialize as keep
+from shelfwatch.sources.store import write_rejects
 from shelfwatch.sources.tables import FIRST_SHOP, SECOND_SHOP, Tables
 
 # Title of the single option list on the second shop's product pages.
@@ -328,11 +330,7 @@ def parse_product_pages(landed: DataFrame, materialize: bool = False) -> tuple[D
     them in several branches.
     """
     a, b = embedded_products(landed), markup_pages(landed)
-    if materialize:
-        from shelfwatch.sources.store import materialize as keep
-
-        a, b = keep(a), keep(b)
-    return a, b
+    return (keep(a), keep(b)) if materialize else (a, b)
 
 
 def markup_products(landed: DataFrame, shops: DataFrame, raw: DataFrame | None = None) -> DataFrame:
@@ -471,10 +469,10 @@ def decoded_review_pages(landed: DataFrame, with_payload: bool = True) -> DataFr
 
 def decode_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed review API pages with their total and review count; invalid and
-    empty pages are dropped."""
-    return decoded_review_pages(Tables(spark, data_dir).landed_pages).where(
-        F.col("reason").isNull()
-    ).select("fetch_id", "product_id", "page", "total", "review_count", "payload")
+    empty pages go to the rejects."""
+    decoded = keep(decoded_review_pages(Tables(spark, data_dir).landed_pages))
+    write_rejects(decoded.where(F.col("reason").isNotNull()), "decode_review_pages", "fetch_id")
+    return decoded.where(F.col("reason").isNull()).select("fetch_id", "product_id", "page", "total", "review_count", "payload")
 
 
 # ------------------------------------------------------------ text columns

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import jsonv, text, timecols
 from shelfwatch.operators.ordering import with_previous
+from shelfwatch.sources.store import materialize
 from shelfwatch.sources.tables import FIRST_SHOP, SECOND_SHOP, Tables
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -61,11 +62,11 @@ def promoted_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def promote_price_bought(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed price and sold count of every stored snapshot whose values convert.
-
-    Rows that do not convert are listed by ``price_rejects``.
-    """
-    return accepted_prices(Tables(spark, data_dir).product_snapshots).select(
+    """Typed price and sold count of every stored snapshot whose values convert;
+    the others go to the rejects."""
+    snapshots = Tables(spark, data_dir).product_snapshots
+    materialize(price_rejects(snapshots), "rejects/promote_price_bought")
+    return accepted_prices(snapshots).select(
         "id", "product_id", "price", "bought"
     )
 

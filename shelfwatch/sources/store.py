@@ -63,6 +63,11 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def write_rejects(rows: DataFrame, stage: str, id_col: str) -> DataFrame:
+    """Write rejected rows as a table of their own: (stage, row_id, product_id, reason)."""
+    return materialize(rows.select(F.lit(stage).alias("stage"), F.col(id_col).alias("row_id"), "product_id", "reason"), f"rejects/{stage}")
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function like ``materialize`` for results that nobody reads after the
