@@ -232,3 +232,9 @@ def test_pipeline_stages_drop_only_what_they_should(spark, sf0001):
         assert 0.5 * docs.count() < kept.count() <= docs.count(), name
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.agg(F.sum("length")).first()[0] > 0
+
+
+def test_columns_of_any_name_pass_the_pipeline(spark):
+    docs = documents(spark).selectExpr("*", "1 AS _id", "2 AS picked", "3 AS component")
+    kept = corpus_pipeline._only(docs, spark.createDataFrame([(1,), (2,)], "id long"), "left_anti")
+    assert kept.columns == docs.columns and kept.count() == len(TEXTS) - 2
